@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +23,7 @@ from orderflow.schema import (
     Table,
     struct_of,
 )
+from orderflow.sources.store import Snapshot, TableStore
 from orderflow.sources.topic import Start, read_messages, read_order_stream, replay_options
 
 CATALOG = struct_of(product_id=STRING, product_name=STRING, category=STRING, unit_price=DOUBLE)
@@ -44,7 +46,11 @@ BATCH_LINES = struct_of(struct_of(batch_id=LONG, arrival_no=LONG, item_pos=INT),
 
 @dataclass(frozen=True)
 class ShopData:
-    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
+    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    The folder may also be the target of an ingest. The three stored tables then come from its
+    newest commit, the same one for all of them.
+    """
 
     spark: SparkSession
     folder: str
@@ -78,7 +84,13 @@ class ShopData:
         """Where the stored customers, orders and order items lie."""
         return {table: self.path(f"stored_{table.name}") for table in SHOP_TABLES}
 
+    @cached_property
+    def _ingested(self) -> Snapshot:
+        return TableStore(self.spark, self.folder).snapshot()
+
     def stored(self, table: Table) -> DataFrame:
+        if table.name in self._ingested.segments:
+            return self._ingested.read(table)
         return self._read(f"stored_{table.name}", table.schema)
 
     @property
