@@ -101,15 +101,13 @@ def new_and_returning_by_day(orders: DataFrame) -> DataFrame:
 def reorder_intervals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per segment, the hours between a customer's consecutive orders: their mean and exact percentiles."""
     times = dated_orders(orders).select("customer_id", "created_at", "order_id")
-    pairs = OrderedGroups.of(times, ["customer_id"], ["created_at", "order_id"]).with_previous("created_at")
-    gaps = (
-        pairs.with_next("created_at")
-        .rows()
-        .where(F.col("previous").isNotNull())
-        .select("customer_id", micros_between("previous.created_at", "created_at").alias("gap"), F.col("next").isNull().alias("is_last"))
-    )
+    in_time = OrderedGroups.of(times, ["customer_id"], ["created_at", "order_id"])
+    later_orders = in_time.with_previous("created_at").with_next("created_at").rows().where("previous IS NOT NULL")
+    # Counting each customer's last gap counts the customers without a second shuffle by their id.
+    gap, is_last = micros_between("previous.created_at", "created_at"), F.col("next").isNull()
+    gaps = later_orders.select("customer_id", "order_id", gap.alias("gap"), is_last.alias("is_last"))
     counts = (
-        lookup(gaps, customers.select("customer_id", "segment"), "customer_id")
+        lookup(gaps, customers.select("customer_id", "segment"), "customer_id", keys_like=times)
         .groupBy("segment", "gap")
         .agg(F.count("*").alias("count"), F.count_if("is_last").alias("n_customers"))
     )

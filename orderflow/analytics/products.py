@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import is_finite, or_zero
 from orderflow.functions.money import cents, ratio, sum_cents, to_amount
-from orderflow.operators.baskets import frequent_items, frequent_itemsets, pair_counts
+from orderflow.operators.baskets import by_item_no, frequent_items, frequent_itemsets, pair_counts
 from orderflow.operators.graph import Graph, communities, page_rank
 from orderflow.operators.joins import lookup, union_all
 from orderflow.operators.ordered import OrderedGroups
@@ -79,12 +79,12 @@ def product_pairs(order_items: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     members = basket_members(order_items)
     products = frequent_items(members, min_baskets)
-    pairs = pair_counts(lookup(members, products, "item", "inner")).where(F.col("n") >= min_baskets)
-    counted = lookup(lookup(pairs, products.toDF("a", "n_a"), "a"), products.toDF("b", "n_b"), "b")
+    pairs = pair_counts(by_item_no(members, products)).where(F.col("n") >= min_baskets)
+    counted = pairs.join(products.toDF("product_a", "n_a", "a"), "a").join(products.toDF("product_b", "n_b", "b"), "b")
     n_baskets = members.agg(F.count_distinct("basket")).scalar()
     return counted.select(
-        F.col("a").alias("product_a"),
-        F.col("b").alias("product_b"),
+        "product_a",
+        "product_b",
         F.col("n").alias("n_both"),
         "n_a",
         "n_b",
@@ -108,18 +108,22 @@ def frequent_bundles(
     )
 
 
-def co_purchase_graph(order_items: DataFrame) -> Graph:
-    """Products, joined by edges that weigh the number of orders holding both."""
-    return Graph.of(order_items.select("product_id"), pair_counts(basket_members(order_items)))
+def co_purchase_graph(order_items: DataFrame) -> tuple[Graph, DataFrame]:
+    """Products joined by edges that weigh the orders holding both, and each ``node``'s ``product_id``."""
+    members = basket_members(order_items)
+    products = frequent_items(members)
+    graph = Graph.of(products.select("item_no"), pair_counts(by_item_no(members, products)))
+    return graph, products.selectExpr("item_no AS node", "item AS product_id")
 
 
 def product_rank(order_items: DataFrame) -> DataFrame:
     """Each product's PageRank in the network of joint purchases. The scores add up to 1."""
-    return page_rank(co_purchase_graph(order_items)).select(F.col("node").alias("product_id"), "n_neighbours", "score")
+    graph, ids = co_purchase_graph(order_items)
+    return page_rank(graph).join(ids, "node").select("product_id", "n_neighbours", "score")
 
 
 def product_communities(order_items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each product's community of products that sell together, beside its catalog category."""
-    found = communities(co_purchase_graph(order_items)).withColumnRenamed("node", "product_id")
-    described = found.join(catalog, "product_id", "left")
-    return described.select("product_id", "category", "strength", F.col("community").alias("community_id"))
+    """Each product's community of products that sell together, named by its smallest id, beside its category."""
+    graph, ids = co_purchase_graph(order_items)
+    named = communities(graph).join(ids, "node").join(ids.toDF("community", "community_id"), "community")
+    return named.join(catalog, "product_id", "left").select("product_id", "category", "strength", "community_id")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.analytics.customers import dated_orders
-from orderflow.analytics.products import basket_members
 from orderflow.functions.utc import midnight
 from orderflow.operators.baskets import pair_counts
-from orderflow.operators.joins import lookup, union_all
+from orderflow.operators.joins import lookup, shuffle_partitions
 from orderflow.operators.ordered import OrderedGroups, top_per_group
-from orderflow.sources.scratch import checkpoint, materialize
+from orderflow.sources.scratch import materialize
 
 # Evidence is weighed against this many imagined purchases that follow popularity alone.
 _PRODUCT_PRIOR = 50
@@ -34,44 +33,47 @@ def product_recommendations(
     does not own, and those are all entered.
     """
     earlier = dated_orders(orders).where(F.col("created_at") < midnight(cutoff)).select("order_id", "customer_id")
-    purchases = materialize(lookup(order_items.select("order_id", "product_id"), earlier, "order_id", "inner"), "purchases")
-    products = _popularity(purchases)
-    owned = checkpoint(purchases.select("customer_id", "product_id").distinct())
-    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("n_owned"))
-    ranks = sizes.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("n_owned") + size)).alias("rank"))
-    similar = lookup(owned, _neighbours(purchases, products, n_neighbours), "product_id", "inner")
-    entries = [
-        lookup(ranks, products.select("rank", "product_id"), "rank", "inner").drop("rank"),
-        similar.select("customer_id", F.inline("neighbours")),
-        owned.withColumn("is_owned", F.lit(True)),
-    ]
+    bought = materialize(lookup(order_items.select("order_id", "product_id"), earlier, "order_id", "inner"), "purchases")
+    products = _popularity(bought)
+    purchases = lookup(bought, products.select("product_id", "item"), "product_id", "inner")
+    neighbours = _neighbours(purchases.selectExpr("order_id AS basket", "item"), products, n_neighbours)
+    # From here on a customer has one row per product at most, and stays in one partition.
+    owned = lookup(purchases.select("customer_id", "item").distinct(), neighbours, "item", keys_like=purchases)
+    numbered = owned.repartition(shuffle_partitions(owned), "customer_id").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY customer_id ORDER BY item) AS nth",
+        "count(*) OVER (PARTITION BY customer_id) AS n_owned",
+    )
+    # Together a customer's rows enter the ``size + n_owned`` most popular products. A null affinity marks an owned one.
+    popular = f"transform(sequence(IF(nth = 1, 1, nth + {size}), nth + {size}), n -> (bigint(n) AS item, 0L AS affinity))"
+    entries = f"concat(array((item, bigint(NULL) AS affinity)), {popular}, coalesce(neighbours, array()))"
     candidates = (
-        union_all(entries)
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("coalesce(sum(affinity), 0) AS affinity"), F.count("is_owned").alias("times_owned"))
-        .where("times_owned = 0")
+        numbered.selectExpr("customer_id", "n_owned", f"inline({entries})")
+        .groupBy("customer_id", "n_owned", "item")
+        .agg(F.sum("affinity").alias("affinity"), F.expr("bool_and(affinity IS NOT NULL) AS is_new"))
+        .where("is_new")
     )
     score = F.col("share") + F.col("affinity") * _UNIT / (F.col("n_owned") + _CUSTOMER_PRIOR)
-    scored = lookup(candidates, products, "product_id").join(sizes, "customer_id").withColumn("score", score)
+    scored = candidates.join(products, "item").select("customer_id", "product_id", score.alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], size)
     return best.select("customer_id", "place", "product_id", "score")
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases, and its ``rank`` by that from 1."""
+    """Each product's ``share`` of the purchases, and its rank by that from 1, which stands for it as ``item``."""
     counts = purchases.groupBy("product_id").count().withColumn("descending", -F.col("count"))
     ranking = OrderedGroups.of(counts, [], ["descending", "product_id"])
     share = F.col("count") / ranking.rows().agg(F.sum("count")).scalar()
-    ranked = ranking.with_running_sum("rank", F.lit(1)).rows()
-    return materialize(ranked.select("product_id", "rank", share.alias("share")), "popularity")
+    ranked = ranking.with_running_sum("item", F.lit(1)).rows()
+    return materialize(ranked.select("product_id", "item", share.alias("share")), "popularity")
 
 
-def _neighbours(purchases: DataFrame, products: DataFrame, n_neighbours: int) -> DataFrame:
-    """Each product's closest ``neighbours``: those whose share of its companions most exceeds their share of all."""
-    pairs = pair_counts(basket_members(purchases))
-    arcs = materialize(pairs.selectExpr("stack(2, a, b, b, a) AS (source, product_id)", "n"), "companions")
+def _neighbours(members: DataFrame, products: DataFrame, n_neighbours: int) -> DataFrame:
+    """Each item's closest ``neighbours``: those whose share of its companions most exceeds their share of all."""
+    arcs = materialize(pair_counts(members).selectExpr("stack(2, a, b, b, a) AS (source, item)", "n"), "companions")
     companions = arcs.groupBy("source").agg(F.sum("n").alias("n_companions"))
-    excess = F.expr(f"(n - share * n_companions) / (n_companions + {_PRODUCT_PRIOR})")
-    rated = lookup(lookup(arcs, products, "product_id"), companions, "source").withColumn("affinity", F.floor(excess / _UNIT))
-    closest = top_per_group(rated.where("affinity > 0"), ["source"], [F.desc("affinity"), F.asc("product_id")], n_neighbours)
-    return closest.groupBy("source").agg(F.collect_list(F.struct("product_id", "affinity"))).toDF("product_id", "neighbours")
+    affinity = F.floor(F.expr(f"(n - share * n_companions) / (n_companions + {_PRODUCT_PRIOR})") / _UNIT)
+    rated = lookup(arcs, companions, "source").join(products, "item").withColumn("affinity", affinity)
+    closest = top_per_group(rated.where("affinity > 0"), ["source"], [F.desc("affinity"), F.asc("item")], n_neighbours)
+    lists = closest.groupBy("source").agg(F.collect_list(F.struct("item", "affinity")))
+    return materialize(lists.toDF("item", "neighbours"), "neighbours")

@@ -13,15 +13,12 @@ from orderflow.operators.joins import lookup
 from orderflow.schema import CUSTOMER, DOCUMENT, HEADER, ITEM
 
 
-def attach_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the catalog's ``product_name``, ``category`` and ``unit_price``, and ``in_catalog``."""
+def attach_catalog(checkout_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each distinct line with the catalog's ``product_name``, ``category`` and ``unit_price``, and ``in_catalog``."""
+    lines = checkout_lines.select("order_no", "line_no", "product_id", "quantity").distinct()
     products = catalog.select("product_id", "product_name", "category", "unit_price", F.lit(True).alias("in_catalog"))
-    return lookup(lines, products, "product_id").withColumn("in_catalog", F.col("in_catalog").isNotNull())
-
-
-def distinct_lines(checkout_lines: DataFrame) -> DataFrame:
-    """One row per order and line number; rows that agree in both are copies."""
-    return checkout_lines.select("order_no", "line_no", "product_id", "quantity").distinct()
+    described = lookup(lines, products, "product_id", keys_like=checkout_lines)
+    return described.withColumn("in_catalog", F.col("in_catalog").isNotNull())
 
 
 def price_lines(checkout_lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -30,7 +27,7 @@ def price_lines(checkout_lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "unit_price": to_amount(cents("unit_price")),
         "line_total": to_amount(line_cents("unit_price", "quantity")),
     }
-    priced = attach_catalog(distinct_lines(checkout_lines), catalog).withColumns(amounts)
+    priced = attach_catalog(checkout_lines, catalog).withColumns(amounts)
     return priced.select("order_no", "line_no", *ITEM.names, "in_catalog")
 
 

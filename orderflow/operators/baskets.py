@@ -12,10 +12,18 @@ from orderflow.operators.joins import lookup, shuffle_partitions, union_all
 from orderflow.sources.scratch import checkpoint, materialize
 
 
-def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Each ``item`` in at least ``min_baskets`` baskets, with their number ``n``. No set can have more."""
-    counts = members.groupBy("item").agg(F.count("*").alias("n"))
-    return materialize(counts.where(F.col("n") >= min_baskets), "items")
+def frequent_items(members: DataFrame, min_baskets: int = 1) -> DataFrame:
+    """Each ``item`` in at least ``min_baskets`` baskets, with their number ``n``.
+
+    ``item_no`` is a unique number that sorts like the item, and is cheaper to shuffle and compare.
+    """
+    counts = members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    return materialize(counts.orderBy("item").withColumn("item_no", F.monotonically_increasing_id()), "items")
+
+
+def by_item_no(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The members that are among the rows of ``frequent_items``, with the item's number in its place."""
+    return lookup(members, items, "item", "inner").select("basket", F.col("item_no").alias("item"))
 
 
 def pair_counts(members: DataFrame, chunk_size: int = 256) -> DataFrame:
@@ -55,6 +63,7 @@ def _across_chunks(chunks: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(chunks), "tile")
         .groupBy("tile")
         .agg(F.collect_list("items").alias("sides"))
+        .where("size(sides) = 2")
     )
     cells = tiles.selectExpr("explode(sides[0]) AS x", "sides[1] AS side").selectExpr("x", "explode(side) AS y")
     return cells.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))

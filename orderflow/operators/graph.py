@@ -1,50 +1,65 @@
 """Centrality and communities in a weighted, undirected graph.
 
-Edges stay in a distributed table throughout. Each step joins them to a table with one row per
-node, which is broadcast only while it passes the size check, and writes the next such table.
+The edges stay distributed, and are partitioned by node once. Each step joins them to a table with
+one row per node. While that passes the size check it is broadcast and a step shuffles no edges;
+beyond it the joins are ordinary shuffles.
 """
 
 from __future__ import annotations
 
 import itertools
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.components import connected_components
-from orderflow.operators.joins import fits_broadcast, lookup, union_all
-from orderflow.sources.scratch import materialize, materialize_with
+from orderflow.operators.joins import estimated_bytes, fits_broadcast, shuffle_partitions
+from orderflow.sources.scratch import Counted, cached, materialize, materialize_with
+
+# Arcs compress very well: this many bytes of their files hold about 100,000.
+_MIN_BYTES_PER_TASK = 256 << 10
 
 
 @dataclass(frozen=True)
 class Graph:
-    """``arcs`` has every edge in both directions, as ``src``, ``dst`` and ``weight``.
+    """``nodes`` has each ``node`` with its ``n_neighbours`` and ``strength``, the summed weight of its edges.
 
-    ``nodes`` has each ``node`` with its ``n_neighbours`` and ``strength``, the summed weight of its edges.
+    ``arcs`` has every edge in both directions, as ``src``, ``dst`` and ``weight``. It also has a loop of
+    weight 0 on every node, through which a node sees its own state in the same join as its neighbours'.
     """
 
     nodes: DataFrame
     arcs: DataFrame
+    has_few_nodes: bool
     n_nodes: int
     n_isolated: int
     total_strength: int
 
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame) -> Graph:
-        """From a column of nodes, and edges as rows of two different nodes and a positive weight."""
+        """From a column of distinct nodes, and edges as rows of two different nodes and a positive whole weight."""
         both_ways = edges.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (src, dst)", "weight")
-        arcs = materialize(both_ways, "arcs")
-        degrees = union_all([nodes.toDF("src"), arcs]).groupBy(F.col("src").alias("node")).agg(
-            F.count("dst").alias("n_neighbours"), F.expr("coalesce(sum(weight), 0) AS strength")
-        )
-        written, totals = materialize_with(
-            degrees, "nodes", n_nodes="count(*)", n_isolated="count_if(strength = 0)", total_strength="coalesce(sum(strength), 0)"
+        arcs = materialize(both_ways.union(nodes.toDF("node").selectExpr("node", "node", "0")), "arcs")
+        degrees = arcs.groupBy(F.col("src").alias("node")).agg(
+            F.expr("count_if(src != dst) AS n_neighbours"), F.sum("weight").alias("strength")
         )
-        return cls(written, arcs, **totals)
+        totals = {"n_nodes": "count(*)", "n_isolated": "count_if(strength = 0)", "total_strength": "sum(strength)"}
+        written, seen = materialize_with(degrees, "nodes", **totals)
+        return cls(written, arcs, fits_broadcast(written), **{name: value or 0 for name, value in seen.items()})
+
+    def for_join(self, per_node: DataFrame) -> DataFrame:
+        """A table with one row per node at most, marked for broadcast if the nodes are few enough."""
+        return F.broadcast(per_node) if self.has_few_nodes else per_node
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-5, steps_per_check: int = 6) -> DataFrame:
+def _by_source(arcs: DataFrame) -> AbstractContextManager[Counted]:
+    n_tasks = min(shuffle_partitions(arcs), estimated_bytes(arcs) // _MIN_BYTES_PER_TASK + 1)
+    return cached(arcs.repartition(n_tasks, "src"))
+
+
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-5, steps_per_check: int = 7) -> DataFrame:
     """The graph's nodes with their weighted PageRank as ``score``, each within a relative ``tolerance``.
 
     The iteration runs on a node's score per unit of strength, its ``flow``. A step replaces that by a
@@ -53,105 +68,109 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-5, step
     """
     # What jumps bring to every node, counting that a walker always jumps from an isolated one.
     base = (1 - damping) / (graph.n_nodes - damping * graph.n_isolated) if graph.n_nodes else 0.0
-    isolated = graph.nodes.where("strength = 0").withColumn("score", F.lit(base))
     if not graph.total_strength:
-        return isolated
-    linked = graph.nodes.where("strength > 0")
-    is_small = fits_broadcast(graph.nodes)
-
-    def step(flows: DataFrame) -> DataFrame:
-        senders = flows.select(F.col("node").alias("src"), "flow")
-        inflow = (base + damping * F.sum(F.col("weight") * F.col("flow"))) / F.sum("weight")
-        received = graph.arcs.join(F.broadcast(senders) if is_small else senders, "src")
-        return received.groupBy(F.col("dst").alias("node")).agg(inflow.alias("flow"))
-
+        return graph.nodes.withColumn("score", F.lit(base))
     evenly = damping * (1 - base * graph.n_isolated) / graph.total_strength
-    flows = linked.select("node", (base / F.col("strength") + evenly).alias("flow"))
-    shrinkage = damping**steps_per_check
-    while True:
-        advanced = flows
-        for _ in range(steps_per_check):
-            advanced = step(advanced)
-        compared = advanced.join(flows.select("node", F.col("flow").alias("former")), "node")
-        flows, seen = materialize_with(compared, "flows", change="max(abs(flow - former))", least="min(flow)")
-        if seen["change"] * shrinkage / (1 - shrinkage) <= tolerance * seen["least"]:
-            scored = linked.join(flows, "node").withColumn("score", F.col("flow") * F.col("strength"))
-            return scored.select(*isolated.columns).unionByName(isolated)
-
-
-def communities(graph: Graph, tolerance: float = 1e-3) -> DataFrame:
+    flows = graph.nodes.where("strength > 0").select("node", (base / F.col("strength") + evenly).alias("flow"))
+    inflow = ((base + damping * F.expr("sum(weight * flow)")) / F.sum("weight")).alias("flow")
+    former = F.expr("max(IF(src = dst, flow, NULL)) AS former")
+    with _by_source(graph.arcs) as arcs:
+        while True:
+            for _ in range(steps_per_check):
+                received = arcs.rows.join(graph.for_join(flows.selectExpr("node AS dst", "flow")), "dst")
+                flows = received.groupBy("src").agg(inflow, former).withColumnRenamed("src", "node")
+            flows, seen = materialize_with(flows, "flows", change="max(abs(flow - former))", least="min(flow)")
+            if seen["change"] * damping / (1 - damping) <= tolerance * seen["least"]:
+                break
+    score = F.coalesce(F.col("flow") * F.col("strength"), F.lit(base))
+    return graph.nodes.join(flows, "node", "left").select(*graph.nodes.columns, score.alias("score"))
+
+
+def communities(graph: Graph, tolerance: float = 2e-3) -> DataFrame:
     """The graph's nodes with a ``community`` of high modularity, named after its smallest node.
 
     This is the Louvain method (Blondel et al., 2008) with nodes that move side by side. They join
-    their neighbours' communities while that raises the modularity by ``tolerance`` or more; then the
+    their neighbours' communities while that promises ``tolerance`` or more modularity; then the
     communities become the nodes of a smaller graph, and so on. At the end the original nodes get
     to move once more, and any community that fell apart is split into its connected parts.
     """
-    singletons = graph.nodes.select("node", "strength", F.col("node").alias("community"))
-    members, nodes, arcs = singletons, singletons, graph.arcs
+    members = nodes = graph.nodes.selectExpr("node", "strength", "node AS community")
+    arcs = graph.arcs
     while graph.total_strength:
-        moved = _move_nodes(nodes, arcs, graph.total_strength, tolerance)
+        moved = _move_nodes(graph, nodes, arcs, tolerance)
         if moved is nodes:
-            members = _move_nodes(members, graph.arcs, graph.total_strength, tolerance)
+            members = _move_nodes(graph, members, graph.arcs, tolerance)
             break
-        merged = moved.select(F.col("node").alias("community"), F.col("community").alias("merged"))
-        renamed = lookup(members, merged, "community").select("node", "strength", F.col("merged").alias("community"))
+        mergers = graph.for_join(moved.selectExpr("node AS community", "community AS merged"))
+        renamed = members.join(mergers, "community").selectExpr("node", "strength", "merged AS community")
         members = materialize(renamed, "members")
-        between = _with_communities(arcs, moved).where("src_community != dst_community")
-        arcs = materialize(between.groupBy("src_community", "dst_community").sum("weight").toDF(*arcs.columns), "arcs")
-        nodes = moved.groupBy("community").agg(F.sum("strength").alias("strength")).withColumn("node", F.col("community"))
-    parts = connected_components(_with_communities(graph.arcs, members).where("src_community = dst_community"))
-    return graph.nodes.join(parts, "node", "left").select(*graph.nodes.columns, F.coalesce("component", "node").alias("community"))
+        nodes, arcs = _contract(graph, moved, arcs)
+    parts = connected_components(_with_communities(graph, members, graph.arcs).where("src_community = dst_community"))
+    community = F.coalesce("component", "node").alias("community")
+    return graph.nodes.join(parts, "node", "left").select(*graph.nodes.columns, community)
 
 
-def _with_communities(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_communities(graph: Graph, nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        arcs = lookup(arcs, nodes.select("node", "community").toDF(end, f"{end}_community"), end)
+        arcs = arcs.join(graph.for_join(nodes.selectExpr(f"node AS {end}", f"community AS {end}_community")), end)
     return arcs
 
 
-def _move_nodes(nodes: DataFrame, arcs: DataFrame, total: int, tolerance: float, patience: int = 4) -> DataFrame:
+def _contract(graph: Graph, nodes: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and arcs of the graph of communities. Inner edges live on only in the strength."""
+    merged = nodes.groupBy("community").agg(F.sum("strength").alias("strength")).selectExpr("community AS node", "*")
+    links = _with_communities(graph, nodes, arcs).groupBy("src_community", "dst_community")
+    weights = links.agg(F.expr("sum(IF(src_community = dst_community, 0, weight))"))
+    return merged, materialize(weights.toDF("src", "dst", "weight"), "arcs")
+
+
+def _move_nodes(graph: Graph, nodes: DataFrame, arcs: DataFrame, tolerance: float, patience: int = 4) -> DataFrame:
     """Improve a division by sweeps of moves. Returns the best one seen, or ``nodes`` itself if none is better.
 
     Neighbours that move at once can undo each other's gain. So only a share of the nodes, drawn by
-    hash, moves in a sweep, and a sweep that does not pay is taken back and tried with fewer.
+    hash, moves in a sweep, and a sweep that does not pay is taken back and tried with fewer. The
+    node with the best offer always moves; on the last try it moves alone, which must pay.
     """
-    best, best_quality, offers, misses = nodes, None, None, 0
-    for sweep in itertools.count():
-        latest, seen = materialize_with(
-            _best_moves(nodes, arcs, total), "moves", quality=f"sum(fit) / {total}", promise=f"2 * sum(gain) / {total}"
-        )
-        if best_quality is None or seen["quality"] > best_quality + 1e-12:
-            best, best_quality, offers, misses = nodes, seen["quality"], latest, 0
-            if seen["promise"] < tolerance:
+    totals = {
+        "quality": f"sum(fit) / {graph.total_strength}",
+        "promise": f"2 * sum(gain) / {graph.total_strength}",
+        "keenest": "max_by(node, struct(gain, node))",
+    }
+    best, best_seen, misses = nodes, None, 0
+    with _by_source(arcs) as partitioned:
+        for sweep in itertools.count():
+            latest, seen = materialize_with(_best_moves(graph, nodes, partitioned.rows), "moves", **totals)
+            if best_seen is None or seen["quality"] > best_seen["quality"] + 1e-12:
+                best, best_seen, offers, misses = nodes, seen, latest, 0
+            else:
+                misses += 1
+            if best_seen["promise"] < tolerance or misses > patience:
                 return best
-        elif (misses := misses + 1) > patience:
-            return best
-        # The best offer is always taken. On the last try it is taken alone, and so it must pay.
-        share = 0.7 / 2**misses if misses < patience else 0.0
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1000)) < 1000 * share
-        is_best = F.col("node") == offers.agg(F.max_by("node", F.struct("gain", "node"))).scalar()
-        destination = F.when(is_drawn | is_best, F.col("offer")).otherwise(F.col("community"))
-        nodes = offers.select("node", "strength", destination.alias("community"))
+            per_mille = 700 >> misses if misses < patience else 0
+            moves = F.expr(f"pmod(xxhash64(node, {sweep}), 1000) < {per_mille}") | (F.col("node") == best_seen["keenest"])
+            destination = F.when(moves, F.col("offer")).otherwise(F.col("community"))
+            nodes = offers.select("node", "strength", destination.alias("community"))
 
 
-def _best_moves(nodes: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
+def _best_moves(graph: Graph, nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """Each node with the community that would ``offer`` it most, what it would ``gain``, and its present ``fit``.
 
     A node's fit with a community is the weight of its edges into it beyond what chance would give.
     """
-    neighbours = nodes.select(F.col("node").alias("dst"), F.col("community").alias("offer"))
-    reaching = lookup(arcs, neighbours, "dst").select(F.col("src").alias("node"), "offer", "weight")
-    staying = nodes.select("node", F.col("community").alias("offer"), F.lit(0).alias("weight"))
-    ties = reaching.unionByName(staying).groupBy("node", "offer").agg(F.sum("weight").alias("weight"))
     sizes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("size"))
-    rated = lookup(lookup(ties, nodes, "node"), sizes, "offer").selectExpr(
-        "*",
-        "offer = community AS is_home",
-        f"weight - strength / {total} * (size - IF(offer = community, strength, 0)) AS fit",
-    )
-    return rated.groupBy("node", "strength", "community").agg(
-        F.expr("max_by(offer, struct(fit, is_home, offer)) AS offer"),
-        F.expr("max(fit) - max(IF(is_home, fit, NULL)) AS gain"),
-        F.expr("max(IF(is_home, fit, NULL)) AS fit"),
+    by_chance = f"strength / {graph.total_strength} * (size - IF(offer = community, strength, 0))"
+    return (
+        arcs.join(graph.for_join(nodes.selectExpr("node AS dst", "community AS offer")), "dst")
+        .groupBy("src", "offer")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumnRenamed("src", "node")
+        .join(graph.for_join(nodes), "node")
+        .join(graph.for_join(sizes), "offer")
+        .selectExpr("*", "offer = community AS is_home", f"weight - {by_chance} AS fit")
+        .groupBy("node", "strength", "community")
+        .agg(
+            F.expr("max_by(offer, struct(fit, is_home, offer)) AS offer"),
+            F.expr("max(fit) - max(IF(is_home, fit, NULL)) AS gain"),
+            F.expr("max(IF(is_home, fit, NULL)) AS fit"),
+        )
     )

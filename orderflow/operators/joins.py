@@ -47,18 +47,22 @@ def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     return [row.hash for row in counts.where(F.col("count") >= threshold).collect()]
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join each fact to the one ``dimension`` row with its key; ``how`` is ``left`` or ``inner``.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, and the
     facts of hot keys, the null key included, are salted across the partitions while the few
     matching dimension rows are copied to each. The salt is a hash of the fact, so a retried task
-    sends every row to the same place. Facts should be cheap to scan, since finding the hot keys
-    reads their key column once more.
+    sends every row to the same place.
+
+    Finding the hot keys reads the facts' key column once more. Where the facts are costly to compute,
+    pass a table with about the same keys as ``keys_like``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    hot_hashes = _hot_key_hashes(facts, key)
+    hot_hashes = _hot_key_hashes(facts if keys_like is None else keys_like, key)
     if not hot_hashes:
         return facts.join(dimension, key, how)
     n_salts = F.when(F.xxhash64(key).isin(hot_hashes), min(4 * shuffle_partitions(facts), _MAX_SALTS)).otherwise(1)

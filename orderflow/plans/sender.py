@@ -11,7 +11,7 @@ from orderflow.sources.shop import ShopData
 def attach_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct checkout line with its product's catalog name, category and list price."""
     shop = ShopData(spark, folder)
-    return assemble.attach_catalog(assemble.distinct_lines(shop.checkout_lines), shop.catalog)
+    return assemble.attach_catalog(shop.checkout_lines, shop.catalog)
 
 
 def price_lines(spark: SparkSession, folder: str) -> DataFrame:

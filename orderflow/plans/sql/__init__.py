@@ -12,10 +12,15 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
-def _expand(path: Path) -> str:
-    return re.sub(r"\$([a-z_]+)", lambda part: f"({_expand(_FOLDER / 'parts' / f'{part[1]}.sql')})", path.read_text())
+def expand(statement: str) -> str:
+    """Put the shared subqueries into a statement."""
+
+    def subquery(name: re.Match) -> str:
+        return "(" + expand((_FOLDER / "parts" / f"{name[1]}.sql").read_text()) + ")"
+
+    return re.sub(r"\$([a-z_]+)", subquery, statement)
 
 
 def statements(folder: Path = _FOLDER) -> dict[str, str]:
     """The complete statement of each query in a folder, by name."""
-    return {path.stem: _expand(path) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: expand(path.read_text()) for path in sorted(folder.glob("*.sql"))}

@@ -9,12 +9,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+class Counted(NamedTuple):
+    """Rows that are cheap to read again, with their exact number."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -61,10 +68,10 @@ def materialize_with(rows: DataFrame, label: str, **totals: str) -> tuple[DataFr
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Keep rows in memory for the block, so several writes read their source once. Yields their number."""
+def cached(rows: DataFrame) -> Iterator[Counted]:
+    """Keep rows in memory for the block, so several writes read their source once."""
     rows.persist()
     try:
-        yield rows.count()
+        yield Counted(rows, rows.count())
     finally:
         rows.unpersist()

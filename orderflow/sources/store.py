@@ -31,6 +31,7 @@ from orderflow.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
 from orderflow.operators.upsert import latest_by_key
 from orderflow.schema import VERSION, Table
 from orderflow.sources.folders import Folder
+from orderflow.sources.scratch import Counted
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +49,6 @@ class Segment(NamedTuple):
     generation: int | None = None
 
 
-class Written(NamedTuple):
-    """Rows just written, as read back from their files, and their number."""
-
-    rows: DataFrame
-    n_rows: int
-
-
 @dataclass
 class Snapshot:
     """All tables of a store as of one commit, which wrote ``n_written`` rows to each. Later commits don't show."""
@@ -76,7 +70,7 @@ class Snapshot:
     def read_versioned(self, table: Table) -> DataFrame:
         return self._resolve(table, self.segments.get(table.name, []))
 
-    def read_touched(self, table: Table, touched: Written, keys: Iterable[str] = ()) -> DataFrame:
+    def read_touched(self, table: Table, touched: Counted, keys: Iterable[str] = ()) -> DataFrame:
         """The current, versioned rows for the keys in ``touched``, and rarely for a stray key too.
 
         The table is scanned but not shuffled. ``keys`` defaults to the table's key; if that is
@@ -112,16 +106,19 @@ class Transaction(Snapshot):
         super().__init__(before.store, before.commit_no + 1, last_batch_id, dict(before.segments), {})
         self.before = before
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows to a table. For a keyed table this is an upsert, and a key must have one version."""
+    def append(self, table: Table, rows: DataFrame) -> Counted:
+        """Add rows to a table, and return them as read back from their files.
+
+        For a keyed table this is an upsert, and a key must have one version among the rows.
+        """
         segment = self.store.write_segment(table, rows, self.commit_no)._replace(generation=0)
         return self._record(table, self.segments.get(table.name, []), segment)
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
+    def replace(self, table: Table, rows: DataFrame) -> Counted:
         """Make the rows the table's whole content."""
         return self._record(table, [], self.store.write_segment(table, rows, self.commit_no))
 
-    def supersede(self, table: Table, rows: DataFrame) -> Written:
+    def supersede(self, table: Table, rows: DataFrame) -> Counted:
         """Upsert derived rows, which have no version of their own: they beat those of earlier commits."""
         return self.append(table, rows.withColumn(VERSION, commit_version(self.commit_no)))
 
@@ -129,11 +126,11 @@ class Transaction(Snapshot):
         """Start the table afresh. Earlier snapshots keep their rows."""
         self.segments[table.name] = []
 
-    def append_all(self, writes: Mapping[Table, DataFrame]) -> dict[Table, Written]:
+    def append_all(self, writes: Mapping[Table, DataFrame]) -> dict[Table, Counted]:
         """``append`` to several tables side by side."""
         return self._side_by_side(self.append, writes)
 
-    def replace_all(self, writes: Mapping[Table, DataFrame]) -> dict[Table, Written]:
+    def replace_all(self, writes: Mapping[Table, DataFrame]) -> dict[Table, Counted]:
         """``replace`` several tables side by side."""
         return self._side_by_side(self.replace, writes)
 
@@ -142,7 +139,7 @@ class Transaction(Snapshot):
         segment = Segment(Folder(self.store.spark, path).uri(), 0)
         self._record(table, [], segment._replace(n_rows=self._scan(table, [segment]).count()))
 
-    def _side_by_side(self, write, writes: Mapping[Table, DataFrame]) -> dict[Table, Written]:
+    def _side_by_side(self, write, writes: Mapping[Table, DataFrame]) -> dict[Table, Counted]:
         with ThreadPoolExecutor(len(writes)) as pool:
             # Each write needs its own copy of the caller's job properties, so the target is wrapped anew.
             pending = {
@@ -151,11 +148,11 @@ class Transaction(Snapshot):
             }
         return {table: future.result() for table, future in pending.items()}
 
-    def _record(self, table: Table, kept: list[Segment], segment: Segment) -> Written:
+    def _record(self, table: Table, kept: list[Segment], segment: Segment) -> Counted:
         added = [segment] if segment.n_rows else []
         self.segments[table.name] = self._fold(table, kept + added)
         self.n_written[table.name] = self.n_written.get(table.name, 0) + segment.n_rows
-        return Written(self._scan(table, added), segment.n_rows)
+        return Counted(self._scan(table, added), segment.n_rows)
 
     def _fold(self, table: Table, segments: list[Segment]) -> list[Segment]:
         while len(segments) >= FOLD_WIDTH and segments[-FOLD_WIDTH].generation == segments[-1].generation:

@@ -11,7 +11,7 @@ from orderflow.operators.joins import lookup
 from orderflow.operators.parse import accepted_orders
 from orderflow.schema import DOUBLE, ENVELOPE, INT, POSITION, STRING, Table, struct_of
 from orderflow.sources.scratch import cached
-from orderflow.sources.store import TableStore, Transaction, Written
+from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 
 _LINE = [*POSITION, "item_pos"]
@@ -54,8 +54,8 @@ class PriceAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         alerts = price_alerts(batch, self.catalog).dropDuplicates(_LINE)
-        with cached(alerts) as n_alerts:
-            raised = transaction.read_touched(PRICE_ALERTS, Written(alerts, n_alerts), _LINE)
+        with cached(alerts) as touched:
+            raised = transaction.read_touched(PRICE_ALERTS, touched, _LINE)
             transaction.append(PRICE_ALERTS, alerts.join(raised, _LINE, "left_anti"))
 
     def result(self) -> DataFrame:

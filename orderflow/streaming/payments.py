@@ -10,7 +10,7 @@ from orderflow.operators.joins import lookup
 from orderflow.operators.parse import accepted_orders, distinct_messages
 from orderflow.schema import CANCELLED, ENVELOPE, PAID, PLACED, POSITION, STRING, TIMESTAMP, Table, struct_of
 from orderflow.sources.scratch import cached
-from orderflow.sources.store import Snapshot, TableStore, Transaction, Written
+from orderflow.sources.store import Snapshot, TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 
 STATUS_EVENTS = Table("status_events", struct_of(ENVELOPE[:3], order_id=STRING, status=STRING))
@@ -45,8 +45,8 @@ class PaymentMatching(StreamJob):
         expires_now = self._is_past_term("msg_time", transaction) & ~self._is_past_term("msg_time", transaction.before)
         expired = transaction.before.read(STATUS_EVENTS).where((F.col("status") == PLACED) & expires_now)
         affected = new.select("order_id").unionByName(expired.select("order_id"))
-        with cached(affected) as n_affected:
-            events = transaction.read_touched(STATUS_EVENTS, Written(affected, n_affected), ["order_id"])
+        with cached(affected) as touched:
+            events = transaction.read_touched(STATUS_EVENTS, touched, ["order_id"])
             with cached(events):
                 transaction.supersede(SETTLEMENTS, self._settle(events, transaction))
 

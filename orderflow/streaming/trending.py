@@ -10,7 +10,7 @@ from orderflow.operators.ordered import top_per_group
 from orderflow.operators.parse import accepted_orders
 from orderflow.schema import INT, LONG, STRING, TIMESTAMP, Table, struct_of
 from orderflow.sources.scratch import cached
-from orderflow.sources.store import TableStore, Transaction, Written
+from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 from orderflow.streaming.tallies import add_up
 
@@ -52,8 +52,8 @@ class TrendingProducts(StreamJob):
         known = transaction.before.read_touched(LISTINGS, new, ["order_id", "product_id"])
         first_listed = self._by_window(new.rows).subtract(self._by_window(known))
         gains = first_listed.groupBy("window_start", "product_id").agg(F.count("*").alias("n_orders"))
-        with cached(gains) as n_gains:
-            counted = transaction.read_touched(WINDOW_COUNTS, Written(gains, n_gains))
+        with cached(gains) as touched:
+            counted = transaction.read_touched(WINDOW_COUNTS, touched)
             totals = add_up(counted, gains, ["window_start", "product_id"], "n_orders")
             counts = transaction.supersede(WINDOW_COUNTS, totals).rows
         leaders = top_per_group(counts, ["window_start"], [F.desc("n_orders"), F.asc("product_id")], self.size)

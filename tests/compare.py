@@ -30,11 +30,11 @@ def _sort_key(value) -> tuple:
     return (0, 0) if value is None else (1, value)
 
 
-def _is_close(actual, expected) -> bool:
+def is_close(actual, expected) -> bool:
     if isinstance(actual, dict) and isinstance(expected, dict):
-        return list(actual) == list(expected) and _is_close(list(actual.values()), list(expected.values()))
+        return list(actual) == list(expected) and is_close(list(actual.values()), list(expected.values()))
     if isinstance(actual, list) and isinstance(expected, list):
-        return len(actual) == len(expected) and all(map(_is_close, actual, expected))
+        return len(actual) == len(expected) and all(map(is_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
     return actual == expected
@@ -54,7 +54,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert pa.types.is_nested(ours.type) or ours.type == theirs.type, f"{ours} != {theirs}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows != {expected.num_rows}"
     for ours, theirs in zip(*(sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))):
-        assert _is_close(ours, theirs), f"{ours} != {theirs}"
+        assert is_close(ours, theirs), f"{ours} != {theirs}"
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
