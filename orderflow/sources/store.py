@@ -17,12 +17,10 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from orderflow.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
 from orderflow.operators.upsert import latest_by_key
 from orderflow.schema import VERSION, Table
 from orderflow.sources.folders import Folder
+from orderflow.sources.parallel import write_side_by_side
 from orderflow.sources.scratch import Counted
 
 log = logging.getLogger(__name__)
@@ -128,26 +127,17 @@ class Transaction(Snapshot):
 
     def append_all(self, writes: Mapping[Table, DataFrame]) -> dict[Table, Counted]:
         """``append`` to several tables side by side."""
-        return self._side_by_side(self.append, writes)
+        return write_side_by_side(self.append, writes)
 
     def replace_all(self, writes: Mapping[Table, DataFrame]) -> dict[Table, Counted]:
         """``replace`` several tables side by side."""
-        return self._side_by_side(self.replace, writes)
+        return write_side_by_side(self.replace, writes)
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's content, where they lie. They must not change afterwards."""
         segment = Segment(Folder(self.store.spark, path).uri(), 0)
         self._record(table, [], segment._replace(n_rows=self._scan(table, [segment]).count()))
 
-    def _side_by_side(self, write, writes: Mapping[Table, DataFrame]) -> dict[Table, Counted]:
-        with ThreadPoolExecutor(len(writes)) as pool:
-            # Each write needs its own copy of the caller's job properties, so the target is wrapped anew.
-            pending = {
-                table: pool.submit(inheritable_thread_target(rows.sparkSession)(write), table, rows)
-                for table, rows in writes.items()
-            }
-        return {table: future.result() for table, future in pending.items()}
-
     def _record(self, table: Table, kept: list[Segment], segment: Segment) -> Counted:
         added = [segment] if segment.n_rows else []
         self.segments[table.name] = self._fold(table, kept + added)

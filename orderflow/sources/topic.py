@@ -34,9 +34,9 @@ def read_messages(spark: SparkSession, path: str, source: str = "parquet") -> Da
     """Read message files in one go. Input too small for Spark to split is spread over the cores."""
     messages = spark.read.format(source).schema(ENVELOPE).load(path).select(*ENVELOPE.names)
     size = estimated_bytes(messages)
-    if size >= spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES // 2:
-        return messages
-    return messages.repartition(_parse_tasks(spark, size), *POSITION)
+    if _BYTES_PER_PARSE_TASK <= size < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES // 2:
+        return messages.repartition(_parse_tasks(spark, size), *POSITION)
+    return messages
 
 
 def _parse_tasks(spark: SparkSession, n_bytes: int) -> int:
