@@ -19,10 +19,13 @@ from orderflow.operators.joins import lookup, union_all
 from orderflow.operators.ordered import OrderedGroups
 
 
-def product_abc_classes(order_items: DataFrame, catalog: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def product_abc_classes(
+    order_items: DataFrame, catalog: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Class all products, sold or only listed, by the share of revenue that better sellers hold before them.
 
-    Below ``a_percent`` a product is ``A``, below ``b_percent`` ``B``, else ``C``; without positive revenue it is ``none``.
+    Below ``a_percent`` a product is ``A``, below ``b_percent`` ``B``, else ``C``. Without positive
+    revenue it is ``none``.
     """
     sales = union_all([order_items.select("product_id", "order_id", "line_total"), catalog.select("product_id")])
     products = sales.groupBy("product_id").agg(
@@ -59,7 +62,7 @@ def price_elasticity(order_items: DataFrame, catalog: DataFrame) -> DataFrame:
     lines = order_items.where(has_price & (F.col("quantity") > 0)).select("product_id", "unit_price", "quantity")
     log_ratio = F.ln(F.col("unit_price") / F.col("list_price"))
     x = F.when(is_finite(log_ratio), log_ratio).otherwise(F.ln("unit_price") - F.ln("list_price"))
-    points = lookup(lines, products, "product_id", "inner").select("category", x.alias("x"), F.ln("quantity").alias("y"))
+    points = lookup(lines, products, "product_id", "inner").withColumns({"x": x, "y": F.ln("quantity")})
     covariance = F.covar_pop("x", "y")
     slope = F.when(F.min("x") < F.max("x"), ratio(covariance, F.var_pop("x")))
     return points.groupBy("category").agg(

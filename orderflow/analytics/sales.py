@@ -113,7 +113,8 @@ def sales_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     located = habits.repartition("customer_id").join(customers.select("customer_id", "country"), "customer_id", "left")
     totals = [F.sum(name).alias(name) for name in ("n_orders", "n_cancelled", "cents")]
-    per_customer = _roll_up(_roll_up(located, "channel", 2), "payment_method", 1).groupBy("customer_id", *cuts).agg(*totals)
+    every_cut = _roll_up(_roll_up(located, "channel", 2), "payment_method", 1)
+    per_customer = every_cut.groupBy("customer_id", *cuts).agg(*totals)
     per_country = per_customer.groupBy(*cuts).agg(F.count("customer_id").alias("n_customers"), *totals)
     cube = _roll_up(per_country, "country", 4).groupBy(*cuts).agg(F.sum("n_customers").alias("n_customers"), *totals)
     return cube.select(*cuts, "n_orders", "n_customers", "n_cancelled", to_amount("cents").alias("revenue"))
@@ -173,7 +174,8 @@ def age_band() -> Column:
 def category_mix_by_audience(customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per segment, device and age band: each category's customers, revenue and share of that audience's revenue."""
     audience = ["segment", "device", "age_band"]
-    lines = lookup(_valued_lines(order_items, "category"), orders.select("order_id", "customer_id"), "order_id", "inner")
+    owners = orders.select("order_id", "customer_id")
+    lines = lookup(_valued_lines(order_items, "category"), owners, "order_id", "inner")
     per_customer = lines.groupBy("customer_id", "category").agg(sum_cents("cents").alias("cents"))
     totals = (
         per_customer.join(customers.withColumn("age_band", age_band()), "customer_id")
@@ -181,4 +183,4 @@ def category_mix_by_audience(customers: DataFrame, orders: DataFrame, order_item
         .agg(F.count("*").alias("n_customers"), F.sum("cents").alias("cents"))
     )
     share = ratio("cents", F.sum("cents").over(Window.partitionBy(*audience)))
-    return totals.select(*audience, "category", "n_customers", to_amount("cents").alias("revenue"), share.alias("share"))
+    return totals.withColumns({"revenue": to_amount("cents"), "share": share}).drop("cents")

@@ -1,6 +1,6 @@
 """Checks of the message history: what arrives late or never, and what the upserts lose on the way.
 
-``accepted`` stands for the rows of ``operators.parse.accepted_orders``, copies included.
+All but the search for gaps look only at the messages that the tables accept.
 """
 
 from __future__ import annotations
@@ -13,19 +13,20 @@ from orderflow.functions.money import cents, ratio, sum_cents, to_amount
 from orderflow.functions.utc import HOUR, SECOND, micros_between, utc_day
 from orderflow.functions.versions import message_version
 from orderflow.operators.flatten import explode_items, flatten_items
-from orderflow.operators.joins import lookup, union_all
+from orderflow.operators.joins import lookup, prefilter, union_all
 from orderflow.operators.ordered import OrderedGroups, cumulative_counts, exact_percentiles
-from orderflow.operators.parse import distinct_messages
-from orderflow.operators.upsert import latest_by_key
+from orderflow.operators.parse import accepted_orders, distinct_messages
+from orderflow.operators.upsert import latest_by_key, versioned_lines
 from orderflow.schema import POSITION, VERSION
 from orderflow.sources.scratch import materialize
 
 
-def overwritten_line_loss(accepted: DataFrame) -> DataFrame:
+def overwritten_line_loss(messages: DataFrame) -> DataFrame:
     """Per category, the lines and revenue lost because a product repeated in an order keeps only its last line.
 
     Each order counts as its last message shows it.
     """
+    accepted = accepted_orders(messages, ["category", "line_total"])
     versions = accepted.select("order_id", "items", message_version().alias(VERSION))
     lines = flatten_items(explode_items(latest_by_key(versions, ["order_id"])))
     valued = lines.select("order_id", "product_id", "item_pos", "category", or_zero(cents("line_total")).alias("cents"))
@@ -41,29 +42,29 @@ def overwritten_line_loss(accepted: DataFrame) -> DataFrame:
     )
 
 
-def stale_order_items(accepted: DataFrame, stored_items: DataFrame) -> DataFrame:
+def stale_order_items(messages: DataFrame, stored_items: DataFrame) -> DataFrame:
     """The item rows that stay in the table although their order's last message does not list them.
 
     ``origin`` tells whether a row comes from an earlier ``message`` or was ``stored`` before.
     """
     keys, values = ["order_id", "product_id"], ["quantity", "line_total"]
-    lines = flatten_items(explode_items(accepted)).select(*keys, *values, message_version(F.col("item_pos")).alias(VERSION))
+    lines = versioned_lines(accepted_orders(messages, values)).select(*keys, *values, VERSION)
     sent = materialize(latest_by_key(lines, keys), "sent-items")
     message = F.col(VERSION).dropFields("item_pos")
     last_messages = sent.groupBy("order_id").agg(F.max(message).alias("last_message"))
-    dropped = lookup(sent, last_messages, "order_id", "inner").where(message < F.col("last_message"))
-    of_resent_orders = lookup(stored_items.select(*keys, *values), last_messages.select("order_id"), "order_id", "inner")
-    never_sent = of_resent_orders.join(sent, keys, "left_anti")
-    by_origin = {"message": dropped, "stored": never_sent}
-    return union_all([rows.select(*keys, F.lit(origin).alias("origin"), *values) for origin, rows in by_origin.items()])
+    never_sent = prefilter(stored_items, sent, ["order_id"]).select(*keys, *values).join(sent, keys, "left_anti")
+    dated = lookup(union_all([sent, never_sent]), last_messages, "order_id", "inner", keys_like=sent)
+    is_stored = F.col(VERSION).isNull()
+    stale = dated.where(is_stored | (message < F.col("last_message")))
+    return stale.select(*keys, F.when(is_stored, "stored").otherwise("message").alias("origin"), *values)
 
 
-def reused_order_ids(accepted: DataFrame) -> DataFrame:
+def reused_order_ids(messages: DataFrame) -> DataFrame:
     """Order ids that were sent for several customers, so that one order overwrote another."""
     customer_id, total = F.col("customer.customer_id").alias("customer_id"), F.col("total_amount").alias("total")
-    messages = distinct_messages(accepted.select("msg_time", *POSITION, "order_id", customer_id, total))
+    claims = accepted_orders(messages, ["total_amount"]).select("msg_time", *POSITION, "order_id", customer_id, total)
     sent = F.struct("msg_time", *POSITION, "customer_id", "total")
-    orders = messages.groupBy("order_id").agg(
+    orders = distinct_messages(claims).groupBy("order_id").agg(
         F.count_distinct("customer_id").alias("n_customers"),
         F.count("*").alias("n_messages"),
         F.min(sent).alias("first"),
@@ -88,10 +89,10 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def arrival_lag_by_day(accepted: DataFrame) -> DataFrame:
+def arrival_lag_by_day(messages: DataFrame) -> DataFrame:
     """How long after their orders' creation the messages of each UTC day were sent, with exact percentiles."""
     lag = F.col("lag")
-    timed = accepted.select(
+    timed = accepted_orders(messages, ["created_at"]).select(
         *POSITION, utc_day("msg_time").alias("day"), micros_between("created_at", "msg_time").alias("lag")
     )
     counts = distinct_messages(timed).where(lag.isNotNull()).groupBy("day", "lag").count()

@@ -66,11 +66,6 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(as_column(later)) - F.unix_micros(as_column(earlier))
 
 
-def shifted(instant: Column | str, micros: Column | int) -> Column:
-    """The instant ``micros`` later. Adding an interval instead would follow daylight saving time."""
-    return F.timestamp_micros(F.unix_micros(as_column(instant)) + micros)
-
-
 def parse_iso(text: Column | str) -> Column:
     """Read an ISO-8601 time, in UTC unless it has an offset; null for anything else.
 

@@ -26,7 +26,7 @@ def compact_messages(messages: DataFrame) -> DataFrame:
         F.transform("items", lambda item: _claim(ORDER_ITEMS, order_id, item["product_id"])),
     )
     holders = (
-        accepted_orders(messages)
+        accepted_orders(messages, fields=[])
         .select(F.inline(claims), F.struct("msg_time", *POSITION, "order_id").alias("message"))
         .groupBy("table", "key", "subkey")
         .agg(F.max("message").alias("message"))

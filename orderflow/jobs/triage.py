@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from orderflow.jobs.load import judge_messages
 from orderflow.operators.parse import KEPT, split_orders
-from orderflow.schema import DOCUMENT, ENVELOPE, LONG, POSITION, QUARANTINE, Table, struct_of
+from orderflow.schema import DOCUMENT, LONG, POSITION, POSTMARK, QUARANTINE, Table, struct_of
 from orderflow.sources.scratch import cached
 from orderflow.sources.store import Snapshot, TableStore
 
-KEPT_ORDERS = Table("kept_orders", struct_of(ENVELOPE[:3], DOCUMENT, n_deliveries=LONG))
+KEPT_ORDERS = Table("kept_orders", struct_of(POSTMARK, DOCUMENT, n_deliveries=LONG))
 REJECTED_MESSAGES = Table("rejected_messages", struct_of(QUARANTINE.schema, n_deliveries=LONG))
 
 

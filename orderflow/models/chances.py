@@ -15,7 +15,7 @@ from orderflow.functions.columns import is_cancelled, or_zero
 from orderflow.functions.money import cents, to_amount
 from orderflow.functions.utc import DAY, micros_between, midnight
 from orderflow.operators.joins import lookup
-from orderflow.sources.scratch import materialize_with
+from orderflow.sources.scratch import materialize
 
 # A category's value gets a weight of its own from this share of the training rows on, so it has 200 at most.
 _MIN_VALUE_SHARE = 0.005
@@ -35,17 +35,17 @@ def predict_chance(
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``label`` on ``training``, and add ``chance`` to ``scored``.
 
-    ``numbers`` must be finite; ``categories`` name text columns. Where the training rows do not
-    show both outcomes, everyone gets their smoothed rate. The fitted model is applied as a plain
-    expression, which needs no feature vectors.
+    ``training`` is read several times and should be a written table. ``numbers`` must be finite;
+    ``categories`` name text columns. Where the training rows do not show both outcomes, everyone gets
+    their smoothed rate. The fitted model is applied as a plain expression, which needs no vectors.
     """
-    labelled = training.withColumns(numbers).select(*numbers, *categories, F.col(label).cast("double").alias("label"))
-    examples, seen = materialize_with(labelled, "examples", n="count(*)", n_positive="count_if(label = 1)")
-    if seen["n_positive"] in (0, seen["n"]):
-        return scored.withColumn("chance", F.lit((seen["n_positive"] + 1) / (seen["n"] + 2)))
-    features = [*map(F.col, numbers), *_indicators(examples, categories, seen["n"] * _MIN_VALUE_SHARE)]
-    vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=min(0.1, 10 / seen["n"]), tol=1e-4).fit(vectors)
+    n_rows, n_positive = training.agg(F.count("*"), F.count_if(label)).first()
+    if n_positive in (0, n_rows):
+        return scored.withColumn("chance", F.lit((n_positive + 1) / (n_rows + 2)))
+    features = [*map(F.col, numbers), *_indicators(training, categories, n_rows * _MIN_VALUE_SHARE)]
+    vector = array_to_vector(F.array(*features)).alias("features")
+    examples = training.withColumns(numbers).select(F.col(label).cast("double").alias("label"), vector)
+    model = LogisticRegression(regParam=min(0.1, 10 / n_rows), tol=1e-4).fit(examples)
     log_odds = sum((feature * weight for feature, weight in zip(features, model.coefficients)), model.intercept)
     return scored.withColumns(numbers).select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias("chance"))
 
@@ -68,11 +68,8 @@ def cancellation_risk(customers: DataFrame, orders: DataFrame, order_items: Data
     baskets = order_items.groupBy("order_id").agg(F.count("*").alias("n_items"), F.sum("quantity").alias("units"))
     decade = F.when(F.col("age").between(10, 99), F.floor(F.col("age") / 10)).cast("string").alias("decade")
     people = customers.select("customer_id", "segment", "device", "country", decade)
-    described = (
-        lookup(orders, people, "customer_id")
-        .join(baskets, "order_id", "left")
-        .withColumn("was_cancelled", is_cancelled())
-    )
+    headers = orders.withColumn("was_cancelled", is_cancelled()).drop("status", "currency")
+    described = materialize(lookup(headers, people, "customer_id").join(baskets, "order_id", "left"), "orders")
     amount = to_amount(cents("total_amount"))
     numbers = {
         "log_amount": log_size(amount),
@@ -82,7 +79,8 @@ def cancellation_risk(customers: DataFrame, orders: DataFrame, order_items: Data
     }
     categories = ["payment_method", "channel", "segment", "device", "country", "decade"]
     is_earlier = F.col("created_at") < midnight(cutoff)
-    scored = predict_chance(described.where(is_earlier), described.where(~is_earlier), "was_cancelled", numbers, categories)
+    training, later = described.where(is_earlier), described.where(~is_earlier)
+    scored = predict_chance(training, later, "was_cancelled", numbers, categories)
     return scored.select("order_id", "was_cancelled", F.col("chance").alias("risk"))
 
 
@@ -126,5 +124,5 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: date, horizon_days: int =
         **{f"log_faded_{days}": log_size(F.col(f"faded_{days}") / 1e6) for days in _MEMORY_DAYS},
     }
     training, current = (_customers_at(orders, day, horizon) for day in (cutoff - horizon, cutoff))
-    scored = predict_chance(training, current, "ordered_again", numbers)
+    scored = predict_chance(materialize(training, "customers"), current, "ordered_again", numbers)
     return scored.select("customer_id", "n_orders_before", "ordered_again", "chance")

@@ -37,7 +37,8 @@ def customer_clusters(orders: DataFrame, as_of: date, n_clusters: int = 4, n_sta
         F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
     )
     grid = materialize(cells.select("mean", "weight"), "grid").withColumn("features", array_to_vector("mean"))
-    runs = [KMeans(k=n_clusters, weightCol="weight", maxIter=100, tol=2e-3, seed=seed).fit(grid) for seed in range(n_starts)]
+    k_means = KMeans(k=n_clusters, weightCol="weight", maxIter=100, tol=2e-3)
+    runs = [k_means.fit(grid, {k_means.seed: seed}) for seed in range(n_starts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
     return customers.withColumn("cluster", _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters())))
 

@@ -31,7 +31,8 @@ def unusual_order_scores(customers: DataFrame, orders: DataFrame, order_items: D
     for trait, bin_no, count in binned.unpivot([], traits, "trait", "bin").groupBy("trait", "bin").count().collect():
         histograms[trait][bin_no] = count
     rated = binned.withColumns({trait: _surprise(trait, histograms[trait]) for trait in traits})
-    strongest = F.array_max(F.array(*(F.struct(F.col(trait).alias("size"), F.lit(trait).alias("name")) for trait in traits)))
+    named = [F.struct(F.col(trait).alias("size"), F.lit(trait).alias("name")) for trait in traits]
+    strongest = F.greatest(*named)
     reason = F.when(strongest["size"] > 0, strongest["name"])
     return rated.select("order_id", "customer_id", sum(map(F.col, traits)).alias("score"), reason.alias("reason"))
 
@@ -61,7 +62,9 @@ def _binned_traits(customers: DataFrame, orders: DataFrame, order_items: DataFra
         )
     )
     sized = orders.withColumn("log_amount", _log(to_amount(cents("total_amount")))).drop("status", "total_amount")
-    habits = sized.groupBy("customer_id").agg(F.count("log_amount").alias("n_amounts"), F.sum("log_amount").alias("log_sum"))
+    habits = sized.groupBy("customer_id").agg(
+        F.count("log_amount").alias("n_amounts"), F.sum("log_amount").alias("log_sum")
+    )
     people = habits.join(customers.select("customer_id", "age", F.lit(True).alias("is_known")), "customer_id", "left")
     described = lookup(sized, people, "customer_id").join(baskets, "order_id", "left")
 
@@ -78,7 +81,7 @@ def _binned_traits(customers: DataFrame, orders: DataFrame, order_items: DataFra
         "quantity": 2 * _log("extreme_quantity"),
         "price": 4 * F.col("price_deviation"),
         "hour_of_day": F.pmod(period_number("created_at", HOUR), F.lit(24)),
-        "customer_record": F.expr("CASE WHEN is_known IS NULL THEN 2 WHEN age NOT BETWEEN 16 AND 110 THEN 1 ELSE 0 END"),
+        "customer_record": F.when(F.isnull("is_known"), 2).when(~F.col("age").between(16, 110), 1).otherwise(0),
         "currency": code("currency"),
         "channel": code("channel"),
         "payment_method": code("payment_method"),

@@ -33,7 +33,8 @@ def product_recommendations(
     does not own, and those are all entered.
     """
     earlier = dated_orders(orders).where(F.col("created_at") < midnight(cutoff)).select("order_id", "customer_id")
-    bought = materialize(lookup(order_items.select("order_id", "product_id"), earlier, "order_id", "inner"), "purchases")
+    lines = order_items.select("order_id", "product_id")
+    bought = materialize(lookup(lines, earlier, "order_id", "inner"), "purchases")
     products = _popularity(bought)
     purchases = lookup(bought, products.select("product_id", "item"), "product_id", "inner")
     neighbours = _neighbours(purchases.selectExpr("order_id AS basket", "item"), products, n_neighbours)
@@ -45,7 +46,8 @@ def product_recommendations(
         "count(*) OVER (PARTITION BY customer_id) AS n_owned",
     )
     # Together a customer's rows enter the ``size + n_owned`` most popular products. A null affinity marks an owned one.
-    popular = f"transform(sequence(IF(nth = 1, 1, nth + {size}), nth + {size}), n -> (bigint(n) AS item, 0L AS affinity))"
+    ranks = f"sequence(IF(nth = 1, 1L, nth + {size}), nth + {size})"
+    popular = f"transform({ranks}, rank -> (rank AS item, 0L AS affinity))"
     entries = f"concat(array((item, bigint(NULL) AS affinity)), {popular}, coalesce(neighbours, array()))"
     candidates = (
         numbered.selectExpr("customer_id", "n_owned", f"inline({entries})")

@@ -147,7 +147,8 @@ def _move_nodes(graph: Graph, nodes: DataFrame, arcs: DataFrame, tolerance: floa
             if best_seen["promise"] < tolerance or misses > patience:
                 return best
             per_mille = 700 >> misses if misses < patience else 0
-            moves = F.expr(f"pmod(xxhash64(node, {sweep}), 1000) < {per_mille}") | (F.col("node") == best_seen["keenest"])
+            is_drawn = F.expr(f"pmod(xxhash64(node, {sweep}), 1000) < {per_mille}")
+            moves = is_drawn | (F.col("node") == best_seen["keenest"])
             destination = F.when(moves, F.col("offer")).otherwise(F.col("community"))
             nodes = offers.select("node", "strength", destination.alias("community"))
 

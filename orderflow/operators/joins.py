@@ -91,3 +91,12 @@ def split_by_keys(
     hashes = F.broadcast(hashes) if n_touched <= MAX_BROADCAST_KEYS else hashes.distinct()
     is_touched = F.xxhash64(*keys) == F.col("_touched")
     return rows.join(hashes, is_touched, "left_semi"), rows.join(hashes, is_touched, "left_anti")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not in ``wanted``, if that is small enough to do so without a shuffle.
+
+    Put ahead of a join, it keeps a large table out of the shuffle when only a batch is compared with it.
+    """
+    n_wanted = wanted.count()
+    return split_by_keys(rows, wanted, keys, n_wanted)[0] if n_wanted <= MAX_BROADCAST_KEYS else rows

@@ -6,21 +6,26 @@ that a step does not use pass through it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from orderflow.functions.utc import parse_iso
-from orderflow.schema import DOCUMENT, ITEM, POSITION, STRING, struct_of
+from orderflow.schema import CUSTOMER, HEADER, ITEM, POSITION, STRING, TIMESTAMP, struct_of
 
 KEPT = "kept"
 MALFORMED_JSON = "malformed_json"
 NO_ITEMS = "no_items"
 NULL_KEY = "null_key"
 
+ALL_FIELDS = (*HEADER.names, *CUSTOMER.names, *ITEM.names)
+_KEY_FIELDS = ("order_id", "customer_id", "product_id")
+
 # The parser fills this field when anything in a message could not be read.
 _FLAW = "_flaw"
 _STRICT_JSON = {"columnNameOfCorruptRecord": _FLAW, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WIRE_FORMAT = struct_of(**{field.name: field.dataType for field in DOCUMENT} | {"created_at": STRING, _FLAW: STRING})
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -39,19 +44,25 @@ def is_json_object(text: Column) -> Column:
     return skimmed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(_FLAW)))
 
 
-def _items_one_by_one(text: Column) -> Column:
+def _wire_format(part: StructType, fields: Collection[str]) -> StructType:
+    """The wanted fields and the keys of one part of an order, with times as the text that they are sent as."""
+    wanted = [field for field in part if field.name in fields or field.name in _KEY_FIELDS]
+    return struct_of(**{field.name: STRING if field.dataType == TIMESTAMP else field.dataType for field in wanted})
+
+
+def _items_one_by_one(text: Column, item: StructType) -> Column:
     """Read ``items`` so that an element that is no object becomes null instead of voiding the array."""
     sources = F.from_json(text, "items array<string>")["items"]
     values = F.coalesce(F.from_json(text, "items array<variant>")["items"], F.array())
 
     def read(source: Column, value: Column) -> Column:
         is_object = source.startswith("{") & ~F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(is_object, F.from_json(source, ITEM, _STRICT_JSON))
+        return F.when(is_object, F.from_json(source, item, _STRICT_JSON))
 
     return F.zip_with(sources, values, read)
 
 
-def parse_json(decoded: DataFrame) -> DataFrame:
+def parse_json(decoded: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """Add ``order``: ``text`` read against the message format, or null if it is no JSON object.
 
     A field of the wrong type is null and leaves the others intact. Spark flags such a message just
@@ -61,17 +72,19 @@ def parse_json(decoded: DataFrame) -> DataFrame:
     parse into every later filter on its fields and run it several times for each message.
     """
     text = F.col("text")
+    header, customer, item = (_wire_format(part, fields) for part in (HEADER, CUSTOMER, ITEM))
+    schema = struct_of(header, customer=customer, items=ArrayType(item), **{_FLAW: STRING})
 
     def checked(order: Column) -> Column:
-        repaired = order.withField("items", F.coalesce(order["items"], _items_one_by_one(text)))
+        repaired = order.withField("items", F.coalesce(order["items"], _items_one_by_one(text, item)))
         return F.when(order[_FLAW].isNull(), order).when(is_json_object(text), repaired)
 
-    parsed = F.array(F.from_json(text, _WIRE_FORMAT, _STRICT_JSON))
+    parsed = F.array(F.from_json(text, schema, _STRICT_JSON))
     return decoded.withColumn("order", F.explode(F.transform(parsed, checked)))
 
 
 def expand_order(parsed: DataFrame) -> DataFrame:
-    """Replace ``text`` and ``order`` by ``is_object`` and the order's nine fields."""
+    """Replace ``text`` and ``order`` by ``is_object`` and the order's fields."""
     return parsed.selectExpr("*", "`order` IS NOT NULL AS is_object", "`order`.*").drop("text", "order", _FLAW)
 
 
@@ -80,9 +93,14 @@ def parse_created_at(documents: DataFrame) -> DataFrame:
     return documents.withColumn("created_at", parse_iso("created_at"))
 
 
-def parse_orders(messages: DataFrame) -> DataFrame:
-    """Add ``is_object``, the header columns, ``customer`` and ``items``. No message is dropped."""
-    return parse_created_at(expand_order(parse_json(decode_payload(messages))))
+def parse_orders(messages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+    """Add ``is_object``, the header columns, ``customer`` and ``items``. No message is dropped.
+
+    Catalyst cannot prune a lenient parse, so a caller who needs only some ``fields`` of the header,
+    the customer or the items should name them. The three ids are always read.
+    """
+    documents = expand_order(parse_json(decode_payload(messages), fields))
+    return parse_created_at(documents) if "created_at" in fields else documents
 
 
 def with_outcome(documents: DataFrame) -> DataFrame:
@@ -108,7 +126,7 @@ def split_orders(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, judged.where(~is_kept).withColumnRenamed("outcome", "reason")
 
 
-def accepted_orders(messages: DataFrame) -> DataFrame:
+def accepted_orders(messages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """The usable orders among the messages, as documents. Redelivered copies are still among them."""
-    kept, _ = split_orders(with_outcome(parse_orders(messages)))
+    kept, _ = split_orders(with_outcome(parse_orders(messages, fields)))
     return kept

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.versions import line_version, message_version
 from orderflow.operators.flatten import flatten_customer, flatten_orders
+from orderflow.operators.joins import MAX_BROADCAST_KEYS, split_by_keys, union_all
 from orderflow.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, VERSION, Table
 
 
@@ -46,14 +47,20 @@ def dedupe(lines: DataFrame, table: Table) -> DataFrame:
     return latest_by_key(project(lines, table), table.keys)
 
 
-def upsert(current: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
-    """A table after the lines are applied to its ``current`` rows, which any line replaces.
+def merge_versions(base: DataFrame, newer: DataFrame, n_newer: int, table: Table) -> DataFrame:
+    """The newest rows of a table, from a ``base`` with one version per key and at most ``n_newer`` further rows.
 
-    The current rows only pass an anti-join, so they are not shuffled when the lines are few.
+    While those are few enough to broadcast their keys, only the base rows that they contest are shuffled.
     """
-    changed_keys = project(lines, table).select(*table.keys).distinct()
-    untouched = current.join(changed_keys, list(table.keys), "left_anti").select(*table.columns)
-    return untouched.unionByName(dedupe(lines, table).drop(VERSION))
+    if n_newer > MAX_BROADCAST_KEYS:
+        return latest_by_key(union_all([newer, base]), table.keys, table.grouped)
+    contested, settled = split_by_keys(base, newer, table.keys, n_newer)
+    return union_all([settled, latest_by_key(union_all([newer, contested]), table.keys, table.grouped)])
+
+
+def upsert(current: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
+    """A table after the lines are applied to its ``current`` rows, which any line replaces."""
+    return merge_versions(current.select(*table.columns), project(lines, table), lines.count(), table).drop(VERSION)
 
 
 def changes_from_lines(lines: DataFrame) -> dict[Table, DataFrame]:

@@ -9,7 +9,7 @@ from orderflow.jobs.compaction import compact_messages
 from orderflow.jobs.triage import message_outcomes, triage_messages
 from orderflow.operators import flatten, parse
 from orderflow.plans.targets import folder_for, store_for
-from orderflow.schema import HEADER, ITEM, POSITION
+from orderflow.schema import DOCUMENT, HEADER, ITEM, POSITION
 from orderflow.sources.scratch import write_table
 from orderflow.sources.shop import FLAT_CUSTOMER, ShopData
 
@@ -32,7 +32,7 @@ def parse_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct JSON object as a typed document, with its customer and items still nested."""
-    return _documents(spark, folder, "is_object", *HEADER.names, "customer", "items").where("is_object").drop("is_object")
+    return _documents(spark, folder, "is_object", *DOCUMENT.names).where("is_object").drop("is_object")
 
 
 def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +47,21 @@ def split_orders(spark: SparkSession, folder: str, target: str | None = None) ->
     return message_outcomes(triage_messages(ShopData(spark, folder).messages, store_for(spark, target)))
 
 
+def flatten_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each typed document with its customer's fields lifted to columns, and its items still nested."""
+    return flatten.flatten_customer(expand_order(spark, folder))
+
+
+def explode_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item of each distinct message as a struct, with its order id and its place in the message."""
+    return flatten.explode_items(_documents(spark, folder, "order_id", "items"))
+
+
+def flatten_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item of each distinct message as columns, without the header and the customer."""
+    return flatten.flatten_items(explode_items(spark, folder))
+
+
 def flatten_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per item of each distinct message."""
     lines = flatten.flatten_orders(_documents(spark, folder, *HEADER.names, "customer", "items"))

@@ -1,5 +1,6 @@
 WITH baskets AS (
-    SELECT order_id, list((product_id, quantity) ORDER BY product_id) AS basket FROM stored_order_items GROUP BY order_id
+    SELECT order_id, list((product_id, quantity) ORDER BY product_id) AS basket
+    FROM stored_order_items GROUP BY order_id
 )
 SELECT
     order_id, customer_id,

@@ -1,6 +1,7 @@
 WITH baskets AS (
     SELECT order_id,
-        list(struct_pack(product_id, product_name, category, quantity, unit_price, line_total) ORDER BY product_id) AS lines
+        list(struct_pack(product_id, product_name, category, quantity, unit_price, line_total)
+            ORDER BY product_id) AS lines
     FROM stored_order_items GROUP BY order_id
 )
 SELECT

@@ -1,6 +1,7 @@
 -- The eight dashboard metrics over shop_customers, shop_orders, shop_items and report_day.
 SELECT metric, label, order_hour, unit_price, quantity, metric_value::DOUBLE AS metric_value FROM (
-    SELECT 'orders_per_hour' AS metric, date_trunc('hour', created_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS order_hour,
+    SELECT 'orders_per_hour' AS metric,
+        date_trunc('hour', created_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS order_hour,
         count(*)::DOUBLE AS metric_value
     FROM shop_orders WHERE created_at IS NOT NULL GROUP BY order_hour
     UNION ALL BY NAME

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT customer_id,
-        (epoch_us(created_at) - epoch_us(lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at))) / 36e8 AS gap
+        lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at) AS previous_at,
+        (epoch_us(created_at) - epoch_us(previous_at)) / 36e8 AS gap
     FROM stored_orders WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
     QUALIFY gap IS NOT NULL
 )

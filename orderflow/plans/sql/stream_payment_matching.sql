@@ -4,7 +4,7 @@ WITH messages AS $accepted, placements AS (
 )
 SELECT
     p.order_id, placed_at,
-    coalesce(m.status, CASE WHEN (SELECT max(msg_time) FROM messages) > due_at THEN 'overdue' ELSE 'open' END) AS outcome,
+    coalesce(m.status, if((SELECT max(msg_time) FROM messages) > due_at, 'overdue', 'open')) AS outcome,
     m.msg_time AS settled_at
 FROM placements p LEFT JOIN messages m
     ON m.order_id = p.order_id AND m.status IN ('paid', 'cancelled') AND m.msg_time BETWEEN placed_at AND due_at

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.analytics import history
-from orderflow.operators.upsert import dedupe, upsert, with_line_version
+from orderflow.operators.upsert import dedupe, project, upsert, with_line_version
 from orderflow.plans.targets import folder_for
 from orderflow.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, VERSION, Table
 from orderflow.sources.scratch import write_table
 from orderflow.sources.shop import ShopData
 
 
+def _projected(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return project(with_line_version(ShopData(spark, folder).batch_lines), table).drop(VERSION)
+
+
 def _deduped(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return dedupe(with_line_version(ShopData(spark, folder).batch_lines), table).drop(VERSION)
 
@@ -22,6 +26,21 @@ def _upserted(spark: SparkSession, folder: str, target: str | None, table: Table
     return write_table(merged, folder_for(spark, target))
 
 
+def project_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer row that each flat line with a customer id stands for."""
+    return _projected(spark, folder, CUSTOMERS)
+
+
+def project_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order row that each flat line with an order id stands for."""
+    return _projected(spark, folder, ORDERS)
+
+
+def project_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The item row that each flat line with an order id and a product id stands for."""
+    return _projected(spark, folder, ORDER_ITEMS)
+
+
 def dedupe_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer in the flat lines, as their last line shows them."""
     return _deduped(spark, folder, CUSTOMERS)

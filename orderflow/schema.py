@@ -23,8 +23,10 @@ def struct_of(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
 
 
 # A message as the topic delivers it. Rows with the same position are copies of each other.
-ENVELOPE = struct_of(msg_partition=INT, msg_offset=LONG, msg_time=TIMESTAMP, payload=BINARY)
-POSITION = ("msg_partition", "msg_offset")
+POSITION_FIELDS = struct_of(msg_partition=INT, msg_offset=LONG)
+POSITION = tuple(POSITION_FIELDS.names)
+POSTMARK = struct_of(POSITION_FIELDS, msg_time=TIMESTAMP)
+ENVELOPE = struct_of(POSTMARK, payload=BINARY)
 
 # The three parts of an order, with the field names that senders use.
 HEADER = struct_of(

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.versions import commit_version
-from orderflow.operators.joins import MAX_BROADCAST_KEYS, split_by_keys
-from orderflow.operators.upsert import latest_by_key
+from orderflow.operators.joins import split_by_keys
+from orderflow.operators.upsert import latest_by_key, merge_versions
 from orderflow.schema import VERSION, Table
 from orderflow.sources.folders import Folder
 from orderflow.sources.parallel import write_side_by_side
@@ -89,12 +89,9 @@ class Snapshot:
         if not table.keys or len(segments) < 2:
             return self._scan(table, segments)
         n_newer = sum(segment.n_rows for segment in segments[1:])
-        if n_newer > min(segments[0].n_rows, MAX_BROADCAST_KEYS):
+        if n_newer > segments[0].n_rows:
             return latest_by_key(self._scan(table, segments), table.keys, table.grouped)
-        # A large base with few changes on top: only its changed rows need to be shuffled.
-        newer = self._scan(table, segments[1:])
-        contested, settled = split_by_keys(self._scan(table, segments[:1]), newer, table.keys, n_newer)
-        return settled.unionByName(latest_by_key(contested.unionByName(newer), table.keys, table.grouped))
+        return merge_versions(self._scan(table, segments[:1]), self._scan(table, segments[1:]), n_newer, table)
 
 
 class Transaction(Snapshot):

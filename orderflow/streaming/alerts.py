@@ -9,7 +9,7 @@ from orderflow.functions.money import cents, has_wrong_total, to_amount
 from orderflow.operators.flatten import flatten_orders
 from orderflow.operators.joins import lookup
 from orderflow.operators.parse import accepted_orders
-from orderflow.schema import DOUBLE, ENVELOPE, INT, POSITION, STRING, Table, struct_of
+from orderflow.schema import DOUBLE, INT, POSITION, POSITION_FIELDS, STRING, Table, struct_of
 from orderflow.sources.scratch import cached
 from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
@@ -19,7 +19,13 @@ _LINE = [*POSITION, "item_pos"]
 PRICE_ALERTS = Table(
     "price_alerts",
     struct_of(
-        ENVELOPE[:2], item_pos=INT, order_id=STRING, product_id=STRING, alert=STRING, unit_price=DOUBLE, list_price=DOUBLE
+        POSITION_FIELDS,
+        item_pos=INT,
+        order_id=STRING,
+        product_id=STRING,
+        alert=STRING,
+        unit_price=DOUBLE,
+        list_price=DOUBLE,
     ),
 )
 
@@ -49,8 +55,8 @@ class PriceAlerts(StreamJob):
         self.catalog = catalog
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        lines = flatten_orders(accepted_orders(messages))
-        return lines.select(*_LINE, "order_id", "product_id", "quantity", "unit_price", "line_total")
+        checked = ["quantity", "unit_price", "line_total"]
+        return flatten_orders(accepted_orders(messages, checked)).select(*_LINE, "order_id", "product_id", *checked)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         alerts = price_alerts(batch, self.catalog).dropDuplicates(_LINE)

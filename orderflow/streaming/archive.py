@@ -13,13 +13,13 @@ from orderflow.functions.columns import or_zero
 from orderflow.functions.utc import utc_day
 from orderflow.operators.joins import split_by_keys
 from orderflow.operators.parse import distinct_messages
-from orderflow.schema import DATE, ENVELOPE, INT, POSITION, struct_of
+from orderflow.schema import DATE, ENVELOPE, INT, POSITION, POSITION_FIELDS, struct_of
 from orderflow.sources.folders import Folder
 from orderflow.sources.scratch import cached
 from orderflow.streaming.job import Trigger, durable_writer
 
 ARCHIVED = struct_of(ENVELOPE, day=DATE)
-DELIVERY = struct_of(ENVELOPE[:2], n_bytes=INT)
+DELIVERY = struct_of(POSITION_FIELDS, n_bytes=INT)
 
 
 def _payload_bytes() -> Column:

@@ -37,7 +37,7 @@ class HourlyOrders(StreamJob):
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return project(versioned_headers(accepted_orders(messages)), self.STATE)
+        return project(versioned_headers(accepted_orders(messages, self.STATE.columns)), self.STATE)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         changes = transaction.append(self.STATE, dedupe(batch, self.STATE))
@@ -65,7 +65,7 @@ class CategoryRevenue(StreamJob):
     RESULT = Table("category_revenue", struct_of(AMOUNT_TALLY, category=STRING, n_items=LONG, revenue=DOUBLE))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return project(versioned_lines(accepted_orders(messages)), self.STATE)
+        return project(versioned_lines(accepted_orders(messages, self.STATE.columns)), self.STATE)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         changes = transaction.append(self.STATE, dedupe(batch, self.STATE))
@@ -89,7 +89,7 @@ class CountryOrders(StreamJob):
     RESULT = Table("country_orders", struct_of(country=STRING, n_orders=LONG, n_customers=LONG))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        headers = versioned_headers(accepted_orders(messages))
+        headers = versioned_headers(accepted_orders(messages, ["country"]))
         return headers.select("order_id", "customer_id", "customer_country", VERSION)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:

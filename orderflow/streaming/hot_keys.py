@@ -32,7 +32,8 @@ class HotKeys(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         kinds = "stack(2, 'customer', array(customer.customer_id), 'product', items.product_id) AS (key_kind, ids)"
-        return accepted_orders(messages).selectExpr(kinds).select("key_kind", F.explode("ids").alias("key_id"))
+        by_kind = accepted_orders(messages, fields=[]).selectExpr(kinds)
+        return by_kind.select("key_kind", F.explode("ids").alias("key_id"))
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         keys = ["key_kind", "key_id"]

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import DAY, micros_between
-from orderflow.operators.joins import lookup
+from orderflow.operators.joins import lookup, union_all
 from orderflow.operators.parse import accepted_orders, distinct_messages
-from orderflow.schema import CANCELLED, ENVELOPE, PAID, PLACED, POSITION, STRING, TIMESTAMP, Table, struct_of
+from orderflow.schema import CANCELLED, LONG, PAID, PLACED, POSITION, POSTMARK, STRING, TIMESTAMP, Table, struct_of
 from orderflow.sources.scratch import cached
-from orderflow.sources.store import Snapshot, TableStore, Transaction
+from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 
-STATUS_EVENTS = Table("status_events", struct_of(ENVELOPE[:3], order_id=STRING, status=STRING))
-CLOCK = Table("clock", struct_of(msg_time=TIMESTAMP))
+STATUS_EVENTS = Table("status_events", struct_of(POSTMARK, order_id=STRING, status=STRING))
+CLOCK = Table("clock", struct_of(micros=LONG, former_micros=LONG))
 SETTLEMENTS = Table(
     "settlements",
     struct_of(order_id=STRING, placed_at=TIMESTAMP, outcome=STRING, settled_at=TIMESTAMP),
@@ -36,27 +36,26 @@ class PaymentMatching(StreamJob):
         self.term = term
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return accepted_orders(messages).select(*STATUS_EVENTS.columns)
+        return accepted_orders(messages, ["status"]).select(*STATUS_EVENTS.columns)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         new = transaction.append(STATUS_EVENTS, distinct_messages(batch)).rows
-        times = transaction.read(CLOCK).unionByName(new.select("msg_time"))
-        transaction.replace(CLOCK, times.agg(F.max("msg_time").alias("msg_time")))
-        expires_now = self._is_past_term("msg_time", transaction) & ~self._is_past_term("msg_time", transaction.before)
+        clock_was, clock = _advance_clock(transaction, new)
+        expires_now = self._is_past_term("msg_time", clock) & ~self._is_past_term("msg_time", clock_was)
         expired = transaction.before.read(STATUS_EVENTS).where((F.col("status") == PLACED) & expires_now)
         affected = new.select("order_id").unionByName(expired.select("order_id"))
         with cached(affected) as touched:
             events = transaction.read_touched(STATUS_EVENTS, touched, ["order_id"])
             with cached(events):
-                transaction.supersede(SETTLEMENTS, self._settle(events, transaction))
+                transaction.supersede(SETTLEMENTS, self._settle(events, clock))
 
     def result(self) -> DataFrame:
         return self.store.read_table(SETTLEMENTS)
 
-    def _is_past_term(self, placed_at: str, state: Snapshot) -> Column:
-        return micros_between(placed_at, state.read(CLOCK).scalar()) > self.term
+    def _is_past_term(self, placed_at: str, clock: int | None) -> Column:
+        return F.unix_micros(placed_at) + self.term < F.lit(clock)
 
-    def _settle(self, events: DataFrame, state: Snapshot) -> DataFrame:
+    def _settle(self, events: DataFrame, clock: int | None) -> DataFrame:
         status = F.col("status")
         placements = events.where(status == PLACED).groupBy("order_id").agg(F.min("msg_time").alias("placed_at"))
         settles = status.isin(PAID, CANCELLED) & micros_between("placed_at", "msg_time").between(0, self.term)
@@ -65,7 +64,15 @@ class PaymentMatching(StreamJob):
             .groupBy("order_id", "placed_at")
             .agg(F.min(F.when(settles, F.struct("msg_time", *POSITION, "status"))).alias("settlement"))
         )
-        unsettled = F.when(self._is_past_term("placed_at", state), "overdue").otherwise("open")
+        unsettled = F.when(self._is_past_term("placed_at", clock), "overdue").otherwise("open")
         return matched.withColumns(
             {"outcome": F.coalesce("settlement.status", unsettled), "settled_at": F.col("settlement.msg_time")}
         )
+
+
+def _advance_clock(transaction: Transaction, events: DataFrame) -> tuple[int | None, int | None]:
+    """The latest message time before and after a batch, in microseconds; null until there is a message."""
+    kept = transaction.read(CLOCK).selectExpr("micros", "micros AS former_micros")
+    times = union_all([kept, events.select(F.unix_micros("msg_time").alias("micros"))])
+    [clock] = transaction.replace(CLOCK, times.agg(*(F.max(name).alias(name) for name in CLOCK.columns))).rows.collect()
+    return clock.former_micros, clock.micros

@@ -41,7 +41,7 @@ class CustomerSessions(StreamJob):
         self.gap = gap
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        events = accepted_orders(messages).select("customer.customer_id", "order_id", "created_at")
+        events = accepted_orders(messages, ["created_at"]).select("customer.customer_id", "order_id", "created_at")
         return events.withColumn("cell", period_number("created_at", self.gap))
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
@@ -72,7 +72,8 @@ def _whole_span():
 def _cell_deltas(known: DataFrame, new: DataFrame) -> DataFrame:
     """Withdraw what some orders added to the cells when only ``known`` was, and add what they add now."""
     flagged = known.withColumn("was_known", F.lit(True)).unionByName(new.withColumn("was_known", F.lit(False)))
-    cells = flagged.groupBy("customer_id", "order_id", "cell").agg(*_whole_span(), F.max("was_known").alias("was_known"))
+    was_known = F.bool_or("was_known").alias("was_known")
+    cells = flagged.groupBy("customer_id", "order_id", "cell").agg(*_whole_span(), was_known)
     earlier = Window.partitionBy("customer_id", "order_id").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     linked = cells.withColumns(
         {

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import HOUR, period_number
+from orderflow.operators.joins import union_all
 from orderflow.operators.ordered import top_per_group
 from orderflow.operators.parse import accepted_orders
 from orderflow.schema import INT, LONG, STRING, TIMESTAMP, Table, struct_of
@@ -44,14 +45,14 @@ class TrendingProducts(StreamJob):
         self.n_slides = n_slides
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        orders = accepted_orders(messages).withColumn("slide_no", period_number("created_at", self.slide))
-        return orders.select("order_id", F.explode("items.product_id").alias("product_id"), "slide_no")
+        slide_no = period_number("created_at", self.slide).alias("slide_no")
+        orders = accepted_orders(messages, ["created_at"])
+        return orders.select("order_id", F.explode("items.product_id").alias("product_id"), slide_no)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         new = transaction.append(LISTINGS, batch.where(F.col("slide_no").isNotNull()).distinct())
         known = transaction.before.read_touched(LISTINGS, new, ["order_id", "product_id"])
-        first_listed = self._by_window(new.rows).subtract(self._by_window(known))
-        gains = first_listed.groupBy("window_start", "product_id").agg(F.count("*").alias("n_orders"))
+        gains = self._gains(known, new.rows)
         with cached(gains) as touched:
             counted = transaction.read_touched(WINDOW_COUNTS, touched)
             totals = add_up(counted, gains, ["window_start", "product_id"], "n_orders")
@@ -62,6 +63,20 @@ class TrendingProducts(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read_table(TRENDING)
 
-    def _by_window(self, listings: DataFrame) -> DataFrame:
-        starts = [F.timestamp_micros((F.col("slide_no") - back) * self.slide) for back in range(self.n_slides)]
-        return listings.select("order_id", "product_id", F.explode(F.array(*starts)).alias("window_start"))
+    def _gains(self, known: DataFrame, new: DataFrame) -> DataFrame:
+        """Per window and product, the orders that ``new`` lists there and ``known`` did not.
+
+        An order's set of slides is bounded by the calendar, and nearly always has a single one.
+        """
+
+        def windows(of: str) -> str:
+            return f"flatten(transform(collect_set({of}), last -> sequence(last - {self.n_slides - 1}, last)))"
+
+        return (
+            union_all([known.withColumnRenamed("slide_no", "known"), new.withColumnRenamed("slide_no", "new")])
+            .groupBy("order_id", "product_id")
+            .agg(F.expr(f"array_except({windows('new')}, {windows('known')}) AS entered"))
+            .select("product_id", F.explode("entered").alias("first_slide"))
+            .groupBy(F.timestamp_micros(F.col("first_slide") * self.slide).alias("window_start"), "product_id")
+            .agg(F.count("*").alias("n_orders"))
+        )

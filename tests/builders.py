@@ -64,7 +64,7 @@ def order(order_id="O-1", **fields) -> dict:
     return {"order_id": order_id, **usual, **parts, **fields}
 
 
-def message(offset: int, payload: dict | str | bytes | None, sent: str = "2025-07-01T12:00", partition: int = 0) -> dict:
+def message(offset: int, payload: dict | str | bytes | None, sent="2025-07-01T12:00", partition=0) -> dict:
     text = json.dumps(payload) if isinstance(payload, dict) else payload
     data = text.encode() if isinstance(text, str) else text
     return {"msg_partition": partition, "msg_offset": offset, "msg_time": utc(sent), "payload": data}
@@ -102,7 +102,7 @@ class OddValues(random.Random):
     """Draws from small domains, so that keys collide, and often draws something that no sender should send."""
 
     PRODUCTS = ["P-1", "P-1", "P-2", "P-3", "P-4", "P-10", "p-1", "P-1 ", "", "P-～", "P-\U0001f600"]
-    BROKEN = [None, b"", b" ", b"null", b"[]", b"7", b"ping", b'{"order_id": "O-1", "items": [{', b"\x1f\x8b\xff", b"{}"]
+    BROKEN = [None, b"", b" ", b"null", b"[]", b"7", b"ping", b'{"order_id":"O-1","items":[{', b"\x1f\x8b\xff", b"{}"]
 
     def maybe(self, value, *odd):
         return value if self.random() < 0.88 else self.choice([None, *odd])
@@ -121,7 +121,8 @@ class OddValues(random.Random):
         return utc(start) + timedelta(self.randrange(days), minutes=minutes, microseconds=self.choice([0, 0, 1]))
 
     def customer_id(self) -> str:
-        return self.choice(["C-1", f"C-{self.randrange(40)}", self.choice([f"C-{self.randrange(40)}", "C-1 ", "c-1", ""])])
+        first, second = (f"C-{self.randrange(40)}" for _ in range(2))
+        return self.choice(["C-1", first, self.choice([second, "C-1 ", "c-1", ""])])
 
     def person(self, customer_id) -> dict:
         address = f"user{self.randrange(90)}@shop.example"
@@ -166,7 +167,8 @@ class OddValues(random.Random):
         items = [self.line(self.choice(self.PRODUCTS), True) for _ in range(self.randint(1, 4))]
         items[0]["quantity"] = self.maybe(items[0]["quantity"], "2", 2.0, {"n": 2})
         items[-1] = self.maybe(items[-1], 5, {}, items[-1] | {"gift": {"fee": -1.5e3}, "unit_price": "1.5"})
-        document |= {"customer": self.maybe(self.person(self.customer_id()), "guest"), "items": self.maybe(items, [], {})}
+        document["customer"] = self.maybe(self.person(self.customer_id()), "guest")
+        document["items"] = self.maybe(items, [], {})
         document |= self.choice([{}, {}, {"note": 'say "a": 1, \\'}, {"tags 2": [1, None]}, {"Status": True}])
         return json.dumps(document, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1])).encode()
 

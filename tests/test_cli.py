@@ -17,7 +17,8 @@ def test_from_checkouts_to_a_report(spark, tmp_path, capsys):
     main(["publish", folder, *topic])
     main(["ingest", *topic, "--target", f"{tmp_path}/tables", "--once"])
     main(["compact", "--target", f"{tmp_path}/tables"])
-    main(["query", "average_order_value", f"{tmp_path}/tables", "--day", "2025-07-15", "--output", f"{tmp_path}/report"])
+    report = ["--day", "2025-07-15", "--output", f"{tmp_path}/report"]
+    main(["query", "average_order_value", f"{tmp_path}/tables", *report])
     assert tuples(spark.read.parquet(f"{tmp_path}/report").drop("day")) == [(1, 29.97)]
 
     main(["follow", "category-revenue", *topic, "--target", f"{tmp_path}/live", "--once"])

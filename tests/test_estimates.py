@@ -23,7 +23,9 @@ def exact(statement: str, folder: str) -> list[tuple]:
 
 
 def test_active_customers_are_within_five_percent(spark, folder):
-    days = dict(exact("SELECT day, list(customer_id) FROM $valued_orders WHERE customer_id || day IS NOT NULL GROUP BY day", folder))
+    statement = """SELECT day, list(customer_id)
+        FROM $valued_orders WHERE customer_id IS NOT NULL AND day IS NOT NULL GROUP BY day"""
+    days = dict(exact(statement, folder))
     rows = tuples(reports.approx_active_customers(spark, folder))
     assert [row[:2] for row in rows] == sorted((day, len(ids)) for day, ids in days.items())
     for end, _, *estimates in rows:
@@ -84,7 +86,8 @@ def test_hot_keys_are_those_above_one_percent(spark, medium_shop):
 
 
 def co_purchases(products, folder: str) -> np.ndarray:
-    assert list(products) == [each for (each,) in exact("SELECT DISTINCT product_id FROM stored_order_items ORDER BY 1", folder)]
+    sold = exact("SELECT DISTINCT product_id FROM stored_order_items ORDER BY product_id", folder)
+    assert list(products) == [product_id for (product_id,) in sold]
     statement = """SELECT a.product_id AS one, b.product_id AS other, count(*)
         FROM stored_order_items a JOIN stored_order_items b USING (order_id) WHERE one <> other GROUP BY ALL"""
     index = {product: number for number, product in enumerate(products)}

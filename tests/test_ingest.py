@@ -29,7 +29,7 @@ FIRST = [
 ]
 SECOND = [
     message(3, '{"order_id": "O-'),
-    message(4, order("O-1", status="paid", customer=customer(country="DE"), items=[item("P-1", 2, 40.0)], total_amount=80)),
+    message(4, order(status="paid", customer=customer(country="DE"), items=[item("P-1", 2, 40.0)], total_amount=80)),
 ]
 THIRD = [
     message(5, order("O-4", created_at="2025-07-01T01:30:00+02:00", customer=customer(country="ES", email=None))),
@@ -85,7 +85,8 @@ def test_ingest_resumes_after_failing_between_two_table_writes(store, topic, mon
 
     OrderIngest(store).catch_up(topic.send(*THIRD))
     assert_final_tables(store.snapshot())
-    assert tuples(store.batch_log().where("table_name = 'orders'").select("batch_id", "n_rows")) == [(0, 2), (1, 1), (2, 3)]
+    orders_written = store.batch_log().where("table_name = 'orders'").select("batch_id", "n_rows")
+    assert tuples(orders_written) == [(0, 2), (1, 1), (2, 3)]
 
 
 def test_batches_without_their_stream_position_are_refused(store, topic):
@@ -100,8 +101,9 @@ def test_backfill_gives_the_same_tables_and_a_second_run_changes_nothing(spark,
     first_run = backfill_orders(spark, str(topic.folder), store.root)
     second_run = backfill_orders(spark, str(topic.folder), store.root)
     assert_final_tables(store.snapshot())
-    assert tuples(first_run) == [("customers", 2, 0, 0, 0, 2), ("order_items", 4, 0, 0, 0, 4), ("orders", 3, 0, 0, 0, 3)]
-    assert tuples(second_run) == [("customers", 0, 0, 2, 0, 2), ("order_items", 0, 0, 4, 0, 4), ("orders", 0, 0, 3, 0, 3)]
+    sizes = {"customers": 2, "order_items": 4, "orders": 3}
+    assert tuples(first_run) == [(name, n, 0, 0, 0, n) for name, n in sizes.items()]
+    assert tuples(second_run) == [(name, 0, 0, n, 0, n) for name, n in sizes.items()]
 
 
 def test_the_live_dashboard_describes_the_tables_of_every_commit(store, topic):

@@ -34,10 +34,11 @@ def at(time: str) -> str:
 
 def test_an_update_moves_an_order_to_another_hour_and_a_stale_one_does_not(store, send):
     job = HourlyOrders(store)
-    assert send(job, message(1, order("O-1")), message(2, order("O-2", total_amount=None))) == [(utc(at("10:00")), 2, 0, 10.0)]
+    eight, ten = utc(at("08:00")), utc(at("10:00"))
+    assert send(job, message(1, order("O-1")), message(2, order("O-2", total_amount=None))) == [(ten, 2, 0, 10.0)]
     moved = message(3, order("O-1", created_at=at("08:59:59"), status="cancelled"))
-    assert send(job, moved, message(0, order("O-2"))) == [(utc(at("08:00")), 1, 1, 10.0), (utc(at("10:00")), 1, 0, None)]
-    assert send(job, moved, message(4, order("O-2", created_at=None))) == [(utc(at("08:00")), 1, 1, 10.0)]
+    assert send(job, moved, message(0, order("O-2"))) == [(eight, 1, 1, 10.0), (ten, 1, 0, None)]
+    assert send(job, moved, message(4, order("O-2", created_at=None))) == [(eight, 1, 1, 10.0)]
 
 
 def test_a_resent_line_withdraws_its_old_revenue_and_an_omitted_one_stays(store, send):
@@ -45,14 +46,16 @@ def test_a_resent_line_withdraws_its_old_revenue_and_an_omitted_one_stays(store,
     assert send(job, message(0, "not an order")) == []
     first = message(1, order(items=[item("P-1"), item("P-2", category="Toys")]))
     assert send(job, first) == [("Kitchen", 1, 10.0), ("Toys", 1, 10.0)]
-    assert send(job, first, message(2, order(items=[item("P-1", 3, category=None)]))) == [(None, 1, 30.0), ("Toys", 1, 10.0)]
+    second = message(2, order(items=[item("P-1", 3, category=None)]))
+    assert send(job, first, second) == [(None, 1, 30.0), ("Toys", 1, 10.0)]
 
 
 def test_orders_follow_their_customer_and_can_change_hands(store, send):
     job = CountryOrders(store)
     assert send(job, message(1, order("O-1")), message(2, order("O-2"))) == [("PL", 2, 1)]
     assert send(job, message(3, order("O-3", customer=customer(country=None)))) == [(None, 3, 1)]
-    taken_over, late = order("O-1", customer=customer("C-2", country="DE")), order("O-0", customer=customer(country="FR"))
+    taken_over = order("O-1", customer=customer("C-2", country="DE"))
+    late = order("O-0", customer=customer(country="FR"))
     assert send(job, message(4, taken_over), message(0, late)) == [(None, 3, 1), ("DE", 1, 1)]
 
 
@@ -89,10 +92,11 @@ def test_an_order_counts_once_per_window_however_often_it_is_sent(store, send):
 
 def test_each_alert_is_written_once(spark, store, send):
     job = PriceAlerts(store, frame(spark, [item("P-1", unit_price=10.0)], CATALOG))
-    items = [item("P-9"), item() | {"quantity": None}, item(unit_price=10.01), item(unit_price=4.99), item(unit_price=5.0)]
+    items = [item("P-9"), item() | {"quantity": None}, *(item(unit_price=price) for price in (10.01, 4.99, 5.0))]
     suspect = message(0, order(items=[*items, item() | {"line_total": 9.0}]))
     alerts = send(job, suspect, suspect)
-    assert [alert[5] for alert in alerts] == ["unknown_product", "missing_value", "above_list", "below_half", "wrong_total"]
+    kinds = [alert[5] for alert in alerts]
+    assert kinds == ["unknown_product", "missing_value", "above_list", "below_half", "wrong_total"]
     assert send(job, suspect, message(1, order())) == alerts
 
 

@@ -66,7 +66,8 @@ def test_repeat_purchase_chance_beats_the_order_count_alone(spark, medium_shop):
 
 def test_repeat_purchase_chance_ignores_later_orders(spark, odd_shop):
     orders = ShopData(spark, odd_shop).orders
-    seeing, blind = (repeat_purchase_chance(each, MONTH_HELD_OUT) for each in (orders, orders.where(is_before(MONTH_HELD_OUT))))
+    seeing = repeat_purchase_chance(orders, MONTH_HELD_OUT)
+    blind = repeat_purchase_chance(orders.where(is_before(MONTH_HELD_OUT)), MONTH_HELD_OUT)
     assert_same_rows(seeing.drop("ordered_again"), blind.drop("ordered_again"))
     days = defaultdict(list)
     for row in records(orders.dropna(subset=["customer_id", "created_at"])):
@@ -89,7 +90,8 @@ def test_clusters_are_tight_and_hold_their_nearest_customers(spark, medium_shop)
 def purchases(shop: ShopData) -> tuple[dict, dict]:
     """Each customer's products before the cutoff and after it."""
     earlier, later = defaultdict(set), defaultdict(set)
-    bought = shop.order_items.join(shop.orders, "order_id").select("customer_id", "product_id", is_before(MONTH_HELD_OUT).alias("early"))
+    orders = shop.orders.withColumn("is_early", is_before(MONTH_HELD_OUT))
+    bought = shop.order_items.join(orders, "order_id").select("customer_id", "product_id", "is_early")
     for customer_id, product_id, is_early in tuples(bought.dropna()):
         (earlier if is_early else later)[customer_id].add(product_id)
     return earlier, later

@@ -81,7 +81,8 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def members_of(spark, baskets):
-    return frame(spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket long, item string")
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return frame(spark, members, "basket long, item string")
 
 
 def test_pair_counts_are_exact_when_large_baskets_are_split(spark):
@@ -93,7 +94,8 @@ def test_pair_counts_are_exact_when_large_baskets_are_split(spark):
 
 def test_frequent_itemsets_equal_a_count_of_all_subsets(spark):
     draw = random.Random(6)
-    baskets = [draw.sample("abcdefghijkl", draw.randint(1, 6)) for _ in range(60)] + [list("uvwxy")] * 4 + [["rare", "a"]]
+    baskets = [draw.sample("abcdefghijkl", draw.randint(1, 6)) for _ in range(60)]
+    baskets += [list("uvwxy")] * 4 + [["rare", "a"]]
     subsets = Counter(
         subset for basket in baskets for size in range(2, 7) for subset in itertools.combinations(sorted(basket), size)
     )

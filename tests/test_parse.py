@@ -23,7 +23,8 @@ def test_anything_but_a_json_object_is_malformed_and_has_no_fields(spark):
     payloads = [None, "", " ", "null", "5", '"text"', "ping", f"[{whole}]", whole[:-1], whole[:40], b"\xff\xfe"]
     payloads += [whole.encode().replace(b"EUR", b"\xa4"), whole.replace("EUR", "E\nR"), whole.replace('EUR"', "\\q")]
     for row in parsed(spark, *payloads):
-        assert (row["outcome"], row["is_object"], row["order_id"], row["items"]) == ("malformed_json", False, None, None)
+        assert (row["outcome"], row["is_object"]) == ("malformed_json", False)
+        assert (row["order_id"], row["items"]) == (None, None)
 
 
 def test_the_first_reason_that_applies_is_given(spark):
