@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -41,21 +42,28 @@ def is_close(actual, expected) -> bool:
     return actual == expected
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
+def _normalized(table: pa.Table) -> pa.Table:
+    """With instants in UTC, and sorted by the exact columns first, so that rounding cannot reorder rows."""
     instant = pa.timestamp("us", "UTC")
     columns = [column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    return pa.table(columns, table.column_names)
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    keys = {field.name: table[field.name] for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))}
+    for field in table.schema:
+        if pa.types.is_list(field.type) and pa.types.is_string(field.type.value_type):
+            keys[field.name] = pc.binary_join(table[field.name].cast(pa.list_(pa.string())), "\0")
+    order = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys])
+    return pa.table(columns, table.column_names).take(order)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order, with doubles equal to nine digits."""
-    actual, expected = _in_utc(actual), _in_utc(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    for ours, theirs in zip(actual.schema, expected.schema):
-        assert pa.types.is_nested(ours.type) or ours.type == theirs.type, f"{ours} != {theirs}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows != {expected.num_rows}"
-    for ours, theirs in zip(*(sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))):
-        assert is_close(ours, theirs), f"{ours} != {theirs}"
+    for name, ours, theirs in zip(actual.column_names, _normalized(actual).columns, _normalized(expected).columns):
+        assert pa.types.is_nested(ours.type) or ours.type == theirs.type, f"{name}: {ours.type} != {theirs.type}"
+        if not ours.equals(theirs):
+            for place, (one, other) in enumerate(zip(ours.to_pylist(), theirs.to_pylist())):
+                assert is_close(one, other), f"{name} in row {place}: {one!r} != {other!r}"
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
