@@ -9,7 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.jobs.load import backfill_orders
 from orderflow.jobs.publish import publish_checkouts
@@ -54,14 +54,18 @@ def _trigger(args: Namespace) -> Trigger | None:
     return {"processingTime": args.every} if args.every else None
 
 
-def _subscribe(args: Namespace):
+def _subscribe(args: Namespace) -> DataFrame:
     return read_order_stream(_session(), args.format, dict(args.option), args.start, state_folder=args.target)
 
 
+def _database(args: Namespace) -> Database:
+    password = {"password": os.environ["PGPASSWORD"]} if "PGPASSWORD" in os.environ else {}
+    return Database(_session(), args.jdbc_url, password | dict(args.jdbc_property))
+
+
 def ingest(args: Namespace) -> None:
     """Keep the customers, orders and order items tables current from the topic."""
-    password = {"password": os.environ["PGPASSWORD"]} if "PGPASSWORD" in os.environ else {}
-    database = Database(_session(), args.jdbc_url, password | dict(args.jdbc_property)) if args.jdbc_url else None
+    database = _database(args) if args.jdbc_url else None
     query = ingest_orders(_session(), args.format, dict(args.option), args.target, args.start, _trigger(args), database)
     query.awaitTermination()
 
@@ -99,9 +103,17 @@ def compact(args: Namespace) -> None:
     TableStore(_session(), args.target).compact(SHOP_TABLES)
 
 
+def export(args: Namespace) -> None:
+    """Bring a database up to the tables' newest commit, as after a backfill. Stop the ingest first."""
+    tables, database = TableStore(_session(), args.tables).snapshot(), _database(args)
+    database.create_tables(SHOP_TABLES)
+    database.upsert({table: tables.read_versioned(table) for table in SHOP_TABLES})
+
+
 def dashboard(args: Namespace) -> None:
     """Publish the eight dashboard metrics from the tables' newest commit."""
-    publish_dashboard(TableStore(_session(), args.tables).snapshot(), TableStore(_session(), args.target), args.day)
+    shop = ShopData(_session(), args.tables)
+    publish_dashboard(shop.customers, shop.orders, shop.order_items, TableStore(shop.spark, args.target), args.day)
 
 
 def publish(args: Namespace) -> None:
@@ -153,7 +165,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    topic, stream, target, view, printed = (ArgumentParser(add_help=False) for _ in range(5))
+    topic, stream, target, login, view, printed = (ArgumentParser(add_help=False) for _ in range(6))
     topic.add_argument("--format", default=KAFKA, help="kafka (default) or a file format such as parquet")
     topic.add_argument("--option", help="a Spark option of that format, such as path=/data/topic", **settings)
     stream.add_argument("--start", type=_start, default="earliest", help="earliest (default), latest or an ISO time")
@@ -161,12 +173,11 @@ def build_parser() -> ArgumentParser:
     pace.add_argument("--every", metavar="INTERVAL", help="time between batches, such as '1 minute'")
     pace.add_argument("--once", action="store_true", help="take in what has arrived, then stop")
     target.add_argument("--target", required=True, help="the job's own folder on shared storage")
+    login.add_argument("--jdbc-property", help="such as user=shop; the password comes from PGPASSWORD", **settings)
     view.add_argument("view", choices=LIVE_VIEWS)
     printed.add_argument("--rows", type=int, default=50, help="how many rows to print")
 
-    ingesting = command(ingest, topic, stream, target)
-    ingesting.add_argument("--jdbc-url", help="also upsert into this database")
-    ingesting.add_argument("--jdbc-property", help="such as user=shop; the password comes from PGPASSWORD", **settings)
+    command(ingest, topic, stream, target, login).add_argument("--jdbc-url", help="also upsert into this database")
     command(follow, view, topic, stream, target)
     command(alerts, topic, stream, target).add_argument("--catalog", required=True, help="the catalog as Parquet")
     command(archive, topic, stream, target)
@@ -175,8 +186,11 @@ def build_parser() -> ArgumentParser:
     backfilling.add_argument("messages")
     backfilling.add_argument("--existing", help="a data folder whose stored tables a new target starts from")
     command(compact, target)
+    exporting = command(export, login)
+    exporting.add_argument("tables", help="the target of an ingest or backfill")
+    exporting.add_argument("--jdbc-url", required=True)
     snapshot = command(dashboard, target)
-    snapshot.add_argument("tables", help="the target of an ingest or backfill")
+    snapshot.add_argument("tables", help="a data folder, or the target of an ingest or backfill")
     snapshot.add_argument("--day", type=date.fromisoformat, help="the day of the average order value; default today")
     command(publish, topic).add_argument("folder")
     command(queries)

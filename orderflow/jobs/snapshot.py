@@ -7,16 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from orderflow.analytics.dashboard import all_metrics
-from orderflow.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, Table
-from orderflow.sources.store import Snapshot, TableStore
+from orderflow.schema import Table
+from orderflow.sources.store import TableStore
 
 
-def publish_dashboard(tables: Snapshot, target: TableStore, day: date | None = None) -> dict[str, DataFrame]:
+def publish_dashboard(
+    customers: DataFrame, orders: DataFrame, order_items: DataFrame, target: TableStore, day: date | None = None
+) -> dict[str, DataFrame]:
     """Write one result table per metric, all in one commit, and return them by name as read back.
 
-    ``day`` is the day of the average order value, by default today in UTC.
+    A DataFrame lists its files once, so all eight see the same rows; take the three from one
+    ``Snapshot`` while an ingest is running. ``day`` is that of the average order value, by default
+    today in UTC.
     """
-    metrics = all_metrics(tables.read(CUSTOMERS), tables.read(ORDERS), tables.read(ORDER_ITEMS), day)
+    metrics = all_metrics(customers, orders, order_items, day)
     with target.transaction() as transaction:
         written = transaction.replace_all({Table(name, rows.schema): rows for name, rows in metrics.items()})
     return {table.name: result.rows for table, result in written.items()}

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At eight bytes a key, the largest set of key hashes that is broadcast holds 64 MB.
-MAX_BROADCAST_KEYS = 8_000_000
+# The most key hashes that are ever broadcast: 32 MB of longs, or about 250 MB as a hash table.
+MAX_BROADCAST_KEYS = 4_000_000
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10

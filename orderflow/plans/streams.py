@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +15,24 @@ from orderflow.streaming import archive
 from orderflow.streaming.alerts import PriceAlerts
 from orderflow.streaming.charts import CategoryRevenue, CountryOrders, HourlyOrders
 from orderflow.streaming.hot_keys import HotKeys
-from orderflow.streaming.job import UNTIL_CAUGHT_UP
+from orderflow.streaming.job import UNTIL_CAUGHT_UP, StreamJob
 from orderflow.streaming.payments import PaymentMatching
 from orderflow.streaming.sessions import CustomerSessions
 from orderflow.streaming.trending import TrendingProducts
 
+Job = TypeVar("Job", bound=StreamJob)
+
+
+def _caught_up(job: Job, folder: str) -> Job:
+    return job.catch_up(ShopData(job.store.spark, folder).replay_messages(job.store.root))
+
 
 def read_order_stream(
     spark: SparkSession, folder: str, target: str | None = None, day: date = SUBSCRIPTION_DAY
 ) -> DataFrame:
     """What each partition delivers to a consumer that subscribes from the latest offsets as a day starts."""
     log = folder_for(spark, target)
-    messages = ShopData(spark, folder).replay_messages(start=midnight(day))
+    messages = ShopData(spark, folder).replay_messages(log, start=midnight(day))
     archive.log_deliveries(messages, log, UNTIL_CAUGHT_UP).awaitTermination()
     return archive.deliveries_by_partition(spark, log)
 
@@ -33,46 +40,45 @@ def read_order_stream(
 def archive_order_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Archive every raw message once, by day; return what the archive holds."""
     root = folder_for(spark, target)
-    archive.archive_messages(ShopData(spark, folder).replay_messages(), root, UNTIL_CAUGHT_UP).awaitTermination()
+    archive.archive_messages(ShopData(spark, folder).replay_messages(root), root, UNTIL_CAUGHT_UP).awaitTermination()
     return archive.archive_inventory(archive.read_archive(spark, root))
 
 
 def stream_orders_per_hour(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Live hourly orders and revenue, corrected when orders arrive late or change."""
-    return HourlyOrders(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(HourlyOrders(store_for(spark, target)), folder).result()
 
 
 def stream_revenue_by_category(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Live revenue by category, with re-sent lines counted once."""
-    return CategoryRevenue(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(CategoryRevenue(store_for(spark, target)), folder).result()
 
 
 def stream_orders_by_country(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The live country map, on which orders move with their customer."""
-    return CountryOrders(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(CountryOrders(store_for(spark, target)), folder).result()
 
 
 def stream_customer_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each customer's orders grouped into shopping sessions."""
-    return CustomerSessions(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(CustomerSessions(store_for(spark, target)), folder).result()
 
 
 def stream_payment_matching(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Placed orders with their payment or cancellation, or flagged as unsettled."""
-    return PaymentMatching(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(PaymentMatching(store_for(spark, target)), folder).result()
 
 
 def stream_trending_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The five most ordered products of every sliding 24-hour window."""
-    return TrendingProducts(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(TrendingProducts(store_for(spark, target)), folder).result()
 
 
 def stream_price_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Alerts for incoming lines with unknown products, odd prices or wrong totals."""
-    shop = ShopData(spark, folder)
-    return PriceAlerts(store_for(spark, target), shop.catalog).catch_up(shop.replay_messages()).result()
+    return _caught_up(PriceAlerts(store_for(spark, target), ShopData(spark, folder).catalog), folder).result()
 
 
 def approx_hot_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The customers and products with at least 1% of the topic's traffic."""
-    return HotKeys(store_for(spark, target)).catch_up(ShopData(spark, folder).replay_messages()).result()
+    return _caught_up(HotKeys(store_for(spark, target)), folder).result()

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch compiles more than the default 100 classes, and the next needs the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, every streaming query would compile them all once more.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -70,9 +70,10 @@ class ShopData:
         """The recorded order topic."""
         return read_messages(self.spark, self.messages_path)
 
-    def replay_messages(self, start: Start = "earliest") -> DataFrame:
-        """The recorded order topic as a stream of several batches."""
-        return read_order_stream(self.spark, "parquet", replay_options(self.spark, self.messages_path), start)
+    def replay_messages(self, state_folder: str, start: Start = "earliest") -> DataFrame:
+        """The recorded order topic as a stream of several batches, for the job that owns ``state_folder``."""
+        options = replay_options(self.spark, self.messages_path, state_folder)
+        return read_order_stream(self.spark, "parquet", options, start, state_folder)
 
     @property
     def batch_lines(self) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Literal
@@ -25,6 +26,9 @@ DEFAULT_TOPIC = "orders"
 
 Start = Literal["earliest", "latest"] | datetime | Mapping[int, int]
 
+_START_FILE = "start.json"
+_REPLAY_POINTER = "replay.txt"
+
 # Spark does not split files below this size, yet so much compressed JSON takes long to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_PER_PARSE_TASK = 256 << 10
@@ -89,10 +93,10 @@ def read_order_stream(
     stream = spark.readStream.format(source).schema(ENVELOPE).options(**options).load()
     if start != "earliest":
         state = Folder(spark, state_folder or scratch_folder(spark, "subscription"))
-        if not state.exists("start.json"):
+        if not state.exists(_START_FILE):
             present = spark.read.format(source).schema(ENVELOPE).options(**options).load()
-            state.publish_text("start.json", json.dumps({"offsets": _first_offsets(present, start)}))
-        pinned = spark.read.schema("offsets map<string,long>").json(f"{state.path}/start.json")
+            state.publish_text(_START_FILE, json.dumps({"offsets": _first_offsets(present, start)}))
+        pinned = spark.read.schema("offsets map<string,long>").json(f"{state.path}/{_START_FILE}")
         firsts = pinned.select(F.explode(F.col("offsets").cast("map<int,long>")).alias("msg_partition", "first"))
         is_due = F.col("first").isNull() | (F.col("msg_offset") >= F.col("first"))
         stream = stream.join(firsts, "msg_partition", "left").where(is_due)
@@ -107,19 +111,23 @@ def _first_offsets(present: DataFrame, start: Start) -> dict[int, int]:
     return {row.msg_partition: row.last_offset + 1 for row in last_offsets(skipped).collect()}
 
 
-def replay_options(spark: SparkSession, path: str, n_batches: int = 3) -> dict[str, str]:
+def replay_options(spark: SparkSession, path: str, state_folder: str, n_batches: int = 3) -> dict[str, str]:
     """Options under which the ``parquet`` source plays recorded messages in about ``n_batches`` batches.
 
-    A file is the smallest unit of a batch. A recording with enough files is read where it lies;
-    one with fewer is first dealt out, unchanged, over more files in scratch space.
+    A file is the smallest unit of a batch. A recording with enough files is read where it lies. One
+    with fewer is dealt out, unchanged, over more files in ``state_folder``, where a restart finds them.
     """
     recording = spark.read.schema(ENVELOPE).parquet(path)
-    n_files = len(recording.inputFiles())
-    if n_files < n_batches:
-        n_files = n_batches * _parse_tasks(spark, estimated_bytes(recording) // n_batches)
-        path = scratch_folder(spark, "replay")
-        recording.repartition(n_files).write.parquet(path)
-    return {"path": path, "maxFilesPerTrigger": str(math.ceil(n_files / n_batches))}
+    if len(recording.inputFiles()) < n_batches:
+        state = Folder(spark, state_folder)
+        if not state.exists(_REPLAY_POINTER):
+            n_files = n_batches * _parse_tasks(spark, estimated_bytes(recording) // n_batches)
+            copy = f"replay-{uuid.uuid4().hex[:8]}"
+            recording.repartition(n_files).write.parquet(f"{state.path}/{copy}")
+            state.publish_text(_REPLAY_POINTER, copy)
+        path = f"{state.path}/{state.read_text(_REPLAY_POINTER)}"
+        recording = spark.read.schema(ENVELOPE).parquet(path)
+    return {"path": path, "maxFilesPerTrigger": str(math.ceil(len(recording.inputFiles()) / n_batches))}
 
 
 def publish_orders(encoded: DataFrame, target: str, options: Mapping[str, str]) -> None:

@@ -16,7 +16,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "2m",
-        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off the hour, with daylight saving time: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -2,6 +2,8 @@ import pytest
 
 from orderflow.cli import main
 from orderflow.plans.registry import all_queries
+from orderflow.schema import ORDERS
+from orderflow.sources.database import embedded_database
 from tests.builders import item, utc, write_shop
 from tests.compare import tuples
 
@@ -21,6 +23,10 @@ def test_from_checkouts_to_a_report(spark, tmp_path, capsys):
     main(["query", "average_order_value", f"{tmp_path}/tables", *report])
     assert tuples(spark.read.parquet(f"{tmp_path}/report").drop("day")) == [(1, 29.97)]
 
+    with embedded_database(spark) as database:
+        main(["export", f"{tmp_path}/tables", "--jdbc-url", database.url])
+        assert tuples(database.read_table(ORDERS).select("order_id")) == [("ORD-20250715-000001",)]
+
     main(["follow", "category-revenue", *topic, "--target", f"{tmp_path}/live", "--once"])
     main(["show", "category-revenue", "--target", f"{tmp_path}/live"])
     assert "|Kitchen |1      |29.97  |" in capsys.readouterr().out

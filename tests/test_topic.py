@@ -61,10 +61,20 @@ def test_an_unknown_starting_position_is_refused(spark, topic):
         read_order_stream(spark, "parquet", topic.options, "newest")
 
 
-def test_a_recording_with_enough_files_is_replayed_in_place(spark, topic):
+def test_a_recording_with_enough_files_is_replayed_in_place(spark, topic, tmp_path):
     for offset in range(7):
         topic.send(message(offset, "a"))
-    assert replay_options(spark, str(topic.folder)) == {"path": str(topic.folder), "maxFilesPerTrigger": "3"}
+    options = replay_options(spark, str(topic.folder), str(tmp_path / "state"))
+    assert options == {"path": str(topic.folder), "maxFilesPerTrigger": "3"}
+
+
+def test_a_single_file_is_dealt_out_once_and_unchanged(spark, topic, tmp_path):
+    recorded = [message(offset, "a") for offset in range(9)]
+    topic.send(*recorded)
+    first, again = (replay_options(spark, str(topic.folder), str(tmp_path / "state")) for _ in range(2))
+    dealt = read_messages(spark, first["path"])
+    assert first == again and len(dealt.inputFiles()) == 3 * int(first["maxFilesPerTrigger"])
+    assert records(dealt.orderBy("msg_offset")) == recorded
 
 
 def test_the_archive_holds_each_message_once_across_restarts_and_crashes(spark, topic, tmp_path):
