@@ -14,11 +14,12 @@ from orderflow.analytics.customers import dated_orders
 from orderflow.functions.columns import is_cancelled, or_zero
 from orderflow.functions.money import cents, to_amount
 from orderflow.functions.utc import DAY, micros_between, midnight
-from orderflow.operators.joins import lookup
-from orderflow.sources.scratch import materialize
+from orderflow.operators.joins import lookup, shuffle_partitions
+from orderflow.sources.scratch import cached, materialize, materialize_with
 
 # A category's value gets a weight of its own from this share of the training rows on, so it has 200 at most.
 _MIN_VALUE_SHARE = 0.005
+_GRID_STEP = 0.125
 
 
 def log_size(value: Column | str) -> Column:
@@ -35,17 +36,21 @@ def predict_chance(
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``label`` on ``training``, and add ``chance`` to ``scored``.
 
-    ``training`` is read several times and should be a written table. ``numbers`` must be finite;
-    ``categories`` name text columns. Where the training rows do not show both outcomes, everyone gets
-    their smoothed rate. The fitted model is applied as a plain expression, which needs no vectors.
+    ``numbers`` must be finite and of modest range, such as logarithms; ``categories`` name text
+    columns. The fit makes many passes, so training rows are first rounded to a grid and equal ones
+    merged into one weighted example. Where they do not show both outcomes, everyone gets their
+    smoothed rate. The fitted model is applied as a plain expression, which needs no vectors.
     """
-    n_rows, n_positive = training.agg(F.count("*"), F.count_if(label)).first()
+    rounded = [(F.rint(value / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in numbers.items()]
+    merged = training.groupBy(F.col(label).cast("int").alias("label"), *categories, *rounded).count()
+    examples, seen = materialize_with(merged, "examples", n_rows="sum(count)", n_positive="sum(count * label)")
+    n_rows, n_positive = seen["n_rows"] or 0, seen["n_positive"] or 0
     if n_positive in (0, n_rows):
         return scored.withColumn("chance", F.lit((n_positive + 1) / (n_rows + 2)))
-    features = [*map(F.col, numbers), *_indicators(training, categories, n_rows * _MIN_VALUE_SHARE)]
-    vector = array_to_vector(F.array(*features)).alias("features")
-    examples = training.withColumns(numbers).select(F.col(label).cast("double").alias("label"), vector)
-    model = LogisticRegression(regParam=min(0.1, 10 / n_rows), tol=1e-4).fit(examples)
+    features = [*map(F.col, numbers), *_indicators(examples, categories, n_rows * _MIN_VALUE_SHARE)]
+    spread = examples.repartition(shuffle_partitions(examples), *examples.columns)
+    with cached(spread.select("label", "count", array_to_vector(F.array(*features)).alias("features"))) as vectors:
+        model = LogisticRegression(weightCol="count", regParam=min(0.1, 10 / n_rows), tol=1e-4).fit(vectors.rows)
     log_odds = sum((feature * weight for feature, weight in zip(features, model.coefficients)), model.intercept)
     return scored.withColumns(numbers).select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias("chance"))
 
@@ -54,9 +59,9 @@ def _indicators(examples: DataFrame, categories: Sequence[str], min_rows: float)
     """One 0 or 1 feature for each common value of each category."""
     if not categories:
         return []
-    counts = examples.unpivot([], list(categories), "name", "value").groupBy("name", "value").count()
-    common = sorted(counts.where(F.col("count") >= min_rows).collect(), key=repr)
-    return [F.col(row.name).eqNullSafe(row.value).cast("double") for row in common]
+    values = examples.unpivot("count", list(categories), "name", "value")
+    common = values.groupBy("name", "value").agg(F.sum("count").alias("n")).where(F.col("n") >= min_rows)
+    return [F.col(row.name).eqNullSafe(row.value).cast("double") for row in sorted(common.collect(), key=repr)]
 
 
 def cancellation_risk(customers: DataFrame, orders: DataFrame, order_items: DataFrame, cutoff: date) -> DataFrame:
@@ -124,5 +129,5 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: date, horizon_days: int =
         **{f"log_faded_{days}": log_size(F.col(f"faded_{days}") / 1e6) for days in _MEMORY_DAYS},
     }
     training, current = (_customers_at(orders, day, horizon) for day in (cutoff - horizon, cutoff))
-    scored = predict_chance(materialize(training, "customers"), current, "ordered_again", numbers)
+    scored = predict_chance(training, current, "ordered_again", numbers)
     return scored.select("customer_id", "n_orders_before", "ordered_again", "chance")

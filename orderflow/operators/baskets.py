@@ -5,11 +5,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import lookup, shuffle_partitions, union_all
-from orderflow.sources.scratch import checkpoint, materialize
+from orderflow.sources.scratch import checkpoint, materialize, materialize_with
 
 
 def frequent_items(members: DataFrame, min_baskets: int = 1) -> DataFrame:
@@ -40,7 +40,7 @@ def pair_counts(members: DataFrame, chunk_size: int = 256) -> DataFrame:
         lookup(members.select("basket", "item"), large, "basket")
         .fillna(1, ["n_chunks"])
         .groupBy("basket", "n_chunks", F.pmod(F.xxhash64("item"), F.col("n_chunks")).alias("chunk"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(_sorted_items())
     )
     tiles = [_each_with_later(chunks.select("items")).select(F.col("item").alias("a"), F.explode("items").alias("b"))]
     if not large.isEmpty():
@@ -48,6 +48,10 @@ def pair_counts(members: DataFrame, chunk_size: int = 256) -> DataFrame:
     return union_all(tiles).groupBy("a", "b").agg(F.count("*").alias("n"))
 
 
+def _sorted_items() -> Column:
+    return F.sort_array(F.collect_list("item")).alias("items")
+
+
 def _each_with_later(rows: DataFrame) -> DataFrame:
     """One row per ``item`` of the sorted ``items``, which then holds only those after it."""
     exploded = rows.select("*", F.posexplode("items").alias("index", "item"))
@@ -78,16 +82,20 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     aggregation that can spill. A basket is gathered only after its rare items are gone.
     """
     frequent = lookup(members, frequent_items(members, min_baskets).select("item"), "item", "inner")
-    baskets = frequent.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = frequent.groupBy("basket").agg(_sorted_items())
     rows = baskets.select(F.slice("items", 1, 0).alias("prefix"), "items", F.lit(1).alias("n"))
     levels = []
     while True:
-        distinct = checkpoint(rows.where(F.size("items") > 1).groupBy("prefix", "items").agg(F.sum("n").alias("n")))
-        grown = _each_with_later(distinct).select(F.array_append("prefix", F.col("item")).alias("prefix"), "items", "n")
-        counts = grown.select("prefix", F.explode("items").alias("item"), "n").groupBy("prefix", "item")
-        level = materialize(counts.agg(F.sum("n").alias("n")).where(F.col("n") >= min_baskets), "itemsets")
-        levels.append(level.select(F.array_append("prefix", F.col("item")).alias("itemset"), "n"))
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("allowed")).where("size(allowed) > 1")
-        if extensions.isEmpty():
+        merged = rows.where(F.size("items") > 1).groupBy("prefix", "items").agg(F.sum("n").alias("n"))
+        numbered = checkpoint(merged.withColumn("row_no", F.monotonically_increasing_id()))
+        extensions = _each_with_later(numbered).selectExpr(
+            "row_no", "n", "array_append(prefix, item) AS prefix", "explode(items) AS item"
+        )
+        counts = extensions.groupBy("prefix", "item").agg(F.sum("n").alias("n")).where(F.col("n") >= min_baskets)
+        level, seen = materialize_with(counts, "itemsets", n_sets="count(*)")
+        levels.append(level.selectExpr("array_append(prefix, item) AS itemset", "n"))
+        # A set of k items can only be frequent if its k subsets of this level are.
+        if seen["n_sets"] < len(levels) + 2:
             return union_all(levels)
-        rows = lookup(grown, extensions, "prefix", "inner").withColumn("items", F.array_intersect("items", "allowed"))
+        surviving = extensions.join(level, ["prefix", "item"], "left_semi")
+        rows = surviving.groupBy("row_no", "prefix", "n").agg(_sorted_items())

@@ -127,9 +127,10 @@ def _contract(graph: Graph, nodes: DataFrame, arcs: DataFrame) -> tuple[DataFram
 def _move_nodes(graph: Graph, nodes: DataFrame, arcs: DataFrame, tolerance: float, patience: int = 4) -> DataFrame:
     """Improve a division by sweeps of moves. Returns the best one seen, or ``nodes`` itself if none is better.
 
-    Neighbours that move at once can undo each other's gain. So only a share of the nodes, drawn by
-    hash, moves in a sweep, and a sweep that does not pay is taken back and tried with fewer. The
-    node with the best offer always moves; on the last try it moves alone, which must pay.
+    Neighbours that move at once can undo each other's gain, above all by swapping places. So sweeps
+    take turns in allowing moves to larger and to smaller communities. A sweep that does not pay is
+    taken back and tried with fewer nodes, drawn by hash. The node with the best offer always moves;
+    on the last try it moves alone, which must pay.
     """
     totals = {
         "quality": f"sum(fit) / {graph.total_strength}",
@@ -146,9 +147,10 @@ def _move_nodes(graph: Graph, nodes: DataFrame, arcs: DataFrame, tolerance: floa
                 misses += 1
             if best_seen["promise"] < tolerance or misses > patience:
                 return best
-            per_mille = 700 >> misses if misses < patience else 0
+            per_mille = 1000 >> misses if misses < patience else 0
             is_drawn = F.expr(f"pmod(xxhash64(node, {sweep}), 1000) < {per_mille}")
-            moves = is_drawn | (F.col("node") == best_seen["keenest"])
+            has_turn = F.col("is_upward") == (sweep % 2 == 0)
+            moves = (is_drawn & has_turn) | (F.col("node") == best_seen["keenest"])
             destination = F.when(moves, F.col("offer")).otherwise(F.col("community"))
             nodes = offers.select("node", "strength", destination.alias("community"))
 
@@ -157,6 +159,7 @@ def _best_moves(graph: Graph, nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """Each node with the community that would ``offer`` it most, what it would ``gain``, and its present ``fit``.
 
     A node's fit with a community is the weight of its edges into it beyond what chance would give.
+    ``is_upward`` tells whether the offer comes from a larger community than its own.
     """
     sizes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("size"))
     by_chance = f"strength / {graph.total_strength} * (size - IF(offer = community, strength, 0))"
@@ -170,8 +173,16 @@ def _best_moves(graph: Graph, nodes: DataFrame, arcs: DataFrame) -> DataFrame:
         .selectExpr("*", "offer = community AS is_home", f"weight - {by_chance} AS fit")
         .groupBy("node", "strength", "community")
         .agg(
-            F.expr("max_by(offer, struct(fit, is_home, offer)) AS offer"),
-            F.expr("max(fit) - max(IF(is_home, fit, NULL)) AS gain"),
-            F.expr("max(IF(is_home, fit, NULL)) AS fit"),
+            F.expr("max(struct(fit, is_home, size, offer)) AS best"),
+            F.expr("max(IF(is_home, struct(fit, size), NULL)) AS home"),
+        )
+        .selectExpr(
+            "node",
+            "strength",
+            "community",
+            "home.fit",
+            "best.offer",
+            "best.fit - home.fit AS gain",
+            "best.size > home.size OR best.size = home.size AND best.offer > community AS is_upward",
         )
     )

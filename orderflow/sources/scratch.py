@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 
 class Counted(NamedTuple):
-    """Rows that are cheap to read again, with their exact number."""
+    """Rows with their exact number, which bounds what may be broadcast of them."""
 
     rows: DataFrame
     n_rows: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Counted:
+        return cls(rows, rows.count())
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -72,6 +76,6 @@ def cached(rows: DataFrame) -> Iterator[Counted]:
     """Keep rows in memory for the block, so several writes read their source once."""
     rows.persist()
     try:
-        yield Counted(rows, rows.count())
+        yield Counted.of(rows)
     finally:
         rows.unpersist()

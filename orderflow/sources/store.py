@@ -72,11 +72,11 @@ class Snapshot:
     def read_touched(self, table: Table, touched: Counted, keys: Iterable[str] = ()) -> DataFrame:
         """The current, versioned rows for the keys in ``touched``, and rarely for a stray key too.
 
-        The table is scanned but not shuffled. ``keys`` defaults to the table's key; if that is
-        given, it must be part of it, or an outdated row could pass for a current one.
+        The table is scanned, but only these rows are shuffled. A keyed table is matched on its key;
+        for one without, ``keys`` names the columns.
         """
         segments = self.segments.get(table.name, [])
-        rows, _ = split_by_keys(self._scan(table, segments), touched.rows, tuple(keys) or table.keys, touched.n_rows)
+        rows, _ = split_by_keys(self._scan(table, segments), touched.rows, table.keys or tuple(keys), touched.n_rows)
         return latest_by_key(rows, table.keys, table.grouped) if table.keys and len(segments) > 1 else rows
 
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:

@@ -14,7 +14,7 @@ from orderflow.functions.utc import utc_hour
 from orderflow.operators.parse import accepted_orders
 from orderflow.operators.upsert import dedupe, project, versioned_headers, versioned_lines
 from orderflow.schema import CUSTOMERS, DOUBLE, LONG, ORDER_ITEMS, ORDERS, STRING, TIMESTAMP, VERSION, Table, struct_of
-from orderflow.sources.scratch import cached
+from orderflow.sources.scratch import Counted, cached
 from orderflow.sources.store import Transaction
 from orderflow.streaming.job import StreamJob
 from orderflow.streaming.tallies import (
@@ -93,10 +93,11 @@ class CountryOrders(StreamJob):
         return headers.select("order_id", "customer_id", "customer_country", VERSION)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
-        with cached(batch):
+        with cached(batch) as counted:
+            countries = Counted(project(batch, self.COUNTRIES), counted.n_rows)
             owners = transaction.append(self.OWNERS, dedupe(batch, self.OWNERS))
-            handovers = revisions(transaction, self.OWNERS, owners)
-            customers = activity_revisions(transaction, project(batch, self.COUNTRIES), handovers)
+            with cached(revisions(transaction, self.OWNERS, owners)) as handovers:
+                customers = activity_revisions(transaction, countries, handovers)
         deltas = customers.groupBy("country").agg(
             F.sum(F.col("sign") * F.col("n_orders")).alias("n_orders"), signed_count().alias("n_customers")
         )
