@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import cents, ratio, sum_cents, to_amount
-from orderflow.operators.joins import prefilter, union_all
+from orderflow.operators.joins import prefilter, split_by_keys, union_all
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.upsert import latest_by_key, project, with_line_version
 from orderflow.schema import CUSTOMERS, ORDERS, VERSION, Table
@@ -56,11 +56,12 @@ def customer_history(stored_customers: DataFrame, batch_lines: DataFrame) -> Dat
 
     This is a slowly changing dimension of type 2. Its current versions are the upserted table.
     """
-    openings = _changes(stored_customers, batch_lines, CUSTOMERS).drop("previous")
+    seen_again, unseen = split_by_keys(stored_customers, batch_lines, CUSTOMERS.keys, batch_lines.count())
+    openings = _changes(seen_again, batch_lines, CUSTOMERS).drop("previous")
     dated = openings.withColumn("from_arrival_no", F.col(VERSION)["sequence_no"])
     versions = OrderedGroups.of(dated, CUSTOMERS.keys, [VERSION])
     numbered = versions.with_running_sum("version_no", F.lit(1)).with_next("from_arrival_no").rows()
-    return numbered.select(
+    return union_all([numbered, unseen.withColumn("version_no", F.lit(1))]).select(
         *CUSTOMERS.columns,
         "version_no",
         "from_arrival_no",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.jobs.load import judge_messages
+from orderflow.jobs.load import validate_messages
 from orderflow.operators.parse import KEPT, split_orders
 from orderflow.schema import DOCUMENT, LONG, POSITION, POSTMARK, QUARANTINE, Table, struct_of
 from orderflow.sources.scratch import cached
@@ -24,9 +24,9 @@ def triage_messages(messages: DataFrame, store: TableStore) -> Snapshot:
     distinct = messages.groupBy(*POSITION).agg(
         F.first("msg_time").alias("msg_time"), F.first("payload").alias("payload"), F.count("*").alias("n_deliveries")
     )
-    judged = judge_messages(distinct)
-    with cached(judged), store.transaction() as transaction:
-        kept, rejected = split_orders(judged)
+    validated = validate_messages(distinct)
+    with cached(validated), store.transaction() as transaction:
+        kept, rejected = split_orders(validated)
         transaction.replace_all({KEPT_ORDERS: kept, REJECTED_MESSAGES: rejected})
     return store.snapshot(transaction.commit_no)
 

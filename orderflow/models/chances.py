@@ -14,7 +14,7 @@ from orderflow.analytics.customers import dated_orders
 from orderflow.functions.columns import is_cancelled, or_zero
 from orderflow.functions.money import cents, to_amount
 from orderflow.functions.utc import DAY, micros_between, midnight
-from orderflow.operators.joins import lookup, shuffle_partitions
+from orderflow.operators.joins import lookup, partitions_for
 from orderflow.sources.scratch import cached, materialize, materialize_with
 
 # A category's value gets a weight of its own from this share of the training rows on, so it has 200 at most.
@@ -48,10 +48,12 @@ def predict_chance(
     if n_positive in (0, n_rows):
         return scored.withColumn("chance", F.lit((n_positive + 1) / (n_rows + 2)))
     features = [*map(F.col, numbers), *_indicators(examples, categories, n_rows * _MIN_VALUE_SHARE)]
-    spread = examples.repartition(shuffle_partitions(examples), *examples.columns)
+    spread = examples.repartition(partitions_for(examples), *examples.columns)
     with cached(spread.select("label", "count", array_to_vector(F.array(*features)).alias("features"))) as vectors:
         model = LogisticRegression(weightCol="count", regParam=min(0.1, 10 / n_rows), tol=1e-4).fit(vectors.rows)
-    log_odds = sum((feature * weight for feature, weight in zip(features, model.coefficients)), model.intercept)
+    # The last digits of a fit depend on the order in which its tasks finish.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    log_odds = sum((feature * weight for feature, weight in zip(features, weights)), intercept)
     return scored.withColumns(numbers).select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias("chance"))
 
 
@@ -68,7 +70,7 @@ def cancellation_risk(customers: DataFrame, orders: DataFrame, order_items: Data
     """Learn from the orders before ``cutoff`` which get cancelled, and give each later order that ``risk``.
 
     The model sees an order's size, payment, channel and customer. A scored order's status only
-    fills ``was_cancelled``, for judging the model.
+    fills ``was_cancelled``, for evaluating the model.
     """
     baskets = order_items.groupBy("order_id").agg(F.count("*").alias("n_items"), F.sum("quantity").alias("units"))
     decade = F.when(F.col("age").between(10, 99), F.floor(F.col("age") / 10)).cast("string").alias("decade")
@@ -116,7 +118,7 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: date, horizon_days: int =
     """For each customer with an order before ``cutoff``, the ``chance`` of another within the horizon.
 
     The model is trained one horizon earlier, where the outcome is known by the cutoff. Later
-    orders only fill ``ordered_again``, for judging the model.
+    orders only fill ``ordered_again``, for evaluating the model.
     """
     horizon = timedelta(days=horizon_days)
     numbers = {

@@ -19,7 +19,7 @@ def hourly_order_forecast(orders: DataFrame, cutoff: date, n_weeks: int = 26) ->
 
     A forecast is the trend of the weekly level, times the weekday's factor, times the hour's share
     of a day. Levels and factors are medians, so sales peaks and outages do not carry over.
-    ``n_orders`` and ``last_week`` are the true counts then and a week earlier, for judging the model.
+    ``n_orders`` and ``last_week`` are the true counts then and a week earlier, for evaluating the model.
     """
     start = int(midnight(cutoff).timestamp()) // 3600
     since, until = midnight(cutoff - timedelta(weeks=n_weeks)), midnight(cutoff + timedelta(weeks=1))
@@ -43,7 +43,7 @@ def hourly_order_forecast(orders: DataFrame, cutoff: date, n_weeks: int = 26) ->
     )
     forecast = or_zero(_next_level(days).scalar() * F.col("factor") * F.col("share"))
     hour = F.timestamp_micros((offset + start) * HOUR)
-    return hours.select(hour.alias("hour"), "n_orders", "last_week", forecast.alias("forecast"))
+    return hours.select(hour.alias("hour"), "n_orders", "last_week", F.round(forecast, 6).alias("forecast"))
 
 
 def _daily_totals(history: DataFrame, n_days: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.analytics.customers import dated_orders
 from orderflow.functions.utc import midnight
 from orderflow.operators.baskets import pair_counts
-from orderflow.operators.joins import lookup, shuffle_partitions
+from orderflow.operators.joins import lookup, partitions_for
 from orderflow.operators.ordered import OrderedGroups, top_per_group
 from orderflow.sources.scratch import materialize
 
@@ -38,27 +38,38 @@ def product_recommendations(
     products = _popularity(bought)
     purchases = lookup(bought, products.select("product_id", "item"), "product_id", "inner")
     neighbours = _neighbours(purchases.selectExpr("order_id AS basket", "item"), products, n_neighbours)
-    # From here on a customer has one row per product at most, and stays in one partition.
     owned = lookup(purchases.select("customer_id", "item").distinct(), neighbours, "item", keys_like=purchases)
-    numbered = owned.repartition(shuffle_partitions(owned), "customer_id").selectExpr(
+    # A customer now has one row per product at most, and stays in this partition to the end.
+    candidates = _candidates(owned.repartition(partitions_for(bought), "customer_id"), size)
+    score = F.col("share") + F.col("affinity") * _UNIT / (F.col("n_owned") + _CUSTOMER_PRIOR)
+    scored = candidates.join(products, "item").select("customer_id", "product_id", score.alias("score"))
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], size)
+    return best.select("customer_id", "place", "product_id", "score")
+
+
+def _candidates(owned: DataFrame, size: int) -> DataFrame:
+    """The items that can reach a customer's list, with their summed ``affinity`` and the customer's ``n_owned``.
+
+    Each owned item enters its neighbours, a mark that rules itself out, and its share of the
+    ``size + n_owned`` most popular items.
+    """
+    numbered = owned.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY customer_id ORDER BY item) AS nth",
         "count(*) OVER (PARTITION BY customer_id) AS n_owned",
     )
-    # Together a customer's rows enter the ``size + n_owned`` most popular products. A null affinity marks an owned one.
     ranks = f"sequence(IF(nth = 1, 1L, nth + {size}), nth + {size})"
-    popular = f"transform({ranks}, rank -> (rank AS item, 0L AS affinity))"
-    entries = f"concat(array((item, bigint(NULL) AS affinity)), {popular}, coalesce(neighbours, array()))"
-    candidates = (
-        numbered.selectExpr("customer_id", "n_owned", f"inline({entries})")
+    entries = F.concat(
+        F.coalesce("neighbours", F.array()),
+        F.expr("array(struct(item, bigint(NULL) AS affinity))"),
+        F.expr(f"transform({ranks}, rank -> struct(rank AS item, 0L AS affinity))"),
+    )
+    return (
+        numbered.select("customer_id", "n_owned", F.inline(entries))
         .groupBy("customer_id", "n_owned", "item")
         .agg(F.sum("affinity").alias("affinity"), F.expr("bool_and(affinity IS NOT NULL) AS is_new"))
         .where("is_new")
     )
-    score = F.col("share") + F.col("affinity") * _UNIT / (F.col("n_owned") + _CUSTOMER_PRIOR)
-    scored = candidates.join(products, "item").select("customer_id", "product_id", score.alias("score"))
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], size)
-    return best.select("customer_id", "place", "product_id", "score")
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:

@@ -31,21 +31,22 @@ def pair_counts(members: DataFrame, chunk_size: int = 256) -> DataFrame:
 
     This is the sparse product of the basket-by-item matrix with itself, computed tile by tile. A
     basket of more than ``chunk_size`` items is split into chunks, and its tiles go to different
-    tasks, so no task gathers or multiplies a large basket alone. Tiles are summed where they are
-    computed, and only each task's totals are shuffled.
+    tasks, so no task gathers or multiplies a large basket alone. Equal baskets are merged first.
+    Tiles are summed where they are computed, and only each task's totals are shuffled.
     """
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
-    large = materialize(sizes.where("n_chunks > 1"), "large-baskets")
+    large, seen = materialize_with(sizes.where("n_chunks > 1"), "large-baskets", n_large="count(*)")
     chunks = (
         lookup(members.select("basket", "item"), large, "basket")
         .fillna(1, ["n_chunks"])
         .groupBy("basket", "n_chunks", F.pmod(F.xxhash64("item"), F.col("n_chunks")).alias("chunk"))
         .agg(_sorted_items())
     )
-    tiles = [_each_with_later(chunks.select("items")).select(F.col("item").alias("a"), F.explode("items").alias("b"))]
-    if not large.isEmpty():
+    distinct = chunks.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("n"))
+    tiles = [_each_with_later(distinct).selectExpr("item AS a", "explode(items) AS b", "n")]
+    if seen["n_large"]:
         tiles.append(_across_chunks(chunks.where("n_chunks > 1")))
-    return union_all(tiles).groupBy("a", "b").agg(F.count("*").alias("n"))
+    return union_all(tiles).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _sorted_items() -> Column:
@@ -59,6 +60,7 @@ def _each_with_later(rows: DataFrame) -> DataFrame:
 
 
 def _across_chunks(chunks: DataFrame) -> DataFrame:
+    """The tiles between different chunks of a basket. A chunk that got no items leaves its tiles one-sided."""
     tile = ["basket", F.least("chunk", "other"), F.greatest("chunk", "other")]
     dealt = chunks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))).where("other != chunk")
     # Tiles are few bytes but much work, so their partitions are fixed and not left to be coalesced.
@@ -70,7 +72,7 @@ def _across_chunks(chunks: DataFrame) -> DataFrame:
         .where("size(sides) = 2")
     )
     cells = tiles.selectExpr("explode(sides[0]) AS x", "sides[1] AS side").selectExpr("x", "explode(side) AS y")
-    return cells.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return cells.selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "1 AS n")
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:

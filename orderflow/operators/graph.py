@@ -15,12 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.components import connected_components
-from orderflow.operators.joins import estimated_bytes, fits_broadcast, shuffle_partitions
+from orderflow.operators.joins import fits_broadcast, partitions_for
 from orderflow.sources.scratch import Counted, cached, materialize, materialize_with
 
-# Arcs compress very well: this many bytes of their files hold about 100,000.
-_MIN_BYTES_PER_TASK = 256 << 10
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -55,8 +52,7 @@ class Graph:
 
 
 def _by_source(arcs: DataFrame) -> AbstractContextManager[Counted]:
-    n_tasks = min(shuffle_partitions(arcs), estimated_bytes(arcs) // _MIN_BYTES_PER_TASK + 1)
-    return cached(arcs.repartition(n_tasks, "src"))
+    return cached(arcs.repartition(partitions_for(arcs), "src"))
 
 
 def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-5, steps_per_check: int = 7) -> DataFrame:

@@ -14,6 +14,7 @@ MAX_BROADCAST_KEYS = 4_000_000
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_SALTS = 1024
+_MIN_BYTES_PER_HEAVY_TASK = 128 << 10
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -36,8 +37,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(table: DataFrame) -> int:
+    """How many partitions suit heavy work on a written table, which adaptive execution would size by bytes alone."""
+    return min(shuffle_partitions(table), estimated_bytes(table) // _MIN_BYTES_PER_HEAVY_TASK + 1)
+
+
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys that would fill half a shuffle partition alone, judged from a sample.
+    """Hashes of the keys that would fill half a shuffle partition alone, estimated from a sample.
 
     There cannot be more of them than twice the number of partitions.
     """

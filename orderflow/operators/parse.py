@@ -119,11 +119,11 @@ def with_outcome(documents: DataFrame) -> DataFrame:
     return documents.withColumn("outcome", outcome)
 
 
-def split_orders(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_orders(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the rows of ``with_outcome`` into usable orders and rejected messages with a ``reason``."""
     is_kept = F.col("outcome") == KEPT
-    kept = judged.where(is_kept).drop("payload", "is_object", "outcome")
-    return kept, judged.where(~is_kept).withColumnRenamed("outcome", "reason")
+    kept = validated.where(is_kept).drop("payload", "is_object", "outcome")
+    return kept, validated.where(~is_kept).withColumnRenamed("outcome", "reason")
 
 
 def accepted_orders(messages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:

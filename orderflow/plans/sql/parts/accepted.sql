@@ -1 +1 @@
-SELECT * FROM $judged WHERE outcome = 'kept'
+SELECT * FROM $validated WHERE outcome = 'kept'

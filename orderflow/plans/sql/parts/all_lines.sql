@@ -12,5 +12,5 @@ SELECT
         THEN TRY_CAST(item ->> '$.line_total' AS DOUBLE) END AS line_total
 FROM (
     SELECT * EXCLUDE (doc, items), unnest(items) AS item, (generate_subscripts(items, 1) - 1)::INT AS item_pos
-    FROM $judged
+    FROM $validated
 )

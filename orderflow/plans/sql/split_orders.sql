@@ -1 +1 @@
-SELECT msg_partition, msg_offset, outcome, order_id, n_deliveries FROM $judged
+SELECT msg_partition, msg_offset, outcome, order_id, n_deliveries FROM $validated

@@ -91,16 +91,16 @@ def read_order_stream(
     if source == KAFKA:
         return from_kafka_records(spark.readStream.format(KAFKA).options(**kafka_read_options(options, start)).load())
     stream = spark.readStream.format(source).schema(ENVELOPE).options(**options).load()
-    if start != "earliest":
-        state = Folder(spark, state_folder or scratch_folder(spark, "subscription"))
-        if not state.exists(_START_FILE):
-            present = spark.read.format(source).schema(ENVELOPE).options(**options).load()
-            state.publish_text(_START_FILE, json.dumps({"offsets": _first_offsets(present, start)}))
-        pinned = spark.read.schema("offsets map<string,long>").json(f"{state.path}/{_START_FILE}")
-        firsts = pinned.select(F.explode(F.col("offsets").cast("map<int,long>")).alias("msg_partition", "first"))
-        is_due = F.col("first").isNull() | (F.col("msg_offset") >= F.col("first"))
-        stream = stream.join(firsts, "msg_partition", "left").where(is_due)
-    return stream.select(*ENVELOPE.names)
+    if start == "earliest":
+        return stream.select(*ENVELOPE.names)
+    state = Folder(spark, state_folder or scratch_folder(spark, "subscription"))
+    if not state.exists(_START_FILE):
+        present = spark.read.format(source).schema(ENVELOPE).options(**options).load()
+        firsts = [{"msg_partition": number, "first": first} for number, first in _first_offsets(present, start).items()]
+        state.publish_text(_START_FILE, json.dumps(firsts))
+    pinned = spark.read.schema("msg_partition int, first long").json(f"{state.path}/{_START_FILE}")
+    is_due = F.col("first").isNull() | (F.col("msg_offset") >= F.col("first"))
+    return stream.join(pinned, "msg_partition", "left").where(is_due).select(*ENVELOPE.names)
 
 
 def _first_offsets(present: DataFrame, start: Start) -> dict[int, int]:

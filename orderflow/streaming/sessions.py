@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import MINUTE, micros_between, period_number
@@ -65,7 +65,7 @@ class CustomerSessions(StreamJob):
         return self.store.read_table(SESSIONS)
 
 
-def _whole_span():
+def _whole_span() -> tuple[Column, Column]:
     return F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
 
 
@@ -86,6 +86,7 @@ def _cell_deltas(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _sessions(cells: DataFrame, gap: int) -> DataFrame:
+    """Join a customer's cells up to each pause, and count the orders not seen earlier in the same session."""
     in_time = Window.partitionBy("customer_id").orderBy("first_at", "earlier_cell")
     pause = micros_between(F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "first_at")
     marked = cells.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))

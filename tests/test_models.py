@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.utc import midnight
 from orderflow.models.chances import cancellation_risk, repeat_purchase_chance
+from orderflow.models.clusters import customer_clusters
 from orderflow.models.forecast import hourly_order_forecast
 from orderflow.models.outliers import unusual_order_scores
 from orderflow.models.recommend import product_recommendations
 from orderflow.plans import predictions
-from orderflow.plans.calendar import MONTH_HELD_OUT, WEEK_HELD_OUT
+from orderflow.plans.calendar import FIRST_STREAMED_DAY, MONTH_HELD_OUT, WEEK_HELD_OUT
 from orderflow.schema import ORDER_ITEMS, ORDERS
 from orderflow.sources.shop import ShopData
 from tests.builders import frame, item, order, utc
@@ -87,6 +88,15 @@ def test_clusters_are_tight_and_hold_their_nearest_customers(spark, medium_shop)
     assert distances[np.arange(len(points)), customers.cluster].sum() <= 0.4 * (points**2).sum()
 
 
+def test_tightly_packed_customers_still_fill_every_cluster(spark):
+    days = [utc("2025-01-01T12:00"), utc("2025-06-30T12:00")]
+    rows = [
+        {"order_id": str(n), "customer_id": str(n), "created_at": days[n % 2], "total_amount": 1e4 ** (1 + n % 2) + n}
+        for n in range(120)
+    ]
+    assert set(table(customer_clusters(frame(spark, rows, ORDERS.schema), FIRST_STREAMED_DAY)).cluster) == {0, 1, 2, 3}
+
+
 def purchases(shop: ShopData) -> tuple[dict, dict]:
     """Each customer's products before the cutoff and after it."""
     earlier, later = defaultdict(set), defaultdict(set)
