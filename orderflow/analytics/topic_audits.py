@@ -52,10 +52,10 @@ def stale_order_items(messages: DataFrame, stored_items: DataFrame) -> DataFrame
     sent = materialize(latest_by_key(lines, keys), "sent-items")
     message = F.col(VERSION).dropFields("item_pos")
     last_messages = sent.groupBy("order_id").agg(F.max(message).alias("last_message"))
-    never_sent = prefilter(stored_items, sent, ["order_id"]).select(*keys, *values).join(sent, keys, "left_anti")
-    dated = lookup(union_all([sent, never_sent]), last_messages, "order_id", "inner", keys_like=sent)
+    stored = prefilter(stored_items, sent, ["order_id"]).select(*keys, *values)
+    of_sent_orders = lookup(union_all([sent, stored]), last_messages, "order_id", "inner")
     is_stored = F.col(VERSION).isNull()
-    stale = dated.where(is_stored | (message < F.col("last_message")))
+    stale = latest_by_key(of_sent_orders, keys).where(is_stored | (message < F.col("last_message")))
     return stale.select(*keys, F.when(is_stored, "stored").otherwise("message").alias("origin"), *values)
 
 

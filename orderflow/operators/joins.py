@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most key hashes that are ever broadcast: 32 MB of longs, or about 250 MB as a hash table.
-MAX_BROADCAST_KEYS = 4_000_000
+# The most rows that a broadcast key filter ever has. They hold a long or two, about 300 MB as a hash table.
+MAX_FILTER_ROWS = 4_000_000
+# The most keys worth putting in such a filter. With that many it lets a sixth of the other keys pass.
+MAX_FILTER_KEYS = 16 * MAX_FILTER_ROWS
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -84,19 +86,33 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(renamed, matches, how).drop(*(f"_right_{key}" for key in keys))
 
 
+def _bloom_filter(touched: DataFrame, digest: Column) -> tuple[DataFrame, Column]:
+    """A Bloom filter as a table of 64-bit words, and the condition to join it on. A key sets three bits of one word."""
+    word_no = F.pmod(F.shiftright(digest, 18), F.lit(MAX_FILTER_ROWS))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = touched.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    return words, (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
+
+
 def split_by_keys(
     rows: DataFrame, touched: DataFrame, keys: Sequence[str], n_touched: int
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose key may occur in ``touched`` and those whose key does not.
 
-    Keys are compared by hash, so the first part can hold a stray key, but always with all its
-    rows. ``n_touched`` is the row count of ``touched``: up to ``MAX_BROADCAST_KEYS`` the hashes are
-    broadcast and ``rows`` is only scanned, however large it is. Beyond that both sides are shuffled.
+    Keys are compared by hash, so the first part can hold stray keys, but always with all their
+    rows. ``n_touched``, the row count of ``touched`` or more, chooses the way: few hashes are
+    broadcast as they are, and more as a Bloom filter of fixed size. Either way ``rows`` is only
+    scanned, however large it is. Beyond ``MAX_FILTER_KEYS`` both sides are shuffled.
     """
-    hashes = touched.select(F.xxhash64(*keys).alias("_touched"))
-    hashes = F.broadcast(hashes) if n_touched <= MAX_BROADCAST_KEYS else hashes.distinct()
-    is_touched = F.xxhash64(*keys) == F.col("_touched")
-    return rows.join(hashes, is_touched, "left_semi"), rows.join(hashes, is_touched, "left_anti")
+    digest = F.xxhash64(*keys)
+    if MAX_FILTER_ROWS < n_touched <= MAX_FILTER_KEYS:
+        key_filter, passes = _bloom_filter(touched, digest)
+    else:
+        key_filter, passes = touched.select(digest.alias("_digest")), digest == F.col("_digest")
+    key_filter = F.broadcast(key_filter) if n_touched <= MAX_FILTER_KEYS else key_filter.distinct()
+    return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,4 +121,4 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     Put ahead of a join, it keeps a large table out of the shuffle when only a batch is compared with it.
     """
     n_wanted = wanted.count()
-    return split_by_keys(rows, wanted, keys, n_wanted)[0] if n_wanted <= MAX_BROADCAST_KEYS else rows
+    return split_by_keys(rows, wanted, keys, n_wanted)[0] if n_wanted <= MAX_FILTER_KEYS else rows

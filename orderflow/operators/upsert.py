@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.versions import line_version, message_version
 from orderflow.operators.flatten import flatten_customer, flatten_orders
-from orderflow.operators.joins import MAX_BROADCAST_KEYS, split_by_keys, union_all
+from orderflow.operators.joins import MAX_FILTER_KEYS, split_by_keys, union_all
 from orderflow.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, VERSION, Table
 
 
@@ -50,9 +50,9 @@ def dedupe(lines: DataFrame, table: Table) -> DataFrame:
 def merge_versions(base: DataFrame, newer: DataFrame, n_newer: int, table: Table) -> DataFrame:
     """The newest rows of a table, from a ``base`` with one version per key and at most ``n_newer`` further rows.
 
-    While those are few enough to broadcast their keys, only the base rows that they contest are shuffled.
+    While those are few enough for a key filter, only the base rows that they contest are shuffled.
     """
-    if n_newer > MAX_BROADCAST_KEYS:
+    if n_newer > MAX_FILTER_KEYS:
         return latest_by_key(union_all([newer, base]), table.keys, table.grouped)
     contested, settled = split_by_keys(base, newer, table.keys, n_newer)
     return union_all([settled, latest_by_key(union_all([newer, contested]), table.keys, table.grouped)])

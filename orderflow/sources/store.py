@@ -70,7 +70,7 @@ class Snapshot:
         return self._resolve(table, self.segments.get(table.name, []))
 
     def read_touched(self, table: Table, touched: Counted, keys: Iterable[str] = ()) -> DataFrame:
-        """The current, versioned rows for the keys in ``touched``, and rarely for a stray key too.
+        """The current, versioned rows for the keys in ``touched``, and perhaps for stray keys, as in ``split_by_keys``.
 
         The table is scanned, but only these rows are shuffled. A keyed table is matched on its key;
         for one without, ``keys`` names the columns.
@@ -131,7 +131,7 @@ class Transaction(Snapshot):
         return write_side_by_side(self.replace, writes)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet files the table's content, where they lie. They must not change afterwards."""
+        """Make an unpartitioned Parquet table this one's content, where it lies. It must not change afterwards."""
         segment = Segment(Folder(self.store.spark, path).uri(), 0)
         self._record(table, [], segment._replace(n_rows=self._scan(table, [segment]).count()))
 

@@ -51,7 +51,9 @@ class CustomerSessions(StreamJob):
             .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
         )
         new = transaction.append(ORDER_CELLS, spans)
-        known = transaction.before.read_touched(ORDER_CELLS, new, ["customer_id", "order_id"])
+        # A stray order must not get through: its customer's cells would be replaced without having been read.
+        order = ["customer_id", "order_id"]
+        known = transaction.before.read_touched(ORDER_CELLS, new, order).join(new.rows, order, "left_semi")
         cells = (
             transaction.read_touched(CUSTOMER_CELLS, new)
             .select(*CUSTOMER_CELLS.columns)

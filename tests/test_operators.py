@@ -41,14 +41,22 @@ def test_lookup_spreads_hot_keys_and_keeps_every_row(spark, skewed, as_if_large,
     assert largest_partition_share(joined) < 0.3 < largest_partition_share(plain)
 
 
-@pytest.mark.parametrize("limit", [0, 10])
-def test_rows_are_split_by_key_with_or_without_a_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+@pytest.mark.parametrize(("max_rows", "max_keys"), [(10, 10), (2, 10), (2, 2)], ids=["hashes", "bloom", "shuffle"])
+def test_rows_are_split_by_key_in_each_of_the_three_ways(spark, monkeypatch, max_rows, max_keys):
+    monkeypatch.setattr(joins, "MAX_FILTER_ROWS", max_rows)
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", max_keys)
     rows = frame(spark, [("a",), ("a",), ("b",), (None,)], "key string")
     touched, others = split_by_keys(rows, frame(spark, [("a",), ("a",), (None,), ("z",)], "key string"), ["key"], 4)
     assert (tuples(touched), tuples(others)) == ([(None,), ("a",), ("a",)], [("b",)])
 
 
+def test_a_full_bloom_filter_keeps_every_touched_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTER_ROWS", 100)
+    touched, others = split_by_keys(spark.range(21_600), spark.range(1600), ["id"], 1600)
+    assert touched.where("id < 1600").count() == 1600
+    assert touched.count() + others.count() == 21_600 and others.count() > 0.8 * 20_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ordered_groups_equal_plain_windows_without_gathering_a_group(skewed, as_if_large, keys):
     window = Window.partitionBy(*keys).orderBy("id")
