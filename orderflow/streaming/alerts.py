@@ -59,10 +59,10 @@ class PriceAlerts(StreamJob):
         return flatten_orders(accepted_orders(messages, checked)).select(*_LINE, "order_id", "product_id", *checked)
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
-        alerts = price_alerts(batch, self.catalog).dropDuplicates(_LINE)
+        alerts = price_alerts(batch, self.catalog)
         with cached(alerts) as touched:
             raised = transaction.read_touched(PRICE_ALERTS, touched, _LINE)
-            transaction.append(PRICE_ALERTS, alerts.join(raised, _LINE, "left_anti"))
+            transaction.append(PRICE_ALERTS, alerts.dropDuplicates(_LINE).join(raised, _LINE, "left_anti"))
 
     def result(self) -> DataFrame:
         return self.store.read_table(PRICE_ALERTS)

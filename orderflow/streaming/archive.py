@@ -47,12 +47,12 @@ def _append_new(batch: DataFrame, batch_id: int, folder: str) -> None:
     """
     spark = batch.sparkSession
     archive = Folder(spark, folder)
-    arrived = distinct_messages(batch)
-    with cached(arrived) as counted:
-        days = [f"day={day}" for (day,) in arrived.select(F.col("day").cast("string")).distinct().collect()]
+    with cached(batch) as counted:
+        days = [f"day={day}" for (day,) in batch.select(F.col("day").cast("string")).distinct().collect()]
         searched = spark.read.schema(ENVELOPE).parquet(*(f"{folder}/{day}" for day in days if archive.exists(day)))
-        archived, _ = split_by_keys(searched, arrived, POSITION, counted.n_rows)
-        writer = arrived.join(archived, list(POSITION), "left_anti").write.mode("append").partitionBy("day")
+        archived, _ = split_by_keys(searched, batch, POSITION, counted.n_rows)
+        missing = distinct_messages(batch).join(archived, list(POSITION), "left_anti")
+        writer = missing.write.mode("append").partitionBy("day")
         # Under the default number, Hadoop would also commit the finished tasks that a crashed write left behind.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(folder)
 

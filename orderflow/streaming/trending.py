@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import HOUR, period_number
@@ -10,7 +10,7 @@ from orderflow.operators.joins import union_all
 from orderflow.operators.ordered import top_per_group
 from orderflow.operators.parse import accepted_orders
 from orderflow.schema import INT, LONG, STRING, TIMESTAMP, Table, struct_of
-from orderflow.sources.scratch import cached
+from orderflow.sources.scratch import Counted
 from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 from orderflow.streaming.tallies import add_up
@@ -52,17 +52,22 @@ class TrendingProducts(StreamJob):
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         new = transaction.append(LISTINGS, batch.where(F.col("slide_no").isNotNull()).distinct())
         known = transaction.before.read_touched(LISTINGS, new, ["order_id", "product_id"])
-        gains = self._gains(known, new.rows)
-        with cached(gains) as touched:
-            counted = transaction.read_touched(WINDOW_COUNTS, touched)
-            totals = add_up(counted, gains, ["window_start", "product_id"], "n_orders")
-            counts = transaction.supersede(WINDOW_COUNTS, totals).rows
+        counted = transaction.read_touched(WINDOW_COUNTS, self._windows_of(new.rows))
+        totals = add_up(counted, self._gains(known, new.rows), ["window_start", "product_id"], "n_orders")
+        counts = transaction.supersede(WINDOW_COUNTS, totals).rows
         leaders = top_per_group(counts, ["window_start"], [F.desc("n_orders"), F.asc("product_id")], self.size)
         transaction.supersede(TRENDING, leaders)
 
     def result(self) -> DataFrame:
         return self.store.read_table(TRENDING)
 
+    def _window_start(self) -> Column:
+        return F.timestamp_micros(F.col("first_slide") * self.slide).alias("window_start")
+
+    def _windows_of(self, listings: DataFrame) -> Counted:
+        first_slides = listings.selectExpr(f"explode(sequence(slide_no - {self.n_slides - 1}, slide_no))")
+        return Counted.of(first_slides.toDF("first_slide").distinct().select(self._window_start()))
+
     def _gains(self, known: DataFrame, new: DataFrame) -> DataFrame:
         """Per window and product, the orders that ``new`` lists there and ``known`` did not.
 
@@ -77,6 +82,6 @@ class TrendingProducts(StreamJob):
             .groupBy("order_id", "product_id")
             .agg(F.expr(f"array_except({windows('new')}, {windows('known')}) AS entered"))
             .select("product_id", F.explode("entered").alias("first_slide"))
-            .groupBy(F.timestamp_micros(F.col("first_slide") * self.slide).alias("window_start"), "product_id")
+            .groupBy(self._window_start(), "product_id")
             .agg(F.count("*").alias("n_orders"))
         )

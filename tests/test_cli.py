@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from orderflow.cli import main
@@ -38,6 +41,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_queries().keys()
 
 
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert documented == list(all_queries())
+
+
 def test_an_argument_that_a_query_lacks_is_refused():
     with pytest.raises(SystemExit, match="takes no --day"):
         main(["query", "orders_by_channel", "anywhere", "--day", "2025-01-01"])
