@@ -94,8 +94,7 @@ def new_and_returning_by_day(orders: DataFrame) -> DataFrame:
         n_returning.alias("n_returning"),
         ratio(n_returning, F.count("*")).alias("returning_rate"),
     )
-    # One row per calendar day passes through this window.
-    return daily.withColumn("n_customers_to_date", F.sum("n_new").over(Window.orderBy("day")))
+    return OrderedGroups.of(daily, [], ["day"]).with_running_sum("n_customers_to_date", F.col("n_new")).rows()
 
 
 def reorder_intervals(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.analytics.customers import dated_orders
 from orderflow.functions.columns import is_finite
 from orderflow.functions.utc import utc_day, utc_month
 from orderflow.operators.joins import join_groups, lookup
-from orderflow.operators.ordered import top_per_group
-from orderflow.sources.scratch import checkpoint, materialize
+from orderflow.operators.ordered import OrderedGroups, top_per_group
+from orderflow.sources.scratch import materialize
 
 # HyperLogLog sketches with 2^14 registers err by about 0.8%.
 _SKETCH_BITS = 14
@@ -64,7 +64,7 @@ def approx_category_overlap(orders: DataFrame, order_items: DataFrame, catalog:
     lines = lookup(order_items.select("order_id", "product_id"), categories, "product_id", "inner")
     purchases = lookup(lines, orders.select("order_id", "customer_id").dropna(), "order_id", "inner")
     sketches = purchases.groupBy("category").agg(_customer_sketch())
-    numbered = checkpoint(sketches.withColumn("number", F.row_number().over(Window.orderBy("category"))))
+    numbered = OrderedGroups.of(sketches, [], ["category"]).with_running_sum("number", F.lit(1)).rows()
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number")
     later = numbered.where("number > 1").select("category", "sketch", earlier_numbers)
     pairs = numbered.toDF("category_a", "a", "number").join(later.toDF("category_b", "b", "number"), "number")

@@ -14,6 +14,7 @@ from orderflow.functions.money import cents, ratio, sum_cents, to_amount
 from orderflow.functions.utc import HOUR, period_number, utc_day, utc_month
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import top_per_group
+from orderflow.sources.scratch import checkpoint
 
 HOURS_PER_WEEK = 168
 # The age bands of an audience, with both bounds included.
@@ -28,29 +29,40 @@ def daily_sales_trend(orders: DataFrame) -> DataFrame:
     """Orders, revenue and order value for every UTC day from the first to the last, empty days included.
 
     Each day also has the revenue of the week ending with it, that of its month so far, and its own
-    revenue as a ratio of the same weekday's a week before.
+    revenue as a ratio of the same weekday's a week before. For that, every day with orders hands its
+    totals to the seven days after it.
     """
     value = cents("total_amount")
-    daily = (
+    busy_days = checkpoint(
         orders.where(F.col("created_at").isNotNull())
-        .groupBy(utc_day("created_at").alias("busy_day"))
+        .groupBy(F.unix_date(utc_day("created_at")).alias("day_no"))
         .agg(F.count("*").alias("n_orders"), F.count(value).alias("n_amounts"), sum_cents(value).alias("cents"))
     )
-    until = F.coalesce(F.lead("busy_day").over(Window.orderBy("busy_day")) - 1, "busy_day")
-    days_after = F.explode(F.sequence(F.lit(0), F.date_diff("until", "busy_day")))
-    filled = daily.withColumn("until", until).withColumn("days_after", days_after)
-    totals = {name: or_zero(F.when(F.col("days_after") == 0, F.col(name))) for name in daily.columns[1:]}
-    series = filled.withColumns({"day": F.date_add("busy_day", "days_after"), **totals})
-    by_day = Window.orderBy("day")
+    calendar = busy_days.agg(F.expr("sequence(min(day_no), max(day_no)) AS span")).selectExpr("explode(span) AS day_no")
+    age = F.col("age")
+    handed = busy_days.withColumn("age", F.explode(F.lit(list(range(8))))).withColumn("day_no", F.col("day_no") + age)
+
+    def total(column: str, ages: Column) -> Column:
+        return or_zero(F.sum(F.when(ages, F.col(column))))
+
+    series = (
+        calendar.join(handed, "day_no", "left")
+        .groupBy(F.date_from_unix_date("day_no").alias("day"))
+        .agg(
+            *(total(name, age == 0).alias(name) for name in ("n_orders", "n_amounts", "cents")),
+            total("cents", age < 7).alias("week_cents"),
+            total("cents", age == 7).alias("week_ago_cents"),
+        )
+    )
     in_month = Window.partitionBy(F.trunc("day", "month")).orderBy("day")
     return series.select(
         "day",
         "n_orders",
         to_amount("cents").alias("revenue"),
         ratio(to_amount("cents"), "n_amounts").alias("aov"),
-        to_amount(F.sum("cents").over(by_day.rowsBetween(-6, 0))).alias("revenue_7d"),
+        to_amount("week_cents").alias("revenue_7d"),
         to_amount(F.sum("cents").over(in_month)).alias("revenue_mtd"),
-        ratio("cents", F.lag("cents", 7).over(by_day)).alias("week_ratio"),
+        ratio("cents", "week_ago_cents").alias("week_ratio"),
     )
 
 

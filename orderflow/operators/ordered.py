@@ -48,38 +48,48 @@ class OrderedGroups:
 
     def with_previous(self, *columns: str) -> OrderedGroups:
         """Add the struct ``previous``: these columns of the row before, null on a group's first row."""
-        return self._with_neighbour("previous", columns, F.lag, F.max)
+        return self._with_neighbour("previous", columns, forward=True)
 
     def with_next(self, *columns: str) -> OrderedGroups:
         """Add the struct ``next``: these columns of the row after, null on a group's last row."""
-        return self._with_neighbour("next", columns, F.lead, F.min)
+        return self._with_neighbour("next", columns, forward=False)
 
     def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of a non-null ``value`` over the group's rows up to and including each row."""
         pieces = self.sliced.groupBy(_SLICE, *self.keys).agg(F.sum(value).alias("value"))
-        tails = pieces.groupBy(_SLICE).agg(F.max(F.struct(self._group(), "value")).alias("edge"))
-        so_far = F.sum("edge.value").over(Window.partitionBy("edge.group").orderBy(_SLICE))
-        edges = tails.withColumn("edge", F.struct("edge.group", so_far.alias("value")))
+        handed = self._hand_over(pieces, F.struct(self._group(), "value"), F.sum("value"), forward=True)
         within_slice = F.sum(value).over(self._window().rowsBetween(Window.unboundedPreceding, 0))
-        return self._extend(name, within_slice + or_zero(self._carried()), edges, F.lag)
+        return self._extend(name, within_slice + or_zero(self._carried()), handed)
 
-    def _with_neighbour(self, name: str, columns: Sequence[str], shift, outermost) -> OrderedGroups:
+    def _with_neighbour(self, name: str, columns: Sequence[str], forward: bool) -> OrderedGroups:
         value = F.struct(*columns)
-        edge = F.struct(self._group(), F.struct(*self.order).alias("order"), value.alias("value"))
-        edges = self.sliced.groupBy(_SLICE).agg(outermost(edge).alias("edge"))
-        return self._extend(name, F.coalesce(shift(value).over(self._window()), self._carried()), edges, shift)
+        placed = F.struct(self._group(), F.struct(*self.order).alias("order"), value.alias("value"))
+        handed = self._hand_over(self.sliced, placed, F.last("value", ignorenulls=True), forward)
+        within_slice = (F.lag(value) if forward else F.lead(value)).over(self._window())
+        return self._extend(name, F.coalesce(within_slice, self._carried()), handed)
 
-    def _extend(self, name: str, column: Column, edges: DataFrame, shift) -> OrderedGroups:
-        """Hand each slice the edge of its neighbour. ``edges`` has one row per slice, so it is small."""
-        handed = edges.select(_SLICE, shift("edge").over(Window.orderBy(_SLICE)).alias("_edge"))
+    def _hand_over(self, rows: DataFrame, placed: Column, combined: Column, forward: bool) -> DataFrame:
+        """One row per slice, with what the ``group`` at its start gets from its earlier slices as ``value``.
+
+        ``placed`` is a struct of ``group`` and ``value`` that sorts like the rows. Each slice hands on
+        its last one, and ``combined`` aggregates these values. Unless ``forward``, all of it is mirrored.
+        """
+        first, last, direction = (F.min, F.max, F.asc) if forward else (F.max, F.min, F.desc)
+        ends = rows.groupBy(_SLICE).agg(first(self._group()).alias("taker"), last(placed).alias("giver"))
+        roles = "stack(2, true, taker, NULL, false, giver.group, giver.value) AS (takes, group, value)"
+        earlier = Window.partitionBy("group").orderBy(direction(_SLICE)).rangeBetween(Window.unboundedPreceding, -1)
+        received = ends.selectExpr(_SLICE, roles).withColumn("value", combined.over(earlier))
+        return received.where("takes").select(_SLICE, F.struct("group", "value").alias("_handed"))
+
+    def _extend(self, name: str, column: Column, handed: DataFrame) -> OrderedGroups:
         joined = self.extended.join(F.broadcast(handed), _SLICE, "left")
-        return replace(self, extended=joined.withColumn(name, column).drop("_edge"))
+        return replace(self, extended=joined.withColumn(name, column).drop("_handed"))
 
     def _group(self) -> Column:
         return F.struct(F.lit(0).alias("_all"), *self.keys).alias("group")
 
     def _carried(self) -> Column:
-        return F.when(F.col("_edge.group") == self._group(), F.col("_edge.value"))
+        return F.when(F.col("_handed.group") == self._group(), F.col("_handed.value"))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
