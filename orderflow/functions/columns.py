@@ -12,6 +12,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def int_div(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division toward zero, exact where ``/`` would go through a double."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -14,6 +14,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.columns import quoted
+
 
 class Counted(NamedTuple):
     """Rows with their exact number, which bounds what may be broadcast of them."""
@@ -46,7 +48,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and return them as read from there."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
