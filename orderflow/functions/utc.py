@@ -20,9 +20,12 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# ISO-8601 in extended format: with every part present, and with the optional parts as groups.
+# ISO-8601 as it is usually sent, and in general: a calendar, week or ordinal date, then time, fraction and offset.
 _COMPLETE_ISO = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ISO_PARTS = (
+    r"^(\d{4}(?:-\d\d-\d\d|\d{4}|-W\d\d-[1-7]|W\d\d[1-7]|-?\d{3}))"
+    r"(?:[T ](\d\d(?::\d\d){0,2}|\d{4}|\d{6})(?:(?<=\d{6}|:\d\d:\d\d)[.,](\d+))?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def today() -> date:
@@ -73,13 +76,28 @@ def parse_iso(text: Column | str) -> Column:
     """
     text = as_column(text)
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_PARTS, group)
-        return F.when(found == "", default).otherwise(found)
-
-    seconds = F.translate(part(3, ":00"), ",", ".")
-    completed = F.concat(F.substring(text, 1, 10), F.lit("T"), part(2, "00:00"), seconds, part(4, "Z"))
-    return F.when(text.rlike(_COMPLETE_ISO), text).when(text.rlike(_ISO_PARTS), completed).try_cast(TIMESTAMP)
+    def completed(parts: Column) -> Column:
+        clock = F.regexp_replace(F.rpad(F.replace(parts[1], F.lit(":")), 6, "0"), "(..)(..)(..)", "T$1:$2:$3.")
+        offset = F.when(parts[3] == "", "Z").otherwise(parts[3])
+        return F.concat(_iso_date(F.replace(parts[0], F.lit("-"))), clock, parts[2], F.lit("0"), offset)
+
+    parts = F.split(F.regexp_replace(text, _ISO_PARTS, "$1/$2/$3/$4"), "/")
+    unusual = F.when(text.rlike(_ISO_PARTS), F.transform(F.array(parts), completed)[0])
+    return F.when(text.rlike(_COMPLETE_ISO), text).otherwise(unusual).try_cast(TIMESTAMP)
+
+
+def _iso_date(basic: Column) -> Column:
+    """``2025-07-01`` for ``20250701``, ``2025W272`` or ``2025182``; null for a week or day that the year lacks."""
+    year, rest = (F.substring(basic, start, length).try_cast("int") for start, length in ((1, 4), (-3, 3)))
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    by_day = F.date_add(new_year, rest - 1)
+    week, first_monday = int_div(rest, 10).cast("int"), F.next_day(F.date_sub(new_year, 4), "Monday")
+    by_week = F.date_add(first_monday, 7 * (week - 1) + rest % 10 - 1)
+    return (
+        F.when(basic.contains("W"), F.when(F.weekofyear(by_week) == week, by_week).cast("string"))
+        .when(F.length(basic) == 7, F.when(F.year(by_day) == year, by_day).cast("string"))
+        .otherwise(F.regexp_replace(basic, "(....)(..)(..)", "$1-$2-$3"))
+    )
 
 
 def format_iso(instant: Column | str) -> Column:

@@ -27,6 +27,12 @@ _KEY_FIELDS = ("order_id", "customer_id", "product_id")
 _FLAW = "_flaw"
 _STRICT_JSON = {"columnNameOfCorruptRecord": _FLAW, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# In well-formed JSON: a string, and the next number with everything before it.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+NEXT_JSON_NUMBER = rf'\G(?<kept>(?:[^"\d-]++|{JSON_STRING})*+)(?<number>[\d-][\d.eE+-]*+)'
+# Stands around a number while it passes through the parser as a string. Unicode keeps it out of all text.
+_MARK = "\ufdd0"
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per topic position. Applied after parsing, it shuffles only the columns in use."""
@@ -53,13 +59,45 @@ def _wire_format(part: StructType, fields: Collection[str]) -> StructType:
 def _items_one_by_one(text: Column, item: StructType) -> Column:
     """Read ``items`` so that an element that is no object becomes null instead of voiding the array."""
     sources = F.from_json(text, "items array<string>")["items"]
-    values = F.coalesce(F.from_json(text, "items array<variant>")["items"], F.array())
+    # Once no string begins with a brace, the elements that still do are the objects.
+    defused = F.from_json(F.regexp_replace(text, r'"(?:\{|\\u007[bB])', '"_'), "items array<string>")["items"]
+
+    def read(source: Column, kind: Column) -> Column:
+        return F.when(kind.startswith("{"), F.from_json(source, item, _STRICT_JSON))
+
+    return F.zip_with(sources, defused, read)
+
+
+def _text_fields(part: StructType, fields: Collection[str]) -> StructType:
+    return StructType([field for field in _wire_format(part, fields) if part[field.name].dataType == STRING])
+
+
+def _with_numbers_as_sent(order: Column, text: Column, fields: Collection[str]) -> Column:
+    """Undo that Spark spells a number in a text field anew, such as ``1.50`` as ``1.5``, which could merge ids.
+
+    Only a message with a text value that begins like JSON is read again, this time with its numbers in quotes.
+    """
+    header, customer, item = (_text_fields(part, fields) for part in (HEADER, CUSTOMER, ITEM))
+
+    def respelled(first: Column, again: Column, names: list[str]) -> Column:
+        part = first
+        for name in names:
+            unquoted = F.regexp_replace(again[name], f'"?{_MARK}([^{_MARK}]*){_MARK}"?', "$1")
+            part = part.withField(name, F.when(again[name] != first[name], unquoted).otherwise(first[name]))
+        return part
 
-    def read(source: Column, value: Column) -> Column:
-        is_object = source.startswith("{") & ~F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(is_object, F.from_json(source, item, _STRICT_JSON))
+    def restored(again: Column) -> Column:
+        items_again = F.transform(again["items"], lambda source: F.from_json(source, item))
+        items = F.zip_with(order["items"], items_again, lambda one, one_again: respelled(one, one_again, item.names))
+        person = respelled(order["customer"], again["customer"], customer.names)
+        return respelled(order, again, header.names).withField("customer", person).withField("items", items)
 
-    return F.zip_with(sources, values, read)
+    quoted = F.regexp_replace(text, NEXT_JSON_NUMBER, f'${{kept}}"{_MARK}${{number}}{_MARK}"')
+    reread = F.from_json(quoted, struct_of(struct_of(customer=customer, items=ArrayType(STRING)), header))
+    parts = ((order, header), (order["customer"], customer), (order["items"], item))
+    values = F.concat_ws("\n", F.lit(""), *(part[name] for part, texts in parts for name in texts.names))
+    is_suspect = values.rlike(r'\n(?:[-\d\[{"]|Infinity)')
+    return F.when(is_suspect, F.transform(F.array(reread), restored)[0]).otherwise(order)
 
 
 def parse_json(decoded: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
@@ -79,8 +117,9 @@ def parse_json(decoded: DataFrame, fields: Collection[str] = ALL_FIELDS) -> Data
         repaired = order.withField("items", F.coalesce(order["items"], _items_one_by_one(text, item)))
         return F.when(order[_FLAW].isNull(), order).when(is_json_object(text), repaired)
 
-    parsed = F.array(F.from_json(text, schema, _STRICT_JSON))
-    return decoded.withColumn("order", F.explode(F.transform(parsed, checked)))
+    parsed = F.transform(F.array(F.from_json(text, schema, _STRICT_JSON)), checked)
+    exact = F.transform(parsed, lambda order: _with_numbers_as_sent(order, text, fields))
+    return decoded.withColumn("order", F.explode(exact))
 
 
 def expand_order(parsed: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from orderflow.jobs.compaction import compact_messages
 from orderflow.jobs.triage import message_outcomes, triage_messages
 from orderflow.operators import flatten, parse
 from orderflow.plans.targets import folder_for, store_for
-from orderflow.schema import DOCUMENT, HEADER, ITEM, POSITION
+from orderflow.schema import CUSTOMER, DOCUMENT, HEADER, ITEM, POSITION
 from orderflow.sources.scratch import write_table
 from orderflow.sources.shop import FLAT_CUSTOMER, ShopData
 
 
-def _documents(spark: SparkSession, folder: str, *columns) -> DataFrame:
-    """Some columns of each distinct message, parsed."""
-    return parse.distinct_messages(parse.parse_orders(ShopData(spark, folder).messages).select(*POSITION, *columns))
+def _documents(spark: SparkSession, folder: str, *columns, fields: Collection[str] = parse.ALL_FIELDS) -> DataFrame:
+    """Some columns of each distinct message, of which only these ``fields`` are parsed."""
+    documents = parse.parse_orders(ShopData(spark, folder).messages, fields)
+    return parse.distinct_messages(documents.select(*POSITION, *columns))
 
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +30,8 @@ def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
 def parse_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct message's header and customer as typed columns, with its number of items."""
     n_items = F.array_size("items").cast("long").alias("n_items")
-    return _documents(spark, folder, "is_object", *HEADER.names, "customer.*", n_items)
+    fields = [*HEADER.names, *CUSTOMER.names]
+    return _documents(spark, folder, "is_object", *HEADER.names, "customer.*", n_items, fields=fields)
 
 
 def expand_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +41,8 @@ def expand_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct message's creation time as it was sent, beside the instant that it is read as."""
-    expanded = parse.expand_order(parse.parse_json(parse.decode_payload(ShopData(spark, folder).messages)))
+    decoded = parse.decode_payload(ShopData(spark, folder).messages)
+    expanded = parse.expand_order(parse.parse_json(decoded, ["created_at"]))
     times = expanded.select(*POSITION, F.col("created_at").alias("sent_as"), "created_at")
     return parse.parse_created_at(parse.distinct_messages(times))
 
@@ -54,7 +59,7 @@ def flatten_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each item of each distinct message as a struct, with its order id and its place in the message."""
-    return flatten.explode_items(_documents(spark, folder, "order_id", "items"))
+    return flatten.explode_items(_documents(spark, folder, "order_id", "items", fields=ITEM.names))
 
 
 def flatten_items(spark: SparkSession, folder: str) -> DataFrame:

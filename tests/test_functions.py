@@ -57,6 +57,13 @@ def test_iso_times_are_read_as_utc_instants(spark):
         "2025-07-01 10:15:30,5-0530": "2025-07-01T15:45:30.5",
         "2025-07-01T10:15+02": "2025-07-01T08:15",
         "2025-07-01": "2025-07-01T00:00",
+        "20250701T100000Z": "2025-07-01T10:00",
+        "20250701T101530,25-0130": "2025-07-01T11:45:30.25",
+        "2025-07-01T10Z": "2025-07-01T10:00",
+        "2025-W27-2T1015": "2025-07-01T10:15",
+        "2020W537": "2021-01-03T00:00",
+        "2026-W01-1": "2025-12-29T00:00",
+        "2024-366T23": "2024-12-31T23:00",
     }
     assert evaluate(spark, readings, "string", parse_iso("x")) == [utc(instant) for instant in readings.values()]
 
@@ -64,6 +71,7 @@ def test_iso_times_are_read_as_utc_instants(spark):
 def test_other_text_is_no_time(spark):
     texts = [None, "", "now", "2025", "10:15", "03/07/2025 10:15", "2025-02-30T10:00:00Z", "2025-13-41T25:00:00+00:00"]
     texts += ["2025-07-01T10:15:30 Europe/Paris", "2025-07-01T10:15:30Z\n"]
+    texts += ["2025-366", "2025-000", "2025-W53-1", "2025-W00-7", "2025-0701", "20251301", "2025-07-01T1", "1751364000"]
     assert evaluate(spark, texts, "string", parse_iso("x")) == [None] * len(texts)
 
 

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from orderflow.analytics.field_profile import message_field_profile
 from orderflow.operators.flatten import flatten_orders
 from orderflow.operators.parse import parse_orders, with_outcome
@@ -50,6 +52,23 @@ def test_values_are_converted_but_never_cleaned(spark):
     assert row["created_at"] == utc("2025-07-01T10:00")
 
 
+@pytest.mark.parametrize("sent", ["1.50", "1e3", "12345678.5", "-0", "1E999", '[1.50,"2.50",{"n":1e3}]'])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, sent):
+    name = 'Size 1.50, "2": \ufdd03\ufdd0'
+    documents = [order("?", status=name), order(customer=customer("?")), order(items=[7, item() | {"category": "?"}])]
+    first, second, third = parsed(spark, *(json.dumps(each).replace('"?"', sent) for each in documents))
+    assert (first["order_id"], first["status"], first["total_amount"], first["items"]) == (sent, name, 10.0, [item()])
+    assert second["customer"] == customer(sent)
+    assert third["items"] == [None, item() | {"category": sent}]
+
+
+@pytest.mark.parametrize("brace", ["{", r"\u007B"])
+def test_a_string_is_no_item_even_beside_an_item_that_repeats_a_key(spark, brace):
+    items = r'[{"product_id": "A", "product_id": "B"}, "' + brace + r'\"product_id\":\"Z\"}"]'
+    [row] = parsed(spark, json.dumps(order(items="?")).replace('"?"', items))
+    assert (row["outcome"], row["items"][0]["product_id"], row["items"][1]) == ("null_key", "B", None)
+
+
 def test_flattening_keeps_every_element_in_its_place(spark):
     documents = parse_orders(messages(spark, order(items=[item("P-1"), 5, None, item("P-1", 2)]), order(items=[])))
     lines = flatten_orders(documents).select("item_pos", "product_id", "quantity", "customer_country")
@@ -67,3 +86,9 @@ def test_field_profile_unescapes_names_and_takes_the_last_of_a_repeated_one(spar
         ("order", "items", "array", True, 1, 1),
         ("order", "status", "string", True, 2, 2),
     ]
+
+
+def test_field_profile_takes_a_message_with_very_many_keys(spark):
+    """Work that is quadratic in the keys would take a quarter of an hour here."""
+    profile = message_field_profile(messages(spark, {f"field {n}": n for n in range(100_000)}))
+    assert profile.where("json_type = 'number' AND n_values = 1").count() == 100_000
