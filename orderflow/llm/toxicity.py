@@ -31,11 +31,14 @@ _TRIGRAM_BITS = 13
 _MAX_VOCABULARY = 20_000
 _MIN_WORD_TEXTS = 20
 _CALIBRATE_ON_EVERY = 5
-_BLAME_ROUNDS = 15
+_BLAME_STEPS = 15
+# The chance that a text is marked toxic for nothing in the window, so that such texts are not learned by heart.
+_LEAK = 0.2
+_MIN_BLAME = 0.1
 _SUSPICION_SCALE = 4.0
 _WINDOWS_PER_KIND = 32
 _NETWORK_RATE = 0.01
-_EMBEDDING_RATE = 0.002
+_EMBEDDING_RATE = 0.0005
 _HARMLESS = Calibration(0.0, -np.inf)
 
 
@@ -112,25 +115,15 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_rows: int = 6000,
     max_bytes: int = 12 << 20,
-    n_rounds: int = 2,
-    n_steps: int = 150,
+    n_phases: int = 2,
+    n_steps: int = 100,
 ) -> ToxicityModel:
-    """Train on documents that ``label`` marks toxic (1) or not (0), in ``n_rounds`` of ``n_steps`` each.
+    """Train on documents that ``label`` marks toxic (1) or not (0), in ``n_phases`` of ``n_steps`` each.
 
     At most ``max_rows`` different texts of ``max_bytes`` in all are used, a fifth of them only to calibrate. Null
     labels and ids are ignored. If the texts with words do not show both labels, every score is 0.
     """
-    fitted, spared = sample_by_table(docs, labels, label, max_rows, max_bytes).split(_CALIBRATE_ON_EVERY)
-    chunks, random = _chunks(fitted), np.random.default_rng(0)
-    model = _untrained_model(chunks, random)
-    if len({toxic for encoded, marks in chunks for toxic in marks[encoded.n_words > 0]}) < 2:
-        return model
-    _train(model, chunks, n_rounds, n_steps, random)
-    held = [encoded for encoded, _ in _chunks(spared)]
-    logits = np.concatenate([model.worst_windows(encoded)[0] for encoded in held])
-    worded = np.concatenate([encoded.n_words > 0 for encoded in held])
-    calibration = Calibration.fit(logits[worded], spared.take(worded)) if worded.any() else Calibration(1.0, 0.0)
-    return replace(model, calibration=calibration)
+    return _fit(sample_by_table(docs, labels, label, max_rows, max_bytes), n_phases, n_steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,6 +135,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_results(docs, model.scores, "toxicity_score double, worst_word_no long", _BATCH_BYTES)
 
 
+def _fit(sample: Sample, n_phases: int, n_steps: int) -> ToxicityModel:
+    fitted, spared = sample.split(_CALIBRATE_ON_EVERY)
+    chunks, random = _chunks(fitted), np.random.default_rng(0)
+    model = _untrained_model(chunks, random)
+    if len({toxic for encoded, marks in chunks for toxic in marks[encoded.n_words > 0]}) < 2:
+        return model
+    _train(model, chunks, n_phases, n_steps, random)
+    held = [encoded for encoded, _ in _chunks(spared)]
+    logits = np.concatenate([model.worst_windows(encoded)[0] for encoded in held])
+    worded = np.concatenate([encoded.n_words > 0 for encoded in held])
+    calibration = Calibration.fit(logits[worded], spared.take(worded)) if worded.any() else Calibration(1.0, 0.0)
+    return replace(model, calibration=calibration)
+
+
 # Some encoded texts, and which of them are toxic.
 _Chunk = tuple[_Encoded, np.ndarray]
 
@@ -163,7 +170,7 @@ def _untrained_model(chunks: list[_Chunk], random: np.random.Generator) -> Toxic
     """A random network whose word embeddings start from how much each word is to blame for toxic labels.
 
     The blame is that of a noisy-or model, fitted by expectation maximization: a toxic text shares one unit among
-    its words, and a word must earn more than one unit. Without this start, training would spend most of its time
+    its words, and a word that earns little is cleared. Without this start, training would spend most of its time
     searching hundreds of words per text for the few that matter.
     """
     uses, n_texts = [], 0
@@ -177,10 +184,10 @@ def _untrained_model(chunks: list[_Chunk], random: np.random.Generator) -> Toxic
     n_uses = np.bincount(words, minlength=len(hashes))
     words, texts = words[toxic], texts[toxic]
     suspicion = (np.bincount(words, minlength=len(hashes)) / (n_uses + 2)) ** 8
-    for _ in range(_BLAME_ROUNDS):
+    for _ in range(_BLAME_STEPS):
         explained = -np.expm1(np.bincount(texts, np.log1p(-suspicion[words])) - 0.01)
         blame = np.bincount(words, suspicion[words] / explained[texts], len(hashes))
-        suspicion = np.maximum(blame - 1, 0) / (n_uses + 1)
+        suspicion = np.maximum(blame - _MIN_BLAME, 0) / (n_uses + 1)
 
     known = np.lexsort((-n_uses, -suspicion))[:_MAX_VOCABULARY]
     known = known[(suspicion[known] > 0) | (n_uses[known] >= _MIN_WORD_TEXTS)]
@@ -196,13 +203,17 @@ def _first_suspects(model: ToxicityModel, encoded: _Encoded) -> np.ndarray:
     return _peaks(len(encoded.n_words), owners_of(encoded.n_words), suspicion, ranges(0, encoded.n_words))[1]
 
 
-def _train(model: ToxicityModel, chunks: list[_Chunk], n_rounds: int, n_steps: int, random: np.random.Generator) -> None:
+def _train(
+    model: ToxicityModel, chunks: list[_Chunk], n_phases: int, n_steps: int, random: np.random.Generator
+) -> None:
     """Fit windows around the suspects of toxic and harmless texts, and around random words of harmless ones."""
     rates = dict.fromkeys(model.parameters, _NETWORK_RATE) | dict.fromkeys(("words", "trigrams"), _EMBEDDING_RATE)
     optimizer = Adam(rates)
     sizes = np.array([np.count_nonzero(encoded.n_words) for encoded, _ in chunks])
-    for round_no in range(n_rounds):
-        suspects = [model.worst_windows(encoded)[1] if round_no else _first_suspects(model, encoded) for encoded, _ in chunks]
+    for phase_no in range(n_phases):
+        suspects = [
+            model.worst_windows(encoded)[1] if phase_no else _first_suspects(model, encoded) for encoded, _ in chunks
+        ]
         for chunk_no in random.choice(len(chunks), n_steps, p=sizes / sizes.sum()):
             encoded, toxic = chunks[chunk_no]
             pools = [np.flatnonzero(kind & (encoded.n_words > 0)) for kind in (toxic, ~toxic, ~toxic)]
@@ -219,7 +230,8 @@ def _gradients(model: ToxicityModel, distinct: Words, codes: np.ndarray, toxic:
     words = distinct.take(used[used < len(distinct)])
     vectors = model.embed(words)
     run = Pass(model.parameters, vectors[slots].swapaxes(1, 2), training=True)
-    gradients, by_inputs = run.gradients((sigmoid(run.logits) - toxic) / len(toxic))
+    chances = sigmoid(run.logits)
+    gradients, by_inputs = run.gradients((chances - toxic * chances / (chances + _LEAK * (1 - chances))) / len(toxic))
 
     by_vector = _sum_rows(slots.ravel(), by_inputs.swapaxes(1, 2).reshape(slots.size, -1), len(vectors))[:-1]
     by_trigram = (by_vector[:, _WORD_FEATURES:] / words.lengths[:, None]).repeat(words.lengths, axis=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from orderflow.operators.joins import lookup
 # No single text may take more than this share of a sample's bytes.
 _MAX_TEXT_SHARE = 0.25
 _NEWTON_STEPS = 200
-_RIDGE = 1e-6
+# The weight, in texts, of the belief that the curve is flat. It keeps a perfect split finite.
+_RIDGE_TEXTS = 0.01
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,10 @@ def _draw(docs: DataFrame, examples: DataFrame, max_rows: int, max_bytes: int) -
     chosen = drawn.orderBy(turn, "text_key", "label").limit(max_rows).toArrow().to_pandas()
     chosen = chosen[chosen["n_bytes"].cumsum() <= max_bytes].sort_values(["text_key", "label"])
 
-    wanted = docs.where(F.xxhash64("text").isin(chosen["text_key"].tolist()))
-    fetched = wanted.select(F.xxhash64("text").alias("key"), text_bytes().alias("text")).distinct().toArrow()
-    texts = dict(zip(fetched["key"].to_pylist(), fetched["text"].to_pylist()))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"text_key": chosen["text_key"].to_numpy()})))
+    keyed = docs.select(*key_columns(), text_bytes().alias("text")).drop("doc_id")
+    fetched = keyed.join(wanted, "text_key", "left_semi").distinct().toArrow()
+    texts = dict(zip(fetched["text_key"].to_pylist(), fetched["text"].to_pylist()))
     weights = chosen["class_size"] / chosen.groupby("label")["text_key"].transform("size")
     return Sample(
         np.array([texts[key] for key in chosen["text_key"]], object), chosen["label"].to_numpy(), weights.to_numpy()
@@ -93,17 +96,15 @@ class Calibration:
 
     @classmethod
     def fit(cls, values: np.ndarray, sample: Sample) -> Calibration:
-        """Fit to a sample's labels, weighted back to the corpus. Softened targets keep a perfect split finite."""
-        positive = sample.labels == 1
-        targets = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
-        weights = sample.weights / sample.weights.sum()
+        """Fit to a sample's labels, weighted back to the corpus, by damped Newton steps."""
+        weights, ridge = sample.weights / sample.weights.sum(), _RIDGE_TEXTS / len(sample)
         centre, spread = float(values.mean()), float(values.std()) or 1.0
         inputs = np.column_stack([(values - centre) / spread, np.ones(len(values))])
         line = np.zeros(2)
         for _ in range(_NEWTON_STEPS):
             chances = sigmoid(inputs @ line)
-            gradient = inputs.T @ (weights * (chances - targets)) + _RIDGE * line
-            curvature = (inputs.T * (weights * chances * (1 - chances))) @ inputs + _RIDGE * np.eye(2)
+            gradient = inputs.T @ (weights * (chances - sample.labels)) + ridge * line
+            curvature = (inputs.T * (weights * chances * (1 - chances))) @ inputs + ridge * np.eye(2)
             step = np.linalg.solve(curvature, gradient)
             line -= step / max(1.0, np.abs(step).max())
         return cls(float(line[0] / spread), float(line[1] - line[0] * centre / spread))
