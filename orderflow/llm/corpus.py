@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderflow.functions.columns import quoted
 from orderflow.llm.arrays import slices_within
 from orderflow.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def attach(docs: DataFrame, found: DataFrame, outputs: Mapping[str, Column], als
     pairs = [("doc_id", "doc_id"), (text_key, "text_key"), *zip(also_on, also_on)]
     matches = [F.col(f"docs.{ours}").eqNullSafe(F.col(f"found.{theirs}")) for ours, theirs in pairs]
     joined = docs.withColumn(text_key, F.xxhash64("text")).alias("docs").join(found.alias("found"), matches, "left")
-    columns = {name.lower(): F.col("docs.`" + name.replace("`", "``") + "`") for name in docs.columns}
+    columns = {name.lower(): F.col(f"docs.{quoted(name)}") for name in docs.columns}
     return joined.select(*(columns | {name: column.alias(name) for name, column in outputs.items()}).values())
 
 

@@ -69,7 +69,8 @@ def find_benchmark_items(
     passes = []
     for block_no in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block_no).toArrow()
-        index = _ItemIndex.of(block["item_id"].to_pylist(), block["text"].to_pylist(), shingle_words, threshold, n_hashes)
+        item_ids, texts = block["item_id"].to_pylist(), block["text"].to_pylist()
+        index = _ItemIndex.of(item_ids, texts, shingle_words, threshold, n_hashes)
         fields = "items array<struct<item_id: long, containment: double>>"
         searched = with_text_results(docs.select(*key_columns(), "text"), index.search, fields)
         hits = searched.where(F.size("items") > 0).select(*KEY, "items").distinct()
@@ -112,7 +113,8 @@ class _ItemIndex:
         multipliers = scramble(np.arange(n_hashes)) | 1
         hashes, counts = _shingle_hashes(split, shingle_words)
         items = np.flatnonzero(counts)
-        signatures = np.array([np.minimum.reduceat(hashes * factor, bounds_of(counts)[items]) for factor in multipliers])
+        firsts = bounds_of(counts)[items]
+        signatures = np.array([np.minimum.reduceat(hashes * factor, firsts) for factor in multipliers])
         sizes = [len(_shingles(item_words[item].split(), shingle_words)) for item in items]
         stretches = np.array([min(1 << (size.bit_length() - 1), _LONGEST_STRETCH) for size in sizes], np.int64)
         classes = {
@@ -149,7 +151,8 @@ class _ItemIndex:
                     least = np.minimum(least[::2], least[1::2])
                 signature_nos = size_class.signatures.get_indexer(least.ravel())
                 hits = np.flatnonzero(signature_nos >= 0)
-                for text_no, signature_no in set(zip(owners[hits % len(owners)].tolist(), signature_nos[hits].tolist())):
+                hit_texts = owners[hits % len(owners)]
+                for text_no, signature_no in set(zip(hit_texts.tolist(), signature_nos[hits].tolist())):
                     candidates[text_no].update(size_class.items_with(signature_no))
         return candidates
 

@@ -81,7 +81,8 @@ class LanguageModel:
 
     def features(self, words: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Rows of ``weights``: affixes and lexicon class for each word, and n-grams for each of its characters."""
-        of_words = [*words.affixes(_LONGEST_AFFIX), scramble(self.lexicon_classes[self.lexicon.get_indexer(words.hashes)])]
+        classes = self.lexicon_classes[self.lexicon.get_indexer(words.hashes)]
+        of_words = [*words.affixes(_LONGEST_AFFIX), scramble(classes)]
         of_characters = [words.character_grams(size) for size in _GRAM_SIZES]
         return [self._rows(hashes) for hashes in of_words], [self._rows(hashes) for hashes in of_characters]
 
@@ -89,7 +90,8 @@ class LanguageModel:
         return ((hashes >> 32) * len(self.weights) >> 32).view(np.int64)
 
     def word_scores(self, words: Words) -> np.ndarray:
-        of_words, of_characters = (sum(self.weights.take(rows, axis=0) for rows in kind) for kind in self.features(words))
+        kinds = self.features(words)
+        of_words, of_characters = (sum(self.weights.take(rows, axis=0) for rows in kind) for kind in kinds)
         return of_words + words.sum_by_word(of_characters)
 
     def identify(self, texts: Sequence[bytes]) -> list:
@@ -99,7 +101,8 @@ class LanguageModel:
         distinct, codes = split.words.distinct()
         chances, _ = forward_backward(self.word_scores(distinct).take(codes, axis=0), split.n_words, self.transitions)
         owners = owners_of(split.n_words)
-        shares = np.array([np.bincount(owners, column, len(texts)) for column in chances.T]) / np.maximum(split.n_words, 1)
+        shares = np.array([np.bincount(owners, column, len(texts)) for column in chances.T])
+        shares /= np.maximum(split.n_words, 1)
         names = pa.array([*self.languages, UNDETERMINED])
         predicted = names.take(np.where(split.n_words > 0, shares.argmax(axis=0), len(self.languages)))
         return [predicted, np.minimum(shares.max(axis=0), 1.0), _spans(split, owners, chances.argmax(axis=1), names)]
@@ -180,11 +183,13 @@ def _train(model: LanguageModel, words: Words, labels: np.ndarray, n_steps: int)
         chances, expected_moves = forward_backward(model.word_scores(batch), lengths, model.transitions)
 
         of_words, of_characters = model.features(batch)
-        errors = [truth - chances] * len(of_words) + [(truth - chances).repeat(batch.lengths, axis=0)] * len(of_characters)
+        error = truth - chances
+        errors = [error] * len(of_words) + [error.repeat(batch.lengths, axis=0)] * len(of_characters)
         codes, rows = pd.factorize(np.concatenate(of_words + of_characters))
         gradient = np.column_stack([np.bincount(codes, column) for column in np.concatenate(errors).T])
         _ascend(model.weights, weight_squares, rows, gradient)
-        _ascend(model.transitions, transition_squares, slice(None), truth[follows - 1].T @ truth[follows] - expected_moves)
+        true_moves = truth[follows - 1].T @ truth[follows]
+        _ascend(model.transitions, transition_squares, slice(None), true_moves - expected_moves)
 
 
 def _ascend(values: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:

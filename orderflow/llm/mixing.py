@@ -26,7 +26,12 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, odds: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 3,
+    odds: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document a mix takes. Also adds ``size``, ``source_size`` and ``target``.
 
@@ -76,14 +81,15 @@ def _allocate(units: DataFrame, weights: DataFrame, share: float, max_copies: in
     while True:
         is_full = weight * level >= ceiling
         unplaced = F.sum(size) * share - F.sum(F.when(is_full, ceiling).otherwise(0))
-        now_full, raised = sources.agg(F.count_if(is_full), F.try_divide(unplaced, F.sum(F.when(~is_full, weight)))).first()
+        open_weight = F.sum(F.when(~is_full, weight))
+        now_full, raised = sources.agg(F.count_if(is_full), F.try_divide(unplaced, open_weight)).first()
         if now_full == n_full or raised is None:
             break
         level, n_full = max(level, raised), now_full
 
     target = F.least(weight * level, ceiling.cast("double"))
     whole = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)).cast("int")
-    return sources.select("source", size, target.alias("target"), whole.alias("whole_copies"), (target - whole * size).alias("quota"))
+    return sources.withColumns({"target": target, "whole_copies": whole, "quota": target - whole * size}).drop("weight")
 
 
 def _draw(ranked: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words ``taken`` from each document for a mix as large as the corpus, with sources weighted 5, 2, 1 in turn."""
+    """The words ``taken`` from each document for a mix of the corpus's size, with sources weighted 5, 2, 1."""
     docs = read_table(spark, sf_dir, "documents")
     mixed = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", F.expr("size * copies AS taken"), "copies", "source")
@@ -103,7 +103,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return scan_secrets(read_table(spark, sf_dir, "documents")).select(
         "doc_id",

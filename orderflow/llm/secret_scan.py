@@ -15,14 +15,17 @@ PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "literal")
 
 # A keyword with its value, a cloud access key id, and a long hexadecimal number.
-_ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
+)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _MIN_SECRET_LENGTH = 6
 
 # How strongly the words of a name suggest a secret. The first pattern that fits decides.
 _SENSITIVITY = (
-    (re.compile(r"\b(public|example|dummy|max|min)\b|\b(name|file|path|dir|url|type|count|length|size|label|hint|id)$"), 0.0),
+    (re.compile(r"\b(public|example|dummy|max|min)\b"), 0.0),
+    (re.compile(r"\b(name|file|path|dir|url|type|count|length|size|label|hint|id)$"), 0.0),
     (re.compile(r"pass(word|wd|phrase)|secret\b|\b(api|access|private|signing|encryption|master) ?key\b"), 1.0),
     (re.compile(r"token\b|\b(pwd|pass|credentials?|authorization|bearer)\b"), 0.9),
     (re.compile(r"\b(auth|key|salt|cookie|session|signature)\b"), 0.55),
@@ -68,8 +71,8 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 def find_secrets(text: str, min_score: float) -> list[tuple[str, int, int, str | None, float]]:
     """The spans of one text."""
     has_operator = "=" in text or ":" in text or ">" in text
-    assigned = [match for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_SECRET_LENGTH] if has_operator else []
-    spans = [("assign", *match.span(), match[1], 1.0) for match in assigned]
+    assigned = _ASSIGN.finditer(text) if has_operator else []
+    spans = [("assign", *match.span(), match[1], 1.0) for match in assigned if len(match[2]) >= _MIN_SECRET_LENGTH]
     spans += [("access", *match.span(), None, 1.0) for match in _ACCESS.finditer(text)]
     spans += [("hex", *match.span(), None, 1.0) for match in _HEX.finditer(text)]
     spans += _sensitive_literals(text, min_score) if has_operator else []

@@ -88,7 +88,7 @@ def _fingerprints(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, max_bucket_variants: int) -> DataFrame:
-    """Links (``src``, ``dst``) with the same components as all pairs of distinct ``node`` values within the distance."""
+    """Links (``src``, ``dst``) that connect distinct ``node`` values just as all pairs within the distance do."""
     radius = (max_distance + 1) // 2
     n_buckets = nodes.count() * _ball_size(_BITS, radius) * _HEADROOM // max_bucket_variants
     free = max(_BITS - n_buckets.bit_length(), 0)
@@ -123,7 +123,7 @@ def _cut_finer(bundles: DataFrame, formerly_free: int, free: int, radius: int) -
     """Fix all but the lowest ``free`` bits of the variants. ``bucket`` holds the fixed bits, ``flips`` the changed."""
     balls = [",".join(f"{mask}L" for mask in _ball(range(free, formerly_free), left)) for left in range(radius, -1, -1)]
     more_flips = F.expr("array(" + ",".join(f"array({ball})" for ball in balls) + ")")[F.bit_count("flips")]
-    finer = bundles.select("node", "flips", F.explode(more_flips).alias("more")).selectExpr("node", "flips | more AS flips")
+    finer = bundles.withColumn("more", F.explode(more_flips)).selectExpr("node", "flips | more AS flips")
     fixed_bits = -(1 << free) if free < _BITS else 0
     return finer.withColumns({"bucket": F.expr("node ^ flips").bitwiseAND(F.lit(fixed_bits)), "free": F.lit(free)})
 
