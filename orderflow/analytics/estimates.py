@@ -12,7 +12,6 @@ from orderflow.functions.columns import is_finite
 from orderflow.functions.utc import utc_day, utc_month
 from orderflow.operators.joins import join_groups, lookup
 from orderflow.operators.ordered import OrderedGroups, top_per_group
-from orderflow.sources.scratch import materialize
 
 # HyperLogLog sketches with 2^14 registers err by about 0.8%.
 _SKETCH_BITS = 14
@@ -62,7 +61,7 @@ def approx_category_overlap(orders: DataFrame, order_items: DataFrame, catalog:
     """
     categories = catalog.select("product_id", "category").dropna()
     lines = lookup(order_items.select("order_id", "product_id"), categories, "product_id", "inner")
-    purchases = lookup(lines, orders.select("order_id", "customer_id").dropna(), "order_id", "inner")
+    purchases = lines.join(orders.select("order_id", "customer_id").dropna(), "order_id")
     sketches = purchases.groupBy("category").agg(_customer_sketch())
     numbered = OrderedGroups.of(sketches, [], ["category"]).with_running_sum("number", F.lit(1)).rows()
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number")
@@ -77,14 +76,11 @@ def approx_category_overlap(orders: DataFrame, order_items: DataFrame, catalog:
 def scatter_sample(order_items: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Up to ``size`` item rows of each category, drawn with equal chance, and the rows that each stands for.
 
-    Each row gets a lot between 0 and 1 from the hash of its key, so row order does not matter, and
-    the smallest lots are drawn. Only lots low enough to admit about ``2 * size + 100`` rows are sorted;
-    the chance that these are too few is below 1e-40.
+    Each row gets a lot from the hash of its key, so row order does not matter, and the smallest lots are drawn.
     """
     columns = ["order_id", "product_id", "category", "unit_price", "quantity"]
     eligible = order_items.where(F.col("quantity").isNotNull() & is_finite("unit_price")).select(*columns)
-    sized = join_groups(eligible, materialize(eligible.groupBy("category").count(), "categories"), ["category"])
-    lots = sized.withColumn("lot", F.xxhash64(F.lit(seed), "order_id", "product_id") / 2.0**64 + 0.5)
-    low_lots = lots.where(F.col("lot") * F.col("count") <= 2 * size + 100)
-    drawn = top_per_group(low_lots, ["category"], [F.asc("lot"), F.asc("order_id"), F.asc("product_id")], size)
-    return drawn.select(*columns, F.greatest(F.col("count") / size, F.lit(1.0)).alias("weight"))
+    lots = eligible.withColumn("lot", F.xxhash64(F.lit(seed), "order_id", "product_id"))
+    drawn = top_per_group(lots, ["category"], [F.asc("lot"), F.asc("order_id"), F.asc("product_id")], size)
+    sized = join_groups(drawn, eligible.groupBy("category").count(), ["category"])
+    return sized.select(*columns, F.greatest(F.col("count") / size, F.lit(1.0)).alias("weight"))

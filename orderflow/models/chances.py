@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
@@ -17,9 +18,8 @@ from orderflow.functions.utc import DAY, micros_between, midnight
 from orderflow.operators.joins import lookup, partitions_for
 from orderflow.sources.scratch import cached, materialize, materialize_with
 
-# A category's value gets a weight of its own from this share of the training rows on, so it has 200 at most.
-_MIN_VALUE_SHARE = 0.005
-_GRID_STEP = 0.125
+# The rate of a category's value is weighed against this many imagined rows at the overall rate.
+_PRIOR_ROWS = 20
 
 
 def log_size(value: Column | str) -> Column:
@@ -36,34 +36,47 @@ def predict_chance(
 ) -> DataFrame:
     """Fit a logistic regression of the boolean ``label`` on ``training``, and add ``chance`` to ``scored``.
 
-    ``numbers`` must be finite and of modest range, such as logarithms; ``categories`` name text
-    columns. The fit makes many passes, so training rows are first rounded to a grid and equal ones
-    merged into one weighted example. Where they do not show both outcomes, everyone gets their
-    smoothed rate. The fitted model is applied as a plain expression, which needs no vectors.
+    ``numbers`` must be finite and of modest range, such as logarithms. ``categories`` name text
+    columns, each of which enters as the effect of its value on the label's rate. The model thus has a
+    fixed size however many values there are. Where the training rows do not show both outcomes,
+    everyone gets their smoothed rate. The fitted model is applied as a plain expression.
     """
-    rounded = [(F.rint(value / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in numbers.items()]
-    merged = training.groupBy(F.col(label).cast("int").alias("label"), *categories, *rounded).count()
+    exact = [value.alias(name) for name, value in numbers.items()]
+    merged = training.groupBy(F.col(label).cast("int").alias("label"), *categories, *exact).count()
     examples, seen = materialize_with(merged, "examples", n_rows="sum(count)", n_positive="sum(count * label)")
     n_rows, n_positive = seen["n_rows"] or 0, seen["n_positive"] or 0
     if n_positive in (0, n_rows):
         return scored.withColumn("chance", F.lit((n_positive + 1) / (n_rows + 2)))
-    features = [*map(F.col, numbers), *_indicators(examples, categories, n_rows * _MIN_VALUE_SHARE)]
-    spread = examples.repartition(partitions_for(examples), *examples.columns)
+    effects = _effects(examples, categories, n_positive / n_rows)
+    features = [*map(F.col, numbers), *(or_zero(f"{name}_effect") for name in categories)]
+    spread = _with_effects(examples, effects).repartition(partitions_for(examples), *examples.columns)
     with cached(spread.select("label", "count", array_to_vector(F.array(*features)).alias("features"))) as vectors:
         model = LogisticRegression(weightCol="count", regParam=min(0.1, 10 / n_rows), tol=1e-4).fit(vectors.rows)
     # The last digits of a fit depend on the order in which its tasks finish.
     intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
     log_odds = sum((feature * weight for feature, weight in zip(features, weights)), intercept)
-    return scored.withColumns(numbers).select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias("chance"))
+    described = _with_effects(scored, effects).withColumns(numbers)
+    return described.select(*scored.columns, (1 / (1 + F.exp(-log_odds))).alias("chance"))
 
 
-def _indicators(examples: DataFrame, categories: Sequence[str], min_rows: float) -> list[Column]:
-    """One 0 or 1 feature for each common value of each category."""
+def _effects(examples: DataFrame, categories: Sequence[str], overall: float) -> dict[str, DataFrame]:
+    """For every ``value`` of each category, how far it moves the log odds. The rarer it is, the less it may."""
     if not categories:
-        return []
-    values = examples.unpivot("count", list(categories), "name", "value")
-    common = values.groupBy("name", "value").agg(F.sum("count").alias("n")).where(F.col("n") >= min_rows)
-    return [F.col(row.name).eqNullSafe(row.value).cast("double") for row in sorted(common.collect(), key=repr)]
+        return {}
+    n = F.sum("count")
+    rate = overall + (F.sum(F.col("count") * F.col("label")) / n - overall) * (n - 1) / (n + _PRIOR_ROWS)
+    effect = F.ln(rate / (1 - rate)) - math.log(overall / (1 - overall))
+    values = examples.unpivot(["label", "count"], [F.array(name).alias(name) for name in categories], "name", "value")
+    effects = materialize(values.groupBy("name", "value").agg(effect.alias("effect")), "effects")
+    return {name: effects.where(F.col("name") == name).drop("name") for name in categories}
+
+
+def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Values are joined inside arrays, where null matches null."""
+    for name, values in effects.items():
+        keyed = rows.withColumn("_value", F.array(name))
+        rows = lookup(keyed, values.toDF("_value", f"{name}_effect"), "_value").drop("_value")
+    return rows
 
 
 def cancellation_risk(customers: DataFrame, orders: DataFrame, order_items: DataFrame, cutoff: date) -> DataFrame:

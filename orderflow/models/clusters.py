@@ -11,20 +11,17 @@ from pyspark.sql import functions as F
 
 from orderflow.analytics.customers import recency_frequency_spend
 from orderflow.functions.money import to_amount
-from orderflow.sources.scratch import materialize_with
+from orderflow.operators.joins import partitions_for
+from orderflow.sources.scratch import cached, materialize, materialize_with
 
 _MEASURES = ("recency_days", "n_orders", "spend")
-# Widths of a grid cell, in standard deviations. The first that gives enough cells is used.
-_CELL_WIDTHS = (0.05, 1e-4, 1e-12)
-_MIN_CELLS = 100
 
 
 def customer_clusters(orders: DataFrame, as_of: date, n_clusters: int = 4, n_starts: int = 3) -> DataFrame:
     """Divide customers into clusters by the standardized logarithms of their recency, orders and spend.
 
-    K-means makes many passes, so it runs on a fine grid of weighted cell means, whose size hardly
-    grows with the number of customers. The best of ``n_starts`` runs is kept, and every customer
-    then goes to the nearest of its centres.
+    K-means runs on all distinct points, each weighted by its number of customers. The best of
+    ``n_starts`` runs is kept, and every customer then goes to the nearest of its centres.
     """
     spend = to_amount(F.greatest("cents", F.lit(0)))
     measured = recency_frequency_spend(orders, as_of).withColumn("spend", spend).drop("cents")
@@ -34,24 +31,15 @@ def customer_clusters(orders: DataFrame, as_of: date, n_clusters: int = 4, n_sta
     if not varying:
         return customers.withColumn("cluster", F.lit(0))
     point = [(F.log1p(name) - seen[f"avg_{name}"]) / seen[f"stddev_pop_{name}"] for name in varying]
-    grid = _grid(customers, point).withColumn("features", array_to_vector("mean"))
-    k_means = KMeans(k=n_clusters, weightCol="weight", maxIter=100, tol=2e-3)
-    runs = [k_means.fit(grid, {k_means.seed: seed}) for seed in range(n_starts)]
+    points = materialize(customers.groupBy(F.array(*point).alias("point")).count(), "points")
+    spread = points.repartition(partitions_for(points), "point")
+    k_means = KMeans(k=n_clusters, weightCol="count", maxIter=100, tol=2e-3)
+    with cached(spread.select(array_to_vector("point").alias("features"), "count")) as vectors:
+        runs = [k_means.fit(vectors.rows, {k_means.seed: seed}) for seed in range(n_starts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
     return customers.withColumn("cluster", _nearest(point, sorted(centre.tolist() for centre in best.clusterCenters())))
 
 
-def _grid(customers: DataFrame, point: list[Column]) -> DataFrame:
-    """The ``mean`` and the ``weight`` of the points in each occupied cell."""
-    summary = [F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")]
-    for width in _CELL_WIDTHS:
-        cells = customers.groupBy(*(F.floor(axis / width) for axis in point)).agg(*summary)
-        grid, seen = materialize_with(cells.select("mean", "weight"), "grid", n_cells="count(*)")
-        if seen["n_cells"] >= _MIN_CELLS:
-            break
-    return grid
-
-
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -14,21 +14,20 @@ from orderflow.functions.utc import HOUR, midnight
 from orderflow.sources.scratch import materialize
 
 
-def hourly_order_forecast(orders: DataFrame, cutoff: date, n_weeks: int = 26) -> DataFrame:
-    """The 168 hours from ``cutoff`` with their ``forecast``, learned from the ``n_weeks`` before it.
+def hourly_order_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
+    """The 168 hours from ``cutoff`` with their ``forecast``, learned from all orders before it.
 
     A forecast is the trend of the weekly level, times the weekday's factor, times the hour's share
     of a day. Levels and factors are medians, so sales peaks and outages do not carry over.
     ``n_orders`` and ``last_week`` are the true counts then and a week earlier, for evaluating the model.
     """
     start = int(midnight(cutoff).timestamp()) // 3600
-    since, until = midnight(cutoff - timedelta(weeks=n_weeks)), midnight(cutoff + timedelta(weeks=1))
-    recent = orders.where((F.col("created_at") >= since) & (F.col("created_at") < until))
+    known = orders.where(F.col("created_at") < midnight(cutoff + timedelta(weeks=1)))
     # From here on there is one row per hour at most, and ``offset`` counts hours from the cutoff.
     offset = F.col("offset")
-    counts = materialize(hourly_counts(recent).select((F.col("hour_no") - start).alias("offset"), "n_orders"), "hours")
+    counts = materialize(hourly_counts(known).select((F.col("hour_no") - start).alias("offset"), "n_orders"), "hours")
     history = counts.where(offset < 0)
-    days = _with_weekday_factors(_daily_totals(history, 7 * n_weeks))
+    days = _with_weekday_factors(_daily_totals(history))
     factors = days.select("weekday", "factor").distinct()
     by_hour = history.groupBy(F.pmod(offset, F.lit(24)).alias("hour_of_day")).agg(F.sum("n_orders").alias("n"))
     shares = by_hour.select("hour_of_day", ratio("n", history.agg(F.sum("n_orders")).scalar()).alias("share"))
@@ -46,10 +45,11 @@ def hourly_order_forecast(orders: DataFrame, cutoff: date, n_weeks: int = 26) ->
     return hours.select(hour.alias("hour"), "n_orders", "last_week", F.round(forecast, 6).alias("forecast"))
 
 
-def _daily_totals(history: DataFrame, n_days: int) -> DataFrame:
-    """``n`` for every ``day`` since the first with orders, empty ones included. Day -1 is the last."""
+def _daily_totals(history: DataFrame) -> DataFrame:
+    """``n`` for every ``day`` of the weeks with orders, from the first order on. Day -1 is the last."""
     busy = history.selectExpr("floor(offset / 24) AS day", "n_orders")
-    calendar = history.sparkSession.range(-n_days, 0, numPartitions=1).selectExpr("id AS day", "0 AS n_orders")
+    weeks = busy.selectExpr("day - pmod(day, 7) AS first_day").distinct()
+    calendar = weeks.selectExpr("explode(sequence(first_day, first_day + 6)) AS day", "0 AS n_orders")
     every_day = calendar.where(F.col("day") >= busy.agg(F.min("day")).scalar()).unionByName(busy)
     return every_day.groupBy("day").agg(F.sum("n_orders").alias("n"))
 
@@ -61,6 +61,9 @@ def _with_weekday_factors(days: DataFrame) -> DataFrame:
 
 
 def _next_level(days: DataFrame) -> DataFrame:
-    """The level of week 0: on the line through the weeks' levels, or their mean if they are too few for one."""
-    weeks = days.groupBy("week").agg(F.median(ratio("n", "factor")).alias("level"))
+    """The level of week 0: on the line through the weeks' levels, or their mean if they are too few for one.
+
+    A week that is mostly empty has no level: it is an outage, or holds a stray date that would tilt the line.
+    """
+    weeks = days.groupBy("week").agg(F.nullifzero(F.median(ratio("n", "factor"))).alias("level"))
     return weeks.selectExpr("greatest(IF(count(level) >= 4, regr_intercept(level, week), avg(level)), 0)")

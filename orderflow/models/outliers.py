@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,34 +10,28 @@ from orderflow.functions.utc import HOUR, period_number
 from orderflow.operators.joins import lookup
 from orderflow.sources.scratch import materialize
 
-# A trait's bins are whole numbers up to this magnitude, so its histogram has a fixed largest size.
-_MAX_BIN = 500
-_MISSING_BIN = _MAX_BIN + 1
-
 
 def unusual_order_scores(customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Give each order a ``score``, 0 if it is as usual as can be, and its most unusual trait as ``reason``.
 
     This is the histogram-based outlier score (Goldstein and Dengel, 2012). Every trait of an order
     falls in a bin, and adds the logarithm of how much rarer that bin is than the trait's most
-    common one. It needs no labels, and a missing value is simply one more bin.
+    common one. Each value of a code is a bin of its own, and so is a missing value. No labels are needed.
     """
     binned = materialize(_binned_traits(customers, orders, order_items), "traits")
-    traits = binned.columns[2:]
-    histograms = defaultdict(dict)
-    for trait, bin_no, count in binned.unpivot([], traits, "trait", "bin").groupBy("trait", "bin").count().collect():
-        histograms[trait][bin_no] = count
-    rated = binned.withColumns({trait: _surprise(trait, histograms[trait]) for trait in traits})
-    named = [F.struct(F.col(trait).alias("size"), F.lit(trait).alias("name")) for trait in traits]
-    strongest = F.greatest(*named)
-    reason = F.when(strongest["size"] > 0, strongest["name"])
-    return rated.select("order_id", "customer_id", sum(map(F.col, traits)).alias("score"), reason.alias("reason"))
-
-
-def _surprise(trait: str, histogram: dict[int, int]) -> Column:
-    commonest_first = sorted(histogram.items(), key=lambda entry: -entry[1]) or [(0, 1)]
-    entries = ", ".join(f"{bin_no}, {math.log(commonest_first[0][1] / count)!r}D" for bin_no, count in commonest_first)
-    return F.expr(f"map({entries})[{trait}]")
+    # Bins are joined inside a struct, where null matches null.
+    observed = binned.unpivot(["order_id", "customer_id"], None, "trait", "value").select(
+        "order_id", "customer_id", F.struct("trait", "value").alias("bin")
+    )
+    histograms = observed.groupBy("bin", "bin.trait").count()
+    commonest = histograms.groupBy("trait").agg(F.max("count").alias("most"))
+    surprises = histograms.join(commonest, "trait").selectExpr("bin", "ln(most / count) AS surprise")
+    strongest = F.max(F.struct("surprise", "bin.trait"))
+    return (
+        lookup(observed, materialize(surprises, "surprises"), "bin")
+        .groupBy("order_id", "customer_id")
+        .agg(F.sum("surprise").alias("score"), F.when(strongest["surprise"] > 0, strongest["trait"]).alias("reason"))
+    )
 
 
 def _log(amount: Column | str) -> Column:
@@ -68,9 +59,6 @@ def _binned_traits(customers: DataFrame, orders: DataFrame, order_items: DataFra
     people = habits.join(customers.select("customer_id", "age", F.lit(True).alias("is_known")), "customer_id", "left")
     described = lookup(sized, people, "customer_id").join(baskets, "order_id", "left")
 
-    def code(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(_MAX_BIN))
-
     # Against the customer's other orders; someone with too few of them has no habit to break.
     from_habit = F.expr("IF(n_amounts > 3, coalesce(log_amount - (log_sum - log_amount) / (n_amounts - 1), 0), 0)")
     traits = {
@@ -82,10 +70,6 @@ def _binned_traits(customers: DataFrame, orders: DataFrame, order_items: DataFra
         "price": 4 * F.col("price_deviation"),
         "hour_of_day": F.pmod(period_number("created_at", HOUR), F.lit(24)),
         "customer_record": F.when(F.isnull("is_known"), 2).when(~F.col("age").between(16, 110), 1).otherwise(0),
-        "currency": code("currency"),
-        "channel": code("channel"),
-        "payment_method": code("payment_method"),
     }
-    measured = described.select("order_id", "customer_id", *(value.alias(name) for name, value in traits.items()))
-    binned = "CAST(IF({0} IS NULL, {1}, greatest(-{2}, least({2}, rint({0})))) AS int)"
-    return measured.withColumns({name: F.expr(binned.format(name, _MISSING_BIN, _MAX_BIN)) for name in traits})
+    bins = [F.rint(value).cast("long").cast("string").alias(name) for name, value in traits.items()]
+    return described.select("order_id", "customer_id", *bins, "currency", "channel", "payment_method")

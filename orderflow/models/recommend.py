@@ -1,92 +1,62 @@
-"""Product recommendations from joint purchases."""
+"""Product recommendations from what all customers bought."""
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.analytics.customers import dated_orders
 from orderflow.functions.utc import midnight
-from orderflow.operators.baskets import pair_counts
-from orderflow.operators.joins import lookup, partitions_for
+from orderflow.operators.joins import lookup, union_all
 from orderflow.operators.ordered import OrderedGroups, top_per_group
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, materialize_with
 
-# Evidence is weighed against this many imagined purchases that follow popularity alone.
-_PRODUCT_PRIOR = 50
-_CUSTOMER_PRIOR = 3
-# Affinities are whole numbers of this unit, so their sums do not depend on the order of the rows.
-_UNIT = 1e-9
+_PURCHASES_PER_BLOCK = 100_000
+_MAX_BLOCKS = 2000
+# Customers get their candidates in classes, each of which may own this many times more than the one before.
+_CLASS_RATIO = 8
 
 
 def product_recommendations(
-    orders: DataFrame, order_items: DataFrame, cutoff: date, size: int = 10, n_neighbours: int = 12
+    orders: DataFrame, order_items: DataFrame, cutoff: date, size: int = 10, n_factors: int = 32
 ) -> DataFrame:
     """For each customer with purchases before ``cutoff``, the ``size`` best products that they have not bought.
 
-    This is an item-based nearest-neighbour model (Deshpande and Karypis, 2004). A product's score
-    is its share of all purchases, plus its mean affinity with the customer's products that have it
-    among their ``n_neighbours`` closest. Every product thus has a score, and the list is exactly the
-    best: one without affinity can only get in by being among the most popular that the customer
-    does not own, and those are all entered.
+    All earlier purchases are factorized by alternating least squares for implicit feedback (Hu,
+    Koren and Volinsky, 2008), and every product is scored for every customer. A customer's repeated
+    purchases of a product count once, so a guest account has one row per product at most.
     """
-    earlier = dated_orders(orders).where(F.col("created_at") < midnight(cutoff)).select("order_id", "customer_id")
-    lines = order_items.select("order_id", "product_id")
-    bought = materialize(lookup(lines, earlier, "order_id", "inner"), "purchases")
-    products = _popularity(bought)
-    purchases = lookup(bought, products.select("product_id", "item"), "product_id", "inner")
-    neighbours = _neighbours(purchases.selectExpr("order_id AS basket", "item"), products, n_neighbours)
-    owned = lookup(purchases.select("customer_id", "item").distinct(), neighbours, "item", keys_like=purchases)
-    # A customer now has one row per product at most, and stays in this partition to the end.
-    candidates = _candidates(owned.repartition(partitions_for(bought), "customer_id"), size)
-    score = F.col("share") + F.col("affinity") * _UNIT / (F.col("n_owned") + _CUSTOMER_PRIOR)
-    scored = candidates.join(products, "item").select("customer_id", "product_id", score.alias("score"))
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], size)
-    return best.select("customer_id", "place", "product_id", "score")
-
-
-def _candidates(owned: DataFrame, size: int) -> DataFrame:
-    """The items that can reach a customer's list, with their summed ``affinity`` and the customer's ``n_owned``.
-
-    Each owned item enters its neighbours, a mark that rules itself out, and its share of the
-    ``size + n_owned`` most popular items.
-    """
-    numbered = owned.selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY customer_id ORDER BY item) AS nth",
-        "count(*) OVER (PARTITION BY customer_id) AS n_owned",
-    )
-    ranks = f"sequence(IF(nth = 1, 1L, nth + {size}), nth + {size})"
-    entries = F.concat(
-        F.coalesce("neighbours", F.array()),
-        F.expr("array(struct(item, bigint(NULL) AS affinity))"),
-        F.expr(f"transform({ranks}, rank -> struct(rank AS item, 0L AS affinity))"),
-    )
-    return (
-        numbered.select("customer_id", "n_owned", F.inline(entries))
-        .groupBy("customer_id", "n_owned", "item")
-        .agg(F.sum("affinity").alias("affinity"), F.expr("bool_and(affinity IS NOT NULL) AS is_new"))
-        .where("is_new")
-    )
-
-
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases, and its rank by that from 1, which stands for it as ``item``."""
-    counts = purchases.groupBy("product_id").count().withColumn("descending", -F.col("count"))
-    ranking = OrderedGroups.of(counts, [], ["descending", "product_id"])
-    share = F.col("count") / ranking.rows().agg(F.sum("count")).scalar()
-    ranked = ranking.with_running_sum("item", F.lit(1)).rows()
-    return materialize(ranked.select("product_id", "item", share.alias("share")), "popularity")
-
-
-def _neighbours(members: DataFrame, products: DataFrame, n_neighbours: int) -> DataFrame:
-    """Each item's closest ``neighbours``: those whose share of its companions most exceeds their share of all."""
-    arcs = materialize(pair_counts(members).selectExpr("stack(2, a, b, b, a) AS (source, item)", "n"), "companions")
-    companions = arcs.groupBy("source").agg(F.sum("n").alias("n_companions"))
-    affinity = F.floor(F.expr(f"(n - share * n_companions) / (n_companions + {_PRODUCT_PRIOR})") / _UNIT)
-    rated = lookup(arcs, companions, "source").join(products, "item").withColumn("affinity", affinity)
-    closest = top_per_group(rated.where("affinity > 0"), ["source"], [F.desc("affinity"), F.asc("item")], n_neighbours)
-    lists = closest.groupBy("source").agg(F.collect_list(F.struct("item", "affinity")))
-    return materialize(lists.toDF("item", "neighbours"), "neighbours")
+    earlier = dated_orders(orders).where(F.col("created_at") < midnight(cutoff))
+    pairs = order_items.join(earlier, "order_id").select("customer_id", "product_id").distinct()
+    bought, seen = materialize_with(pairs, "purchases", n="count(*)")
+    if not seen["n"]:
+        return bought.selectExpr("customer_id", "1 AS place", "product_id", "0D AS score")
+    customers, products = _numbered(bought, "customer_id", "user"), _numbered(bought, "product_id", "item")
+    numbered = lookup(bought, products.drop("count"), "product_id").join(customers, "customer_id")
+    owned = materialize(numbered.selectExpr("user", "item", "1F AS rating"), "owned")
+
+    n_blocks = min(seen["n"] // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS)
+    als = ALS(rank=n_factors, implicitPrefs=True, alpha=15.0, regParam=3.0, maxIter=8, seed=0).setNumBlocks(n_blocks)
+    new = _candidates(als.fit(owned), customers, size).join(owned, ["user", "item"], "left_anti")
+    scored = new.join(products, "item").select("user", "product_id", F.round(F.col("rating").cast("double"), 6))
+    best = top_per_group(scored.toDF("user", "product_id", "score"), ["user"], [F.desc("score"), "product_id"], size)
+    return best.join(customers, "user").select("customer_id", "place", "product_id", "score")
+
+
+def _numbered(bought: DataFrame, key: str, number: str) -> DataFrame:
+    """Each id with its ``count`` of purchases and a ``number`` that follows the ids' order, as the model needs."""
+    ranked = OrderedGroups.of(bought.groupBy(key).count(), [], [key]).with_running_sum(number, F.lit(1)).rows()
+    return materialize(ranked.withColumn(number, F.col(number).cast("int")), f"{number}s")
+
+
+def _candidates(model: ALSModel, customers: DataFrame, size: int) -> DataFrame:
+    """So many of each customer's best items that ``size`` remain even if they own the very best."""
+    most_owned, n_owned = customers.agg(F.max("count")).first()[0], F.col("count")
+    lists, fewest, most = [], 1, _CLASS_RATIO
+    while fewest <= most_owned:
+        lists.append(model.recommendForUserSubset(customers.where(n_owned.between(fewest, most)), size + most))
+        fewest, most = most + 1, min(most * _CLASS_RATIO, most_owned)
+    return union_all(lists).select("user", F.inline("recommendations"))

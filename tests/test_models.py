@@ -1,6 +1,7 @@
 """Models on held-out orders, against simple baselines, and what they may not look at."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import islice
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import midnight
-from orderflow.models.chances import cancellation_risk, repeat_purchase_chance
+from orderflow.models.chances import cancellation_risk, predict_chance, repeat_purchase_chance
 from orderflow.models.clusters import customer_clusters
 from orderflow.models.forecast import hourly_order_forecast
 from orderflow.models.outliers import unusual_order_scores
@@ -153,11 +154,29 @@ def test_the_forecast_beats_last_week_without_seeing_its_own(spark, medium_shop)
     assert (week.forecast - week.n_orders).abs().mean() < (week.last_week - week.n_orders).abs().mean()
 
 
-def test_planted_faults_get_high_scores_with_their_reason(spark, medium_shop):
+def test_orders_of_any_age_move_the_forecast(spark):
+    def week_total(per_day_by_weeks_ago: dict[int, int]) -> float:
+        starts = {midnight(WEEK_HELD_OUT - timedelta(weeks=weeks)): n for weeks, n in per_day_by_weeks_ago.items()}
+        rows = [{"created_at": start + timedelta(day)} for start, n in starts.items() for day in [*range(7)] * n]
+        return table(hourly_order_forecast(frame(spark, rows, ORDERS.schema), WEEK_HELD_OUT)).forecast.sum()
+
+    assert [week_total({1: 2}), week_total({1: 2, 40: 4}), week_total({80: 4})] == pytest.approx([14, 21, 28])
+
+
+def test_a_rare_value_and_a_small_difference_in_a_number_count(spark):
+    rows = spark.range(30_000).selectExpr("IF(id < 90, 'rare', NULL) AS code", "id % 2 * 0.01D AS x", "id")
+    rows = rows.selectExpr("code", "x", "code IS NOT NULL OR id % 10 = 1 AS outcome")
+    scored = table(predict_chance(rows, rows.drop("outcome").distinct(), "outcome", {"x": F.col("x")}, ["code"]))
+    low, high, *rare = scored.sort_values(["code", "x"], na_position="first").chance
+    assert low < 0.02 and high == pytest.approx(0.2, abs=0.02) and min(rare) > 0.8
+
+
+@pytest.mark.parametrize("currency", ["XXX", "MYP"])
+def test_planted_faults_get_high_scores_with_their_reason(spark, medium_shop, currency):
     shop = ShopData(spark, medium_shop)
     usual = {"customer_id": shop.orders.dropna().first().customer_id, "created_at": utc("2025-03-03T19:00")}
     planted = {
-        "currency": ({"currency": "XXX", "total_amount": 100.0}, item("P-new", 2, 50.0)),
+        "currency": ({"currency": currency, "total_amount": 100.0}, item("P-new", 2, 50.0)),
         "quantity": ({"total_amount": 100.0}, item("P-new", 5000, 50.0) | {"line_total": 100.0}),
         "total_against_items": ({"total_amount": 100.0}, item("P-new", 2, 50.0) | {"line_total": 1e6}),
     }
