@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import keys
-from orderflow.functions.columns import or_zero
+from orderflow.functions.columns import is_finite, or_zero
 from orderflow.functions.money import cents, line_cents, to_amount
 from orderflow.functions.utc import format_iso
 from orderflow.operators.joins import lookup
@@ -82,8 +82,19 @@ def nest_orders(orders: DataFrame, customers: DataFrame, order_items: DataFrame)
     return joined.select(*HEADER.names, customer, _items_or_empty())
 
 
+def _with_finite_amounts(part: Column, *names: str) -> Column:
+    for name, amount in [(name, part[name]) for name in names]:
+        part = part.withField(name, F.when(is_finite(amount), amount))
+    return part
+
+
 def encode_orders(documents: DataFrame) -> DataFrame:
-    """Turn documents into messages: ``key`` is the order id and ``value`` the order as UTF-8 JSON."""
-    on_the_wire = F.struct(*DOCUMENT.names).withField("created_at", format_iso("created_at"))
+    """Turn documents into messages: ``key`` is the order id and ``value`` the order as UTF-8 JSON.
+
+    JSON has no NaN and no infinity, so such an amount is written as null.
+    """
+    items = F.transform("items", lambda item: _with_finite_amounts(item, "unit_price", "line_total"))
+    order = F.struct(*DOCUMENT.names).withField("created_at", format_iso("created_at")).withField("items", items)
+    on_the_wire = _with_finite_amounts(order, "total_amount")
     text = F.to_json(on_the_wire, {"ignoreNullFields": "false"})
     return documents.select(F.col("order_id").cast("binary").alias("key"), text.cast("binary").alias("value"))

@@ -32,6 +32,8 @@ _REPLAY_POINTER = "replay.txt"
 # Spark does not split files below this size, yet so much compressed JSON takes long to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_PER_PARSE_TASK = 256 << 10
+# A batch is held in memory once it is parsed.
+_BATCH_BYTES_PER_CORE = 32 << 20
 
 
 def read_messages(spark: SparkSession, path: str, source: str = "parquet") -> DataFrame:
@@ -111,9 +113,12 @@ def _first_offsets(present: DataFrame, start: Start) -> dict[int, int]:
     return {row.msg_partition: row.last_offset + 1 for row in last_offsets(skipped).collect()}
 
 
-def replay_options(spark: SparkSession, path: str, state_folder: str, n_batches: int = 3) -> dict[str, str]:
+def replay_options(
+    spark: SparkSession, path: str, state_folder: str, n_batches: int = 3, max_batch_bytes: int | None = None
+) -> dict[str, str]:
     """Options under which the ``parquet`` source plays recorded messages in about ``n_batches`` batches.
 
+    A large recording takes more batches, of ``max_batch_bytes`` each; by default that grows with the cores.
     A file is the smallest unit of a batch. A recording with enough files is read where it lies. One
     with fewer is dealt out, unchanged, over more files in ``state_folder``, where a restart finds them.
     """
@@ -127,6 +132,9 @@ def replay_options(spark: SparkSession, path: str, state_folder: str, n_batches:
             state.publish_text(_REPLAY_POINTER, copy)
         path = f"{state.path}/{state.read_text(_REPLAY_POINTER)}"
         recording = spark.read.schema(ENVELOPE).parquet(path)
+    max_batch_bytes = max_batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    if estimated_bytes(recording) > n_batches * max_batch_bytes:
+        return {"path": path, "maxBytesPerTrigger": str(max_batch_bytes)}
     return {"path": path, "maxFilesPerTrigger": str(math.ceil(len(recording.inputFiles()) / n_batches))}
 
 

@@ -1,4 +1,5 @@
 import json
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,32 @@ def test_a_recording_with_enough_files_is_replayed_in_place(spark, topic, tmp_pa
     assert options == {"path": str(topic.folder), "maxFilesPerTrigger": "3"}
 
 
+def test_a_large_recording_is_paced_by_bytes_and_arrives_whole(spark, topic, tmp_path):
+    for offset in range(5):
+        topic.send(message(offset, "a"))
+    stream = read_order_stream(spark, "parquet", replay_options(spark, str(topic.folder), "unused", max_batch_bytes=1))
+    query = log_deliveries(stream, str(tmp_path / "log"), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1] * 5
+
+
+def test_the_kafka_writer_gets_keys_values_and_a_topic(spark, monkeypatch):
+    encoded, writer = encode_orders(frame(spark, [{"order_id": "O-1"}], DOCUMENT)), MagicMock()
+    monkeypatch.setattr(type(encoded), "write", writer)
+    publish_orders(encoded, "kafka", {"kafka.bootstrap.servers": "broker:9092"})
+    options = {"topic": "orders", "kafka.bootstrap.servers": "broker:9092"}
+    assert writer.mock_calls == call.format("kafka").options(**options).mode("append").save().call_list()
+    assert encoded.dtypes == [("key", "binary"), ("value", "binary")]
+
+
+def test_amounts_that_json_lacks_are_encoded_as_null(spark):
+    items = [{"unit_price": float("nan"), "line_total": float("-inf")}, {"unit_price": 2.5}, None]
+    [row] = records(encode_orders(frame(spark, [{"total_amount": float("inf"), "items": items}], DOCUMENT)))
+    sent = json.loads(row["value"])
+    assert sent["total_amount"] is None
+    assert sent["items"] == [dict.fromkeys(ITEM.names), dict.fromkeys(ITEM.names) | {"unit_price": 2.5}, None]
+
+
 def test_a_single_file_is_dealt_out_once_and_unchanged(spark, topic, tmp_path):
     recorded = [message(offset, "a") for offset in range(9)]
     topic.send(*recorded)
