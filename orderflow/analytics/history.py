@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import cents, ratio, sum_cents, to_amount
-from orderflow.operators.joins import prefilter, split_by_keys, union_all
+from orderflow.operators.joins import union_all, with_keys_of, without_keys_of
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.upsert import latest_by_key, project, with_line_version
 from orderflow.schema import CUSTOMERS, ORDERS, VERSION, Table
@@ -30,7 +30,7 @@ def _table_log(batch_lines: DataFrame, stored: DataFrame, table: Table) -> DataF
     # After ``distinct`` a key has one row per batch at most, so its window is small.
     sent = batch_lines.where(~lacks_key).select(*keys, "batch_id").distinct()
     placed = sent.withColumn("is_first", F.col("batch_id") == F.min("batch_id").over(Window.partitionBy(*keys)))
-    stored_keys = prefilter(stored, batch_lines, keys).select(*keys, F.lit(True).alias("is_stored"))
+    stored_keys = with_keys_of(stored, batch_lines, keys).select(*keys, F.lit(True).alias("is_stored"))
     marked = placed.join(stored_keys, keys, "left")
     is_new = F.col("is_first") & F.col("is_stored").isNull()
     entries = union_all([marked.select("batch_id", is_new.alias("is_new")), keyless_lines.select("batch_id")])
@@ -56,7 +56,8 @@ def customer_history(stored_customers: DataFrame, batch_lines: DataFrame) -> Dat
 
     This is a slowly changing dimension of type 2. Its current versions are the upserted table.
     """
-    seen_again, unseen = split_by_keys(stored_customers, batch_lines, CUSTOMERS.keys, batch_lines.count())
+    seen_again = with_keys_of(stored_customers, batch_lines, CUSTOMERS.keys)
+    unseen = without_keys_of(stored_customers, batch_lines, CUSTOMERS.keys)
     openings = _changes(seen_again, batch_lines, CUSTOMERS).drop("previous")
     dated = openings.withColumn("from_arrival_no", F.col(VERSION)["sequence_no"])
     versions = OrderedGroups.of(dated, CUSTOMERS.keys, [VERSION])
@@ -72,7 +73,7 @@ def customer_history(stored_customers: DataFrame, batch_lines: DataFrame) -> Dat
 
 def order_status_transitions(stored_orders: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and each move's share of those from its status."""
-    resent = prefilter(stored_orders, batch_lines, ORDERS.keys)
+    resent = with_keys_of(stored_orders, batch_lines, ORDERS.keys)
     changes = _changes(resent, batch_lines, ORDERS.narrowed("order_statuses", "status"))
     moves = (
         changes.where(F.col("previous").isNotNull())
@@ -91,8 +92,8 @@ def order_change_feed(stored_orders: DataFrame, batch_lines: DataFrame) -> DataF
     # An order has one row per batch at most from here on, so its window is small.
     earlier = F.lag("new").over(Window.partitionBy("order_id").orderBy("batch_id"))
     versions = latest_by_key(sent, ["order_id", "batch_id"]).withColumn("earlier", earlier)
-    resent = prefilter(stored_orders, batch_lines, ORDERS.keys).select("order_id", F.struct(*names).alias("stored"))
-    compared = versions.join(resent, "order_id", "left")
+    resent = with_keys_of(stored_orders, batch_lines, ORDERS.keys)
+    compared = versions.join(resent.select("order_id", F.struct(*names).alias("stored")), "order_id", "left")
     old, new = F.coalesce("earlier", "stored"), F.col("new")
     changed = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in names))
     return compared.where(~old.eqNullSafe(new)).select(

@@ -59,7 +59,7 @@ def price_elasticity(order_items: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     has_price = (F.col("unit_price") > 0) & is_finite("unit_price")
     products = catalog.where(has_price).select("product_id", "category", F.col("unit_price").alias("list_price"))
-    lines = order_items.where(has_price & (F.col("quantity") > 0)).select("product_id", "unit_price", "quantity")
+    lines = order_items.where(has_price & (F.col("quantity") > 0)).drop("product_name", "category", "line_total")
     log_ratio = F.ln(F.col("unit_price") / F.col("list_price"))
     x = F.when(is_finite(log_ratio), log_ratio).otherwise(F.ln("unit_price") - F.ln("list_price"))
     points = lookup(lines, products, "product_id", "inner").withColumns({"x": x, "y": F.ln("quantity")})

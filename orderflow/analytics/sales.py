@@ -14,7 +14,7 @@ from orderflow.functions.money import cents, ratio, sum_cents, to_amount
 from orderflow.functions.utc import HOUR, period_number, utc_day, utc_month
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import top_per_group
-from orderflow.sources.scratch import checkpoint
+from orderflow.sources.scratch import materialize_with
 
 HOURS_PER_WEEK = 168
 # The age bands of an audience, with both bounds included.
@@ -33,12 +33,13 @@ def daily_sales_trend(orders: DataFrame) -> DataFrame:
     totals to the seven days after it.
     """
     value = cents("total_amount")
-    busy_days = checkpoint(
+    totals = (
         orders.where(F.col("created_at").isNotNull())
         .groupBy(F.unix_date(utc_day("created_at")).alias("day_no"))
         .agg(F.count("*").alias("n_orders"), F.count(value).alias("n_amounts"), sum_cents(value).alias("cents"))
     )
-    calendar = busy_days.agg(F.expr("sequence(min(day_no), max(day_no)) AS span")).selectExpr("explode(span) AS day_no")
+    busy_days, span = materialize_with(totals, "days", first="min(day_no)", end="max(day_no) + 1")
+    calendar = orders.sparkSession.range(span["first"] or 0, span["end"] or 0).selectExpr("int(id) AS day_no")
     age = F.col("age")
     handed = busy_days.withColumn("age", F.explode(F.lit(list(range(8))))).withColumn("day_no", F.col("day_no") + age)
 
@@ -138,7 +139,8 @@ def net_category_revenue_by_month(orders: DataFrame, order_items: DataFrame) ->
         "order_id", utc_month("created_at").alias("month"), is_cancelled().alias("is_cancelled")
     )
     totals = (
-        lookup(_valued_lines(order_items, "category"), dated, "order_id", "inner")
+        _valued_lines(order_items, "category")
+        .join(dated, "order_id")
         .groupBy("month", "category")
         .agg(
             F.count_distinct("order_id").alias("n_orders"),
@@ -165,7 +167,8 @@ def top_products_by_country(
     valid = orders.where(~is_cancelled()).select("order_id", "customer_id")
     countries = lookup(valid, customers.select("customer_id", "country"), "customer_id").drop("customer_id")
     totals = (
-        lookup(_valued_lines(order_items, "product_id", "quantity"), countries, "order_id", "inner")
+        _valued_lines(order_items, "product_id", "quantity")
+        .join(countries, "order_id")
         .groupBy("country", "product_id")
         .agg(
             sum_cents("cents").alias("cents"), or_zero(F.sum("quantity")).alias("units"), F.count("*").alias("n_orders")
@@ -187,7 +190,7 @@ def category_mix_by_audience(customers: DataFrame, orders: DataFrame, order_item
     """Per segment, device and age band: each category's customers, revenue and share of that audience's revenue."""
     audience = ["segment", "device", "age_band"]
     owners = orders.select("order_id", "customer_id")
-    lines = lookup(_valued_lines(order_items, "category"), owners, "order_id", "inner")
+    lines = _valued_lines(order_items, "category").join(owners, "order_id")
     per_customer = lines.groupBy("customer_id", "category").agg(sum_cents("cents").alias("cents"))
     totals = (
         per_customer.join(customers.withColumn("age_band", age_band()), "customer_id")

@@ -72,7 +72,7 @@ def catalog_mismatches(order_items: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     listed = F.struct("product_name", "category", cents("unit_price").alias("cents")).alias("listed")
     price = cents("unit_price")
-    lines = lookup(order_items.drop("order_id"), catalog.select("product_id", listed), "product_id")
+    lines = lookup(order_items, catalog.select("product_id", listed), "product_id")
     return lines.groupBy("product_id").agg(
         F.bool_or(F.col("listed").isNotNull()).alias("in_catalog"),
         F.count("*").alias("n_lines"),

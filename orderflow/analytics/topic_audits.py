@@ -13,7 +13,7 @@ from orderflow.functions.money import cents, ratio, sum_cents, to_amount
 from orderflow.functions.utc import HOUR, SECOND, micros_between, utc_day
 from orderflow.functions.versions import message_version
 from orderflow.operators.flatten import explode_items, flatten_items
-from orderflow.operators.joins import lookup, prefilter, union_all
+from orderflow.operators.joins import union_all
 from orderflow.operators.ordered import OrderedGroups, cumulative_counts, exact_percentiles
 from orderflow.operators.parse import accepted_orders, distinct_messages
 from orderflow.operators.upsert import latest_by_key, versioned_lines
@@ -52,8 +52,8 @@ def stale_order_items(messages: DataFrame, stored_items: DataFrame) -> DataFrame
     sent = materialize(latest_by_key(lines, keys), "sent-items")
     message = F.col(VERSION).dropFields("item_pos")
     last_messages = sent.groupBy("order_id").agg(F.max(message).alias("last_message"))
-    stored = prefilter(stored_items, sent, ["order_id"]).select(*keys, *values)
-    of_sent_orders = lookup(union_all([sent, stored]), last_messages, "order_id", "inner")
+    stored = stored_items.select(*keys, *values)
+    of_sent_orders = union_all([sent, stored]).join(last_messages, "order_id")
     is_stored = F.col(VERSION).isNull()
     stale = latest_by_key(of_sent_orders, keys).where(is_stored | (message < F.col("last_message")))
     return stale.select(*keys, F.when(is_stored, "stored").otherwise("message").alias("origin"), *values)

@@ -34,34 +34,38 @@ def pair_counts(members: DataFrame, chunk_size: int = 256) -> DataFrame:
     tasks, so no task gathers or multiplies a large basket alone. Equal baskets are merged first.
     Tiles are summed where they are computed, and only each task's totals are shuffled.
     """
+    return _count(_pairs(members.withColumn("n", F.lit(1)), chunk_size))
+
+
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def _pairs(members: DataFrame, chunk_size: int) -> DataFrame:
+    """The items ``a`` < ``b`` of each ``basket``, which stands for ``n`` equal ones, as it does in ``members``."""
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
     large, seen = materialize_with(sizes.where("n_chunks > 1"), "large-baskets", n_large="count(*)")
     chunks = (
-        lookup(members.select("basket", "item"), large, "basket")
+        lookup(members.select("basket", "item", "n"), large, "basket")
         .fillna(1, ["n_chunks"])
-        .groupBy("basket", "n_chunks", F.pmod(F.xxhash64("item"), F.col("n_chunks")).alias("chunk"))
-        .agg(_sorted_items())
+        .groupBy("basket", "n", "n_chunks", F.pmod(F.xxhash64("item"), F.col("n_chunks")).alias("chunk"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    distinct = chunks.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("n"))
-    tiles = [_each_with_later(distinct).selectExpr("item AS a", "explode(items) AS b", "n")]
+    whole = chunks.where("n_chunks = 1 AND size(items) > 1").groupBy("items")
+    tiles = [_within_chunks(whole.agg(F.min("basket").alias("basket"), F.sum("n").alias("n")))]
     if seen["n_large"]:
-        tiles.append(_across_chunks(chunks.where("n_chunks > 1")))
-    return union_all(tiles).groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
-def _sorted_items() -> Column:
-    return F.sort_array(F.collect_list("item")).alias("items")
+        tiles += [pair_up(chunks.where("n_chunks > 1")) for pair_up in (_within_chunks, _across_chunks)]
+    return union_all(tiles)
 
 
-def _each_with_later(rows: DataFrame) -> DataFrame:
-    """One row per ``item`` of the sorted ``items``, which then holds only those after it."""
-    exploded = rows.select("*", F.posexplode("items").alias("index", "item"))
-    return exploded.withColumn("items", F.slice("items", F.col("index") + 2, F.size("items"))).drop("index")
+def _within_chunks(chunks: DataFrame) -> DataFrame:
+    firsts = chunks.select("basket", "n", "items", F.posexplode("items").alias("index", "a"))
+    return firsts.selectExpr("basket", "n", "a", "explode(slice(items, index + 2, size(items))) AS b")
 
 
 def _across_chunks(chunks: DataFrame) -> DataFrame:
     """The tiles between different chunks of a basket. A chunk that got no items leaves its tiles one-sided."""
-    tile = ["basket", F.least("chunk", "other"), F.greatest("chunk", "other")]
+    tile = ["basket", "n", F.least("chunk", "other"), F.greatest("chunk", "other")]
     dealt = chunks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))).where("other != chunk")
     # Tiles are few bytes but much work, so their partitions are fixed and not left to be coalesced.
     tiles = (
@@ -71,33 +75,37 @@ def _across_chunks(chunks: DataFrame) -> DataFrame:
         .agg(F.collect_list("items").alias("sides"))
         .where("size(sides) = 2")
     )
-    cells = tiles.selectExpr("explode(sides[0]) AS x", "sides[1] AS side").selectExpr("x", "explode(side) AS y")
-    return cells.selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "1 AS n")
+    cells = tiles.selectExpr("tile", "explode(sides[0]) AS x", "sides[1] AS side").withColumn("y", F.explode("side"))
+    return cells.selectExpr("tile.basket", "tile.n", "least(x, y) AS a", "greatest(x, y) AS b")
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_itemsets(members: DataFrame, min_baskets: int, chunk_size: int = 256) -> DataFrame:
     """Every sorted ``itemset`` of two or more items in at least ``min_baskets`` baskets, with their number ``n``.
 
-    Sets grow one item per pass. A row stands for ``n`` equal baskets that hold its ``prefix``, and
-    lists the later ``items`` that are still frequent together with it, so the rows shrink quickly.
-    Unlike the prefix trees of MLlib's FP-growth, which must fit in a task's memory, every step is an
-    aggregation that can spill. A basket is gathered only after its rare items are gone.
+    Two frequent sets with the same prefix make a set one item larger (Zaki, "Scalable Algorithms
+    for Association Mining", 2000). So every level is the tiled count of ``pair_counts``: its items
+    are the sets of the level before, and each basket falls apart into one for each prefix. No task
+    gathers a large basket, and unlike the prefix trees of MLlib's FP-growth, every step can spill.
     """
-    frequent = lookup(members, frequent_items(members, min_baskets).select("item"), "item", "inner")
-    baskets = frequent.groupBy("basket").agg(_sorted_items())
-    rows = baskets.select(F.slice("items", 1, 0).alias("prefix"), "items", F.lit(1).alias("n"))
+    items = frequent_items(members, min_baskets)
+    sets = items.selectExpr("item_no", "array(item) AS itemset")
+    unsplit = "struct(basket AS origin, 0L AS prefix) AS basket"
+    members = by_item_no(members, items).selectExpr(unsplit, "item", "1 AS n")
     levels = []
     while True:
-        merged = rows.where(F.size("items") > 1).groupBy("prefix", "items").agg(F.sum("n").alias("n"))
-        numbered = checkpoint(merged.withColumn("row_no", F.monotonically_increasing_id()))
-        extensions = _each_with_later(numbered).selectExpr(
-            "row_no", "n", "array_append(prefix, item) AS prefix", "explode(items) AS item"
+        pairs = _pairs(members, chunk_size).withColumn("pair", F.struct("a", "b"))
+        frequent = _count(pairs).where(F.col("n") >= min_baskets)
+        spelled = frequent.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
+            F.struct("a", "b").alias("pair"),
+            F.monotonically_increasing_id().alias("item"),
+            F.sort_array(F.array_union("set_a", "set_b")).alias("itemset"),
+            "n",
         )
-        counts = extensions.groupBy("prefix", "item").agg(F.sum("n").alias("n")).where(F.col("n") >= min_baskets)
-        level, seen = materialize_with(counts, "itemsets", n_sets="count(*)")
-        levels.append(level.selectExpr("array_append(prefix, item) AS itemset", "n"))
+        level, seen = materialize_with(spelled, "itemsets", n_sets="count(*)")
+        levels.append(level.select("itemset", "n"))
         # A set of k items can only be frequent if its k subsets of this level are.
         if seen["n_sets"] < len(levels) + 2:
             return union_all(levels)
-        surviving = extensions.join(level, ["prefix", "item"], "left_semi")
-        rows = surviving.groupBy("row_no", "prefix", "n").agg(_sorted_items())
+        sets = level.select("item", "itemset")
+        surviving = lookup(pairs, level.select("pair", "item"), "pair", "inner")
+        members = materialize(surviving.selectExpr("struct(basket.origin, a AS prefix) AS basket", "item", "n"), "sets")

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that a broadcast key filter ever has. They hold a long or two, about 300 MB as a hash table.
-MAX_FILTER_ROWS = 4_000_000
-# The most keys worth putting in such a filter. With that many it lets a sixth of the other keys pass.
-MAX_FILTER_KEYS = 16 * MAX_FILTER_ROWS
-
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_SALTS = 1024
+_MAX_KEY_RANGES = 32
 _MIN_BYTES_PER_HEAVY_TASK = 128 << 10
 
 
@@ -63,7 +60,7 @@ def lookup(
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, and the
     facts of hot keys, the null key included, are salted across the partitions while the few
     matching dimension rows are copied to each. The salt is a hash of the fact, so a retried task
-    sends every row to the same place.
+    sends every row to the same place. Equal facts share a salt, so leave their unique key among the columns.
 
     Finding the hot keys reads the facts' key column once more. Where the facts are costly to compute,
     pass a table with about the same keys as ``keys_like``.
@@ -80,45 +77,31 @@ def lookup(
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on grouping keys, where null is a value that matches itself."""
+    """An inner, left, semi or anti join on grouping keys, where null is a value that matches itself."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     matches = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
     return left.join(renamed, matches, how).drop(*(f"_right_{key}" for key in keys))
 
 
-def _bloom_filter(touched: DataFrame, digest: Column) -> tuple[DataFrame, Column]:
-    """A Bloom filter as a table of 64-bit words, and the condition to join it on. A key sets three bits of one word."""
-    word_no = F.pmod(F.shiftright(digest, 18), F.lit(MAX_FILTER_ROWS))
-    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = touched.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-    return words, (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
-
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Null matches null."""
+    return join_groups(rows, others.select(*keys).distinct(), keys, "left_semi")
 
-def split_by_keys(
-    rows: DataFrame, touched: DataFrame, keys: Sequence[str], n_touched: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key may occur in ``touched`` and those whose key does not.
 
-    Keys are compared by hash, so the first part can hold stray keys, but always with all their
-    rows. ``n_touched``, the row count of ``touched`` or more, chooses the way: few hashes are
-    broadcast as they are, and more as a Bloom filter of fixed size. Either way ``rows`` is only
-    scanned, however large it is. Beyond ``MAX_FILTER_KEYS`` both sides are shuffled.
-    """
-    digest = F.xxhash64(*keys)
-    if MAX_FILTER_ROWS < n_touched <= MAX_FILTER_KEYS:
-        key_filter, passes = _bloom_filter(touched, digest)
-    else:
-        key_filter, passes = touched.select(digest.alias("_digest")), digest == F.col("_digest")
-    key_filter = F.broadcast(key_filter) if n_touched <= MAX_FILTER_KEYS else key_filter.distinct()
-    return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``. Null matches null."""
+    return join_groups(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop most rows whose key is not in ``wanted``, if that is small enough to do so without a shuffle.
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition that every value of a column meets: a few ranges, which are single values if there are few.
 
-    Put ahead of a join, it keeps a large table out of the shuffle when only a batch is compared with it.
+    Unlike a join, it is pushed into a Parquet scan, which then skips most of a table that is sorted by that column.
     """
-    n_wanted = wanted.count()
-    return split_by_keys(rows, wanted, keys, n_wanted)[0] if n_wanted <= MAX_FILTER_KEYS else rows
+    value = F.col(key)
+    shares = rows.select(key).distinct().repartitionByRange(_MAX_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    ranges = shares.agg(F.min(value).alias("low"), F.max(value).alias("high"), F.bool_or(value.isNull()).alias("null"))
+    # Through Arrow, instants stay the same whatever the machine's time zone.
+    found = ranges.toArrow().to_pylist()
+    conditions = [value.between(share["low"], share["high"]) for share in found if share["low"] is not None]
+    return reduce(or_, conditions, value.isNull() if any(share["null"] for share in found) else F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.versions import line_version, message_version
 from orderflow.operators.flatten import flatten_customer, flatten_orders
-from orderflow.operators.joins import MAX_FILTER_KEYS, split_by_keys, union_all
+from orderflow.operators.joins import fits_broadcast, union_all, with_keys_of, without_keys_of
 from orderflow.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, VERSION, Table
 
 
@@ -47,20 +47,21 @@ def dedupe(lines: DataFrame, table: Table) -> DataFrame:
     return latest_by_key(project(lines, table), table.keys)
 
 
-def merge_versions(base: DataFrame, newer: DataFrame, n_newer: int, table: Table) -> DataFrame:
-    """The newest rows of a table, from a ``base`` with one version per key and at most ``n_newer`` further rows.
+def merge_versions(base: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
+    """The newest rows of a table, from a ``base`` with one version per key and some further rows.
 
-    While those are few enough for a key filter, only the base rows that they contest are shuffled.
+    While the keys of those can be broadcast, only the base rows that they contest are shuffled.
     """
-    if n_newer > MAX_FILTER_KEYS:
+    if not fits_broadcast(newer.select(*table.keys)):
         return latest_by_key(union_all([newer, base]), table.keys, table.grouped)
-    contested, settled = split_by_keys(base, newer, table.keys, n_newer)
-    return union_all([settled, latest_by_key(union_all([newer, contested]), table.keys, table.grouped)])
+    contested = union_all([newer, with_keys_of(base, newer, table.keys)])
+    return union_all([without_keys_of(base, newer, table.keys), latest_by_key(contested, table.keys, table.grouped)])
 
 
 def upsert(current: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
     """A table after the lines are applied to its ``current`` rows, which any line replaces."""
-    return merge_versions(current.select(*table.columns), project(lines, table), lines.count(), table).drop(VERSION)
+    untouched = current.select(*table.columns).join(lines.select(*table.keys).distinct(), list(table.keys), "left_anti")
+    return untouched.unionByName(dedupe(lines, table).drop(VERSION))
 
 
 def changes_from_lines(lines: DataFrame) -> dict[Table, DataFrame]:

@@ -58,12 +58,19 @@ class Table:
     Without ``keys``, rows accumulate. With ``keys``, every row carries a version, and the newest
     row of a key replaces the others. With ``grouped`` as well, a key has many rows, and all those
     of its newest version replace the earlier ones together.
+
+    Files are sorted by the columns that rows are looked up by: ``found_by``, or else the keys.
     """
 
     name: str
     schema: T.StructType
     keys: tuple[str, ...] = ()
     grouped: bool = False
+    found_by: tuple[str, ...] = ()
+
+    @property
+    def lookup_keys(self) -> tuple[str, ...]:
+        return self.found_by or self.keys
 
     @property
     def columns(self) -> list[str]:

@@ -7,8 +7,9 @@ new folder, a *segment*, and a small numbered commit file then lists the segment
     root/_commits/000007.json
 
 Readers follow the newest commit file and never see a half-written batch. A write costs only its
-own rows; which row of a key counts is settled on reading, by version. Nothing is overwritten or
-deleted. A store has one writer at a time and any number of readers.
+own rows; which row of a key counts is settled on reading, by version, until ``compact`` rewrites
+a table as one segment. Nothing is overwritten or deleted.
+A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.versions import commit_version
-from orderflow.operators.joins import split_by_keys
+from orderflow.operators.joins import key_ranges, with_keys_of
 from orderflow.operators.upsert import latest_by_key, merge_versions
 from orderflow.schema import VERSION, Table
 from orderflow.sources.folders import Folder
@@ -34,18 +35,16 @@ from orderflow.sources.scratch import Counted
 
 log = logging.getLogger(__name__)
 
-# This many segments of one generation are folded into one of the next. The number of segments,
-# and the times a row is rewritten, then grow only with the logarithm of the number of batches.
-FOLD_WIDTH = 8
+# A table with at most this many rows for each one looked up is scanned faster than its key ranges are found.
+_ROWS_SCANNED_PER_LOOKUP = 50
 _COMMITS = "_commits"
 
 
 class Segment(NamedTuple):
-    """A folder of rows in which each key has one version. One without a generation is never folded."""
+    """A folder of rows in which each key has one version."""
 
     path: str
     n_rows: int
-    generation: int | None = None
 
 
 @dataclass
@@ -69,14 +68,17 @@ class Snapshot:
     def read_versioned(self, table: Table) -> DataFrame:
         return self._resolve(table, self.segments.get(table.name, []))
 
-    def read_touched(self, table: Table, touched: Counted, keys: Iterable[str] = ()) -> DataFrame:
-        """The current, versioned rows for the keys in ``touched``, and perhaps for stray keys, as in ``split_by_keys``.
+    def read_touched(self, table: Table, touched: Counted, where: Column | None = None) -> DataFrame:
+        """The current, versioned rows whose lookup keys occur in ``touched``.
 
-        The table is scanned, but only these rows are shuffled. A keyed table is matched on its key;
-        for one without, ``keys`` names the columns.
+        The ranges of the first lookup key are pushed into the scan, which skips the files and pages
+        outside them. So is ``where``, which must hold for a key's newest version if it does for any.
         """
         segments = self.segments.get(table.name, [])
-        rows, _ = split_by_keys(self._scan(table, segments), touched.rows, table.keys or tuple(keys), touched.n_rows)
+        rows = self._scan(table, segments) if where is None else self._scan(table, segments).where(where)
+        if sum(segment.n_rows for segment in segments) > _ROWS_SCANNED_PER_LOOKUP * touched.n_rows:
+            rows = rows.where(key_ranges(touched.rows, table.lookup_keys[0]))
+        rows = with_keys_of(rows, touched.rows, table.lookup_keys)
         return latest_by_key(rows, table.keys, table.grouped) if table.keys and len(segments) > 1 else rows
 
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
@@ -88,10 +90,9 @@ class Snapshot:
     def _resolve(self, table: Table, segments: list[Segment]) -> DataFrame:
         if not table.keys or len(segments) < 2:
             return self._scan(table, segments)
-        n_newer = sum(segment.n_rows for segment in segments[1:])
-        if n_newer > segments[0].n_rows:
+        if sum(segment.n_rows for segment in segments[1:]) > segments[0].n_rows:
             return latest_by_key(self._scan(table, segments), table.keys, table.grouped)
-        return merge_versions(self._scan(table, segments[:1]), self._scan(table, segments[1:]), n_newer, table)
+        return merge_versions(self._scan(table, segments[:1]), self._scan(table, segments[1:]), table)
 
 
 class Transaction(Snapshot):
@@ -101,13 +102,14 @@ class Transaction(Snapshot):
         last_batch_id = before.last_batch_id if batch_id is None else batch_id
         super().__init__(before.store, before.commit_no + 1, last_batch_id, dict(before.segments), {})
         self.before = before
+        self.tables: set[Table] = set()
 
     def append(self, table: Table, rows: DataFrame) -> Counted:
         """Add rows to a table, and return them as read back from their files.
 
         For a keyed table this is an upsert, and a key must have one version among the rows.
         """
-        segment = self.store.write_segment(table, rows, self.commit_no)._replace(generation=0)
+        segment = self.store.write_segment(table, rows, self.commit_no)
         return self._record(table, self.segments.get(table.name, []), segment)
 
     def replace(self, table: Table, rows: DataFrame) -> Counted:
@@ -137,16 +139,11 @@ class Transaction(Snapshot):
 
     def _record(self, table: Table, kept: list[Segment], segment: Segment) -> Counted:
         added = [segment] if segment.n_rows else []
-        self.segments[table.name] = self._fold(table, kept + added)
+        self.tables.add(table)
+        self.segments[table.name] = kept + added
         self.n_written[table.name] = self.n_written.get(table.name, 0) + segment.n_rows
         return Counted(self._scan(table, added), segment.n_rows)
 
-    def _fold(self, table: Table, segments: list[Segment]) -> list[Segment]:
-        while len(segments) >= FOLD_WIDTH and segments[-FOLD_WIDTH].generation == segments[-1].generation:
-            folded = self.store.write_segment(table, self._resolve(table, segments[-FOLD_WIDTH:]), self.commit_no)
-            segments = [*segments[:-FOLD_WIDTH], folded._replace(generation=segments[-1].generation + 1)]
-        return segments
-
 
 class TableStore:
     """The tables under one root folder."""
@@ -163,7 +160,8 @@ class TableStore:
         if commit_no < 0:
             return Snapshot(self, commit_no, None, {}, {})
         record = json.loads(self._folder.read_text(_commit_file(commit_no)))
-        segments = {name: [Segment(**entry) for entry in entries] for name, entries in record["segments"].items()}
+        listed = record["segments"].items()
+        segments = {name: [Segment(entry["path"], entry["n_rows"]) for entry in entries] for name, entries in listed}
         return Snapshot(self, commit_no, record["last_batch_id"], segments, record["n_written"])
 
     def read_table(self, table: Table) -> DataFrame:
@@ -203,9 +201,14 @@ class TableStore:
         return self
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Rewrite each table as a single segment, so that reading it is a plain scan."""
+        """Rewrite each table as one segment in key order, so that a read is a plain scan and a key has one file."""
+
+        def in_key_order(table: Table) -> DataFrame:
+            rows = transaction.read_versioned(table)
+            return rows.repartitionByRange(*table.lookup_keys) if table.lookup_keys else rows
+
         with self.transaction() as transaction:
-            transaction.replace_all({table: transaction.read_versioned(table) for table in tables})
+            transaction.replace_all({table: in_key_order(table) for table in tables})
 
     def batch_log(self) -> DataFrame:
         """The rows that each commit wrote to each table: ``commit_no, batch_id, table_name, n_rows``."""
@@ -213,26 +216,14 @@ class TableStore:
         records = self.spark.read.schema("commit_no long, batch_id long, n_written map<string,long>").json(paths)
         return records.select("commit_no", "batch_id", F.explode("n_written").alias("table_name", "n_rows"))
 
-    def obsolete_folders(self, oldest_needed: int) -> list[str]:
-        """Folders that no commit from ``oldest_needed`` on uses, for a retention job to remove.
-
-        They are segments that were folded or replaced since, and the remains of failed attempts.
-        """
-        snapshot = self.snapshot(oldest_needed)
-        in_use = {segment.path for segments in snapshot.segments.values() for segment in segments}
-        return [
-            f"{self.root}/{name}/{child}"
-            for name in sorted(snapshot.segments)
-            for child in self._folder.children(name)
-            if int(child.partition("-")[0]) <= oldest_needed and f"{name}/{child}" not in in_use
-        ]
-
     def write_segment(self, table: Table, rows: DataFrame, commit_no: int) -> Segment:
         """Write rows to a folder of their own, so a second attempt never meets the files of the first."""
         path = f"{table.name}/{commit_no:06d}-{uuid.uuid4().hex[:8]}"
         conformed = rows.selectExpr(
             *(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.stored_schema)
         )
+        if table.lookup_keys:
+            conformed = conformed.sortWithinPartitions(*dict.fromkeys(table.lookup_keys + table.keys))
         written = Observation()
         conformed.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{self.root}/{path}")
         return Segment(path, written.get["n_rows"])

@@ -9,12 +9,13 @@ from orderflow.functions.money import cents, has_wrong_total, to_amount
 from orderflow.operators.flatten import flatten_orders
 from orderflow.operators.joins import lookup
 from orderflow.operators.parse import accepted_orders
-from orderflow.schema import DOUBLE, INT, POSITION, POSITION_FIELDS, STRING, Table, struct_of
+from orderflow.schema import DOUBLE, INT, POSITION_FIELDS, STRING, Table, struct_of
 from orderflow.sources.scratch import cached
 from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 
-_LINE = [*POSITION, "item_pos"]
+# The offset leads, because it is what sets a batch apart from earlier ones.
+_LINE = ["msg_offset", "msg_partition", "item_pos"]
 
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -27,6 +28,7 @@ PRICE_ALERTS = Table(
         unit_price=DOUBLE,
         list_price=DOUBLE,
     ),
+    found_by=tuple(_LINE),
 )
 
 
@@ -61,7 +63,7 @@ class PriceAlerts(StreamJob):
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         alerts = price_alerts(batch, self.catalog)
         with cached(alerts) as touched:
-            raised = transaction.read_touched(PRICE_ALERTS, touched, _LINE)
+            raised = transaction.read_touched(PRICE_ALERTS, touched)
             transaction.append(PRICE_ALERTS, alerts.dropDuplicates(_LINE).join(raised, _LINE, "left_anti"))
 
     def result(self) -> DataFrame:

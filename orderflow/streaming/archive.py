@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.columns import or_zero
 from orderflow.functions.utc import utc_day
-from orderflow.operators.joins import split_by_keys
+from orderflow.operators.joins import with_keys_of
 from orderflow.operators.parse import distinct_messages
 from orderflow.schema import DATE, ENVELOPE, INT, POSITION, POSITION_FIELDS, struct_of
 from orderflow.sources.folders import Folder
@@ -47,10 +47,10 @@ def _append_new(batch: DataFrame, batch_id: int, folder: str) -> None:
     """
     spark = batch.sparkSession
     archive = Folder(spark, folder)
-    with cached(batch) as counted:
+    with cached(batch):
         days = [f"day={day}" for (day,) in batch.select(F.col("day").cast("string")).distinct().collect()]
         searched = spark.read.schema(ENVELOPE).parquet(*(f"{folder}/{day}" for day in days if archive.exists(day)))
-        archived, _ = split_by_keys(searched, batch, POSITION, counted.n_rows)
+        archived = with_keys_of(searched, batch, POSITION)
         missing = distinct_messages(batch).join(archived, list(POSITION), "left_anti")
         writer = missing.write.mode("append").partitionBy("day")
         # Under the default number, Hadoop would also commit the finished tasks that a crashed write left behind.

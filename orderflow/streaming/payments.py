@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import DAY, micros_between
-from orderflow.operators.joins import lookup, union_all
+from orderflow.operators.joins import union_all
 from orderflow.operators.parse import accepted_orders, distinct_messages
 from orderflow.schema import CANCELLED, LONG, PAID, PLACED, POSITION, POSTMARK, STRING, TIMESTAMP, Table, struct_of
 from orderflow.sources.scratch import cached
 from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 
-STATUS_EVENTS = Table("status_events", struct_of(POSTMARK, order_id=STRING, status=STRING))
+STATUS_EVENTS = Table("status_events", struct_of(POSTMARK, order_id=STRING, status=STRING), found_by=("order_id",))
 CLOCK = Table("clock", struct_of(micros=LONG, former_micros=LONG))
 SETTLEMENTS = Table(
     "settlements",
@@ -45,7 +45,7 @@ class PaymentMatching(StreamJob):
         expired = transaction.before.read(STATUS_EVENTS).where((F.col("status") == PLACED) & expires_now)
         affected = new.select("order_id").unionByName(expired.select("order_id"))
         with cached(affected) as touched:
-            events = transaction.read_touched(STATUS_EVENTS, touched, ["order_id"])
+            events = transaction.read_touched(STATUS_EVENTS, touched)
             with cached(events):
                 transaction.supersede(SETTLEMENTS, self._settle(events, clock))
 
@@ -53,14 +53,15 @@ class PaymentMatching(StreamJob):
         return self.store.read_table(SETTLEMENTS)
 
     def _is_past_term(self, placed_at: str, clock: int | None) -> Column:
-        return F.unix_micros(placed_at) + self.term < F.lit(clock)
+        """Compares the column itself with a constant, so that a scan can skip the files of other times."""
+        return F.col(placed_at) < F.timestamp_micros(F.lit(clock).cast("long") - self.term)
 
     def _settle(self, events: DataFrame, clock: int | None) -> DataFrame:
         status = F.col("status")
         placements = events.where(status == PLACED).groupBy("order_id").agg(F.min("msg_time").alias("placed_at"))
         settles = status.isin(PAID, CANCELLED) & micros_between("placed_at", "msg_time").between(0, self.term)
         matched = (
-            lookup(events, placements, "order_id", "inner")
+            events.join(placements, "order_id")
             .groupBy("order_id", "placed_at")
             .agg(F.min(F.when(settles, F.struct("msg_time", *POSITION, "status"))).alias("settlement"))
         )

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderflow.functions.utc import MINUTE, micros_between, period_number
+from orderflow.operators.joins import union_all
 from orderflow.operators.parse import accepted_orders
 from orderflow.schema import LONG, STRING, TIMESTAMP, Table, struct_of
+from orderflow.sources.scratch import Counted, cached
 from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
 
 _SPAN = struct_of(customer_id=STRING, cell=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP)
 
-ORDER_CELLS = Table("order_cells", struct_of(_SPAN, order_id=STRING))
-CUSTOMER_CELLS = Table(
-    "customer_cells", struct_of(_SPAN, earlier_cell=LONG, n_orders=LONG), keys=("customer_id",), grouped=True
-)
+ORDER_CELLS = Table("order_cells", struct_of(_SPAN, order_id=STRING), found_by=("order_id", "customer_id"))
+# A session is known by its first cell. One that an earlier session has absorbed has no orders.
 SESSIONS = Table(
-    "sessions",
-    struct_of(customer_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, n_orders=LONG),
-    keys=("customer_id",),
-    grouped=True,
+    "customer_sessions",
+    struct_of(_SPAN, n_orders=LONG, parts=ArrayType(struct_of(earlier_cell=LONG, n_orders=LONG))),
+    keys=("customer_id", "cell"),
+    found_by=("customer_id",),
 )
 
 
@@ -32,8 +33,9 @@ class CustomerSessions(StreamJob):
     cell, and sessions follow from each cell's first and last order. The busiest account thus has
     48 cells a day, not millions of events. The gap must stay the same for the life of a store.
 
-    A re-sent order with a new time lies in several cells but counts once per session. Cells
-    therefore count their orders by ``earlier_cell``, the cell in which each was last seen before.
+    A re-sent order with a new time lies in several cells but counts once per session. Orders are
+    therefore counted in ``parts`` by ``earlier_cell``, the cell in which each was last seen before.
+    That is all it takes to merge sessions, so a batch rewrites only those within the gap of its orders.
     """
 
     def __init__(self, store: TableStore, gap: int = 30 * MINUTE):
@@ -51,20 +53,35 @@ class CustomerSessions(StreamJob):
             .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
         )
         new = transaction.append(ORDER_CELLS, spans)
-        # A stray order must not get through: its customer's cells would be replaced without having been read.
-        order = ["customer_id", "order_id"]
-        known = transaction.before.read_touched(ORDER_CELLS, new, order).join(new.rows, order, "left_semi")
-        cells = (
-            transaction.read_touched(CUSTOMER_CELLS, new)
-            .select(*CUSTOMER_CELLS.columns)
-            .unionByName(_cell_deltas(known, new.rows))
-            .groupBy("customer_id", "cell", "earlier_cell")
-            .agg(*_whole_span(), F.sum("n_orders").alias("n_orders"))
-        )
-        transaction.supersede(SESSIONS, _sessions(transaction.supersede(CUSTOMER_CELLS, cells).rows, self.gap))
+        deltas = _cell_deltas(transaction.before.read_touched(ORDER_CELLS, new), new.rows)
+        net = deltas.groupBy("customer_id", "cell", "earlier_cell").agg(*_whole_span(), _order_count())
+        with cached(net) as cells:
+            reached = self._within_reach(transaction, cells)
+            former = reached.select(*_SPAN.names, F.col("cell").alias("former_cell"), F.inline("parts"))
+            transaction.supersede(SESSIONS, _sessions(union_all([former, cells.rows]), self.gap))
 
     def result(self) -> DataFrame:
-        return self.store.read_table(SESSIONS)
+        sessions = self.store.read_table(SESSIONS).where("n_orders > 0")
+        return sessions.selectExpr("customer_id", "first_at AS session_start", "last_at AS session_end", "n_orders")
+
+    def _within_reach(self, transaction: Transaction, cells: Counted) -> DataFrame:
+        """The sessions within the gap of these cells. A session only grows, so time can narrow the scan."""
+        reach = cells.rows.select(
+            F.col("customer_id").alias("owner"),
+            (F.unix_micros("first_at") - self.gap).alias("since"),
+            (F.unix_micros("last_at") + self.gap).alias("until"),
+        )
+        since, until = (F.lit(micros).cast("long") for micros in reach.agg(F.min("since"), F.max("until")).first())
+        sessions = transaction.read_touched(SESSIONS, cells, _overlaps(since, until)).where("n_orders > 0")
+        return sessions.join(reach, (F.col("customer_id") == F.col("owner")) & _overlaps("since", "until"), "left_semi")
+
+
+def _overlaps(since: Column | str, until: Column | str) -> Column:
+    return (F.col("last_at") >= F.timestamp_micros(since)) & (F.col("first_at") <= F.timestamp_micros(until))
+
+
+def _order_count() -> Column:
+    return F.sum("n_orders").alias("n_orders")
 
 
 def _whole_span() -> tuple[Column, Column]:
@@ -87,15 +104,26 @@ def _cell_deltas(known: DataFrame, new: DataFrame) -> DataFrame:
     return linked.selectExpr(*_SPAN.names, both).where("n_orders != 0")
 
 
-def _sessions(cells: DataFrame, gap: int) -> DataFrame:
-    """Join a customer's cells up to each pause, and count the orders not seen earlier in the same session."""
+def _sessions(spans: DataFrame, gap: int) -> DataFrame:
+    """Join a customer's spans up to each pause, and count the orders not seen earlier in the same session.
+
+    A session that began in a ``former_cell`` and no longer does is returned without orders.
+    """
     in_time = Window.partitionBy("customer_id").orderBy("first_at", "earlier_cell")
     pause = micros_between(F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "first_at")
-    marked = cells.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))
+    marked = spans.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))
     numbered = marked.withColumn("first_cell", F.max(F.when(F.col("opens"), F.col("cell"))).over(in_time))
-    is_repeat = F.col("earlier_cell") >= F.col("first_cell")
-    return numbered.groupBy("customer_id", "first_cell").agg(
-        F.min("first_at").alias("session_start"),
-        F.max("last_at").alias("session_end"),
-        F.sum(F.when(is_repeat, 0).otherwise(F.col("n_orders"))).alias("n_orders"),
+    sessions = (
+        numbered.withColumn("n_orders", F.expr("IF(earlier_cell >= first_cell, 0, n_orders)"))
+        .groupBy("customer_id", "first_cell", "earlier_cell")
+        .agg(*_whole_span(), _order_count(), F.collect_set("former_cell").alias("former_cells"))
+        .groupBy("customer_id", "first_cell")
+        .agg(
+            *_whole_span(),
+            _order_count(),
+            F.expr("collect_list(IF(n_orders = 0, NULL, struct(earlier_cell, n_orders))) AS parts"),
+            F.expr("array_union(array(first_cell), flatten(collect_list(former_cells))) AS cells"),
+        )
     )
+    own = {name: F.expr(f"IF(cell = first_cell, {name}, NULL)") for name in ("n_orders", "parts")}
+    return sessions.withColumn("cell", F.explode("cells")).withColumns(own)

@@ -10,17 +10,17 @@ from orderflow.operators.joins import union_all
 from orderflow.operators.ordered import top_per_group
 from orderflow.operators.parse import accepted_orders
 from orderflow.schema import INT, LONG, STRING, TIMESTAMP, Table, struct_of
-from orderflow.sources.scratch import Counted
 from orderflow.sources.store import TableStore, Transaction
 from orderflow.streaming.job import StreamJob
-from orderflow.streaming.tallies import add_up
+from orderflow.streaming.tallies import touched_totals
 
-LISTINGS = Table("listings", struct_of(order_id=STRING, product_id=STRING, slide_no=LONG))
+LISTINGS = Table(
+    "listings", struct_of(order_id=STRING, product_id=STRING, slide_no=LONG), found_by=("order_id", "product_id")
+)
 WINDOW_COUNTS = Table(
     "window_counts",
     struct_of(window_start=TIMESTAMP, product_id=STRING, n_orders=LONG),
-    keys=("window_start",),
-    grouped=True,
+    keys=("window_start", "product_id"),
 )
 TRENDING = Table(
     "trending_products",
@@ -35,7 +35,8 @@ class TrendingProducts(StreamJob):
 
     A window starts every ``slide`` microseconds and lasts ``n_slides`` of them, by default a day;
     both must stay the same for the life of a store. An order counts once per window and product,
-    however often it is sent. Only the windows that a batch adds to are ranked again.
+    however often it is sent. Counts never fall, so a batch ranks only the products that it raises
+    against the former leaders of their windows.
     """
 
     def __init__(self, store: TableStore, size: int = 5, slide: int = 6 * HOUR, n_slides: int = 4):
@@ -51,10 +52,11 @@ class TrendingProducts(StreamJob):
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
         new = transaction.append(LISTINGS, batch.where(F.col("slide_no").isNotNull()).distinct())
-        known = transaction.before.read_touched(LISTINGS, new, ["order_id", "product_id"])
-        counted = transaction.read_touched(WINDOW_COUNTS, self._windows_of(new.rows))
-        totals = add_up(counted, self._gains(known, new.rows), ["window_start", "product_id"], "n_orders")
-        counts = transaction.supersede(WINDOW_COUNTS, totals).rows
+        gains = self._gains(transaction.before.read_touched(LISTINGS, new), new.rows)
+        with touched_totals(transaction, WINDOW_COUNTS, gains) as totals:
+            raised = transaction.supersede(WINDOW_COUNTS, totals)
+        contenders = union_all([raised.rows, transaction.read_touched(TRENDING, raised)])
+        counts = contenders.groupBy(*WINDOW_COUNTS.keys).agg(F.max("n_orders").alias("n_orders"))
         leaders = top_per_group(counts, ["window_start"], [F.desc("n_orders"), F.asc("product_id")], self.size)
         transaction.supersede(TRENDING, leaders)
 
@@ -64,10 +66,6 @@ class TrendingProducts(StreamJob):
     def _window_start(self) -> Column:
         return F.timestamp_micros(F.col("first_slide") * self.slide).alias("window_start")
 
-    def _windows_of(self, listings: DataFrame) -> Counted:
-        first_slides = listings.selectExpr(f"explode(sequence(slide_no - {self.n_slides - 1}, slide_no))")
-        return Counted.of(first_slides.toDF("first_slide").distinct().select(self._window_start()))
-
     def _gains(self, known: DataFrame, new: DataFrame) -> DataFrame:
         """Per window and product, the orders that ``new`` lists there and ``known`` did not.
 

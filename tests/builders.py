@@ -94,7 +94,12 @@ class Topic:
 
     def send(self, *messages: dict) -> DataFrame:
         """Add messages, and return the topic as a stream."""
-        write_rows(self.folder / f"{uuid.uuid4().hex}.parquet", list(messages), ENVELOPE)
+        # Spark skips hidden files, so a running stream never meets one that is half written.
+        name = f"{uuid.uuid4().hex}.parquet"
+        Path(write_rows(self.folder / f".{name}", list(messages), ENVELOPE)).rename(self.folder / name)
+        return self.stream()
+
+    def stream(self) -> DataFrame:
         return read_order_stream(self.spark, "parquet", self.options)
 
 

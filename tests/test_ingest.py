@@ -89,6 +89,21 @@ def test_ingest_resumes_after_failing_between_two_table_writes(store, topic, mon
     assert tuples(orders_written) == [(0, 2), (1, 1), (2, 3)]
 
 
+def test_a_running_ingest_takes_messages_as_they_are_sent(store, topic):
+    query = OrderIngest(store).start(topic.stream())
+    try:
+        for batch, n_orders in ((FIRST, 2), (SECOND, 2), (THIRD, 3)):
+            query.processAllAvailable()
+            topic.send(*batch)
+            # The first call may return on a look at the topic that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert query.isActive and store.read_table(ORDERS).count() == n_orders
+        assert_final_tables(store.snapshot())
+    finally:
+        query.stop()
+
+
 def test_batches_without_their_stream_position_are_refused(store, topic):
     with store.transaction(batch_id=4):
         pass

@@ -5,14 +5,15 @@ from collections import Counter
 
 import pytest
 
+from orderflow.schema import ENVELOPE
 from orderflow.sources.shop import CATALOG
 from orderflow.sources.store import TableStore
 from orderflow.streaming.alerts import PriceAlerts
 from orderflow.streaming.charts import CategoryRevenue, CountryOrders, HourlyOrders
 from orderflow.streaming.hot_keys import COUNTERS, HotKeys
 from orderflow.streaming.payments import PaymentMatching
-from orderflow.streaming.sessions import CustomerSessions
-from orderflow.streaming.trending import TrendingProducts
+from orderflow.streaming.sessions import SESSIONS, CustomerSessions
+from orderflow.streaming.trending import WINDOW_COUNTS, TrendingProducts
 from tests.builders import Topic, customer, frame, item, message, order, utc
 from tests.compare import tuples
 
@@ -71,6 +72,17 @@ def test_a_late_order_joins_two_sessions_and_a_resent_one_counts_once(store, sen
     ]
 
 
+def test_a_batch_rewrites_only_the_sessions_and_counts_that_it_touches(spark, tmp_path):
+    days = [f"2025-06-{day:02d}T10:00:00" for day in range(1, 31)]
+    basket = [item(f"P-{n}") for n in range(20)]
+    history = [message(n, order(f"O-{n}", created_at=day, items=basket)) for n, day in enumerate(days)]
+    for view, table, n_rows in ((CustomerSessions, SESSIONS, 1), (TrendingProducts, WINDOW_COUNTS, 4)):
+        job = view(TableStore(spark, str(tmp_path / table.name)))
+        for batch_id, batch in enumerate([history, [message(99, order("O-99", created_at=days[9]))]]):
+            job.commit(job.prepare(frame(spark, batch, ENVELOPE)), batch_id)
+        assert job.store.snapshot().n_written[table.name] == n_rows
+
+
 def test_an_open_order_falls_overdue_and_a_late_payment_still_settles_it(store, send):
     job = PaymentMatching(store)
     placed_at, due = utc(at("12:00")), "2025-07-02T12:00:00"

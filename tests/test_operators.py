@@ -10,11 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderflow.operators import joins
 from orderflow.operators.baskets import frequent_itemsets, pair_counts
 from orderflow.operators.components import connected_components
 from orderflow.operators.graph import Graph, communities, page_rank
-from orderflow.operators.joins import lookup, split_by_keys
+from orderflow.operators.joins import key_ranges, lookup, with_keys_of, without_keys_of
 from orderflow.operators.ordered import OrderedGroups, cumulative_counts, exact_percentiles
 from tests.builders import frame
 from tests.compare import assert_same_rows, tuples
@@ -41,20 +40,18 @@ def test_lookup_spreads_hot_keys_and_keeps_every_row(spark, skewed, as_if_large,
     assert largest_partition_share(joined) < 0.3 < largest_partition_share(plain)
 
 
-@pytest.mark.parametrize(("max_rows", "max_keys"), [(10, 10), (2, 10), (2, 2)], ids=["hashes", "bloom", "shuffle"])
-def test_rows_are_split_by_key_in_each_of_the_three_ways(spark, monkeypatch, max_rows, max_keys):
-    monkeypatch.setattr(joins, "MAX_FILTER_ROWS", max_rows)
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", max_keys)
+def test_rows_are_split_by_key_with_null_as_a_key(spark):
     rows = frame(spark, [("a",), ("a",), ("b",), (None,)], "key string")
-    touched, others = split_by_keys(rows, frame(spark, [("a",), ("a",), (None,), ("z",)], "key string"), ["key"], 4)
-    assert (tuples(touched), tuples(others)) == ([(None,), ("a",), ("a",)], [("b",)])
+    touched = frame(spark, [("a",), ("a",), (None,), ("z",)], "key string")
+    assert tuples(with_keys_of(rows, touched, ["key"])) == [(None,), ("a",), ("a",)]
+    assert tuples(without_keys_of(rows, touched, ["key"])) == [("b",)]
 
 
-def test_a_full_bloom_filter_keeps_every_touched_key_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_FILTER_ROWS", 100)
-    touched, others = split_by_keys(spark.range(21_600), spark.range(1600), ["id"], 1600)
-    assert touched.where("id < 1600").count() == 1600
-    assert touched.count() + others.count() == 21_600 and others.count() > 0.8 * 20_000
+@pytest.mark.parametrize(("wanted", "most"), [("false", 0), ("id IN (0, 5, 900)", 3), ("id < 300 OR id = 330", 331)])
+def test_key_ranges_admit_every_wanted_key_and_few_others(spark, wanted, most):
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key")
+    admitted = rows.where(key_ranges(rows.where(wanted), "key"))
+    assert rows.where(wanted).exceptAll(admitted).isEmpty() and admitted.count() <= most
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -100,14 +97,15 @@ def test_pair_counts_are_exact_when_large_baskets_are_split(spark):
     assert {(a, b): n for a, b, n in tuples(pair_counts(members_of(spark, baskets), chunk_size=4))} == expected
 
 
-def test_frequent_itemsets_equal_a_count_of_all_subsets(spark):
+@pytest.mark.parametrize("chunk_size", [256, 2])
+def test_frequent_itemsets_equal_a_count_of_all_subsets(spark, chunk_size):
     draw = random.Random(6)
     baskets = [draw.sample("abcdefghijkl", draw.randint(1, 6)) for _ in range(60)]
     baskets += [list("uvwxy")] * 4 + [["rare", "a"]]
     subsets = Counter(
         subset for basket in baskets for size in range(2, 7) for subset in itertools.combinations(sorted(basket), size)
     )
-    found = tuples(frequent_itemsets(members_of(spark, baskets), 4))
+    found = tuples(frequent_itemsets(members_of(spark, baskets), 4, chunk_size))
     assert found == sorted((list(subset), n) for subset, n in subsets.items() if n >= 4)
 
 

@@ -1,14 +1,21 @@
 """Properties of the plans that decide how the queries scale."""
 
+import re
+
 import pytest
 
 from orderflow.functions.versions import commit_version
+from orderflow.jobs.load import apply_line_batches
 from orderflow.operators.parse import accepted_orders
-from orderflow.operators.upsert import changes_from_documents
+from orderflow.operators.upsert import changes_from_documents, upsert, with_line_version
 from orderflow.plans import dashboard, reports
-from orderflow.schema import ORDER_ITEMS, ORDERS, VERSION
+from orderflow.schema import ENVELOPE, ORDER_ITEMS, ORDERS, SHOP_TABLES, VERSION
+from orderflow.sources.scratch import Counted
 from orderflow.sources.shop import ShopData
 from orderflow.sources.store import TableStore
+from orderflow.streaming.payments import PaymentMatching
+from orderflow.streaming.sessions import CustomerSessions
+from tests.builders import frame, message, order
 
 
 @pytest.fixture
@@ -54,5 +61,70 @@ def test_a_large_table_with_few_changes_is_read_without_shuffling_its_other_rows
     store = TableStore(spark, str(tmp_path)).seed(shop.table_paths)
     changed = shop.orders.limit(3)
     store.commit_batch({ORDERS: changed.withColumn(VERSION, commit_version(1))}, 0)
-    unchanged_branch = explain(store.read_table(ORDERS)).partition("Window")[0]
-    assert "LeftAnti, BuildRight" in unchanged_branch and "hashpartitioning" not in unchanged_branch
+    above_stored_rows = explain(store.read_table(ORDERS)).partition("stored_orders.parquet")[0]
+    assert "LeftAnti, BuildRight" in above_stored_rows and "Exchange" not in above_stored_rows
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plans of all that any store writes during the test."""
+    plans, write_segment = [], TableStore.write_segment
+
+    def noted(store, table, rows, commit_no):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_segment(store, table, rows, commit_no)
+
+    monkeypatch.setattr(TableStore, "write_segment", noted)
+    return plans
+
+
+@pytest.mark.parametrize("table", SHOP_TABLES, ids=lambda table: table.name)
+def test_an_upsert_scans_the_stored_table_once_without_a_broadcast(spark, small_shop, as_if_large, explain, table):
+    shop = ShopData(spark, small_shop)
+    plan = explain(upsert(shop.stored(table), with_line_version(shop.batch_lines), table))
+    assert plan.count(f"stored_{table.name}.parquet") == 1 and "Broadcast" not in plan
+
+
+def test_state_reads_honour_the_broadcast_threshold(spark, small_shop, tmp_path, as_if_large, explain):
+    shop = ShopData(spark, small_shop)
+    store = TableStore(spark, str(tmp_path)).seed(shop.table_paths)
+    store.commit_batch({ORDERS: shop.orders.limit(3).withColumn(VERSION, commit_version(1))}, 0)
+    touched = store.snapshot().read_touched(ORDERS, Counted.of(shop.orders.limit(3)))
+    assert "Broadcast" not in explain(touched) + explain(store.read_table(ORDERS))
+
+
+def test_each_batch_of_lines_is_read_once_from_its_own_folder(spark, small_shop, tmp_path, explain, write_plans):
+    lines = ShopData(spark, small_shop).batch_lines
+    store = TableStore(spark, str(tmp_path))
+    first, second = apply_line_batches(lines.withColumn("batch_id", lines.batch_id % 2), store)
+    assert all("InMemoryTableScan" in plan and "batch_lines.parquet" not in plan for plan in write_plans)
+    folders = [set(re.findall(r"PartitionFilters: [^\]]*= (\d+)", plan)) for plan in write_plans]
+    assert folders == [{str(first)}] * 3 + [{str(second)}] * 3
+
+
+def test_rows_read_for_a_small_batch_stay_flat_as_the_history_grows(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    store, table = TableStore(spark, str(tmp_path)), ORDERS.narrowed("order_ids")
+    batch = Counted.of(frame(spark, [("O-0000005",), ("O-0070000",), ("O-9999999",)], table.schema))
+
+    def rows_read(n_orders: int, batch_id: int) -> int:
+        ids = spark.range(100_000 * batch_id, n_orders).selectExpr("format_string('O-%07d', id) AS order_id")
+        store.commit_batch({table: ids.repartition(1).withColumn(VERSION, commit_version(batch_id))}, batch_id)
+        found = store.snapshot().read_touched(table, batch)
+        assert len(found.collect()) == 2
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+    assert rows_read(100_000, 0) == rows_read(1_000_000, 1) < 50_000
+
+
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [(PaymentMatching, ["order_id,O-7", "msg_time,2025"]), (CustomerSessions, ["order_id,O-7", "last_at,2025"])],
+)
+def test_key_and_time_filters_reach_the_state_scans(spark, tmp_path, explain, write_plans, job, pushed):
+    running = job(TableStore(spark, str(tmp_path)))
+    batches = [[message(n, order(f"O-{n}")) for n in range(200)], [message(200, order("O-7"), "2025-07-01T13:00")]]
+    for batch_id, batch in enumerate(batches):
+        running.commit(running.prepare(frame(spark, batch, ENVELOPE)), batch_id)
+    filters = " ".join(re.findall(r"PushedFilters: \[[^\]]*", write_plans[-1]))
+    assert all(f"GreaterThanOrEqual({bound}" in filters for bound in pushed)

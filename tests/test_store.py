@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.versions import commit_version
 from orderflow.schema import LONG, STRING, VERSION, Table, struct_of
-from orderflow.sources import store as store_module
 from orderflow.sources.store import TableStore
 from tests.builders import frame, write_rows
 from tests.compare import tuples
@@ -58,8 +57,6 @@ def test_a_failed_batch_shows_nowhere_and_can_be_run_again(store, rows):
     assert tuples(store.read_table(KEYED)) == [(1, "a")]
     assert store.commit_batch({KEYED: rows(1, (1, "b"))}, 1)
     assert tuples(store.read_table(KEYED)) == [(1, "b")]
-    [remains] = store.obsolete_folders(1)
-    assert tuples(store.spark.read.parquet(remains).drop(VERSION)) == [(1, "lost")]
 
 
 def test_one_failing_write_keeps_the_others_out(store, rows):
@@ -76,12 +73,12 @@ def test_a_second_writer_is_noticed(spark, store, rows):
     assert tuples(store.read_table(PLAIN)) == [(2, "fast")]
 
 
-def test_segments_are_folded_as_they_pile_up(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_WIDTH", 3)
+def test_compacting_leaves_one_segment_with_the_same_rows(store, rows):
     for batch_id in range(10):
         batch = rows(batch_id, (batch_id % 4, str(batch_id)))
         store.commit_batch({KEYED: batch, PLAIN: batch}, batch_id)
-    assert [(segment.generation, segment.n_rows) for segment in store.snapshot().segments["keyed"]] == [(2, 4), (0, 1)]
+    store.compact([KEYED, PLAIN])
+    assert [segment.n_rows for segment in store.snapshot().segments["keyed"]] == [4]
     assert tuples(store.read_table(KEYED)) == [(0, "8"), (1, "9"), (2, "6"), (3, "7")]
     assert store.read_table(PLAIN).count() == 10
 
