@@ -105,17 +105,14 @@ def _frequency_levels(lines: DataFrame, n_counters: int) -> Column:
 
 def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
     """Add each line's rarest tokens as ``prefix``, and its ``shape``: its number of words and 128 parity bits."""
-    levels = _frequency_levels(lines, n_counters)
-    hashed = lines.withColumns({"hashes": F.transform(F.array_distinct(_words(F.col("line"))), _word_hash), "levels": levels})
-    tokens = F.sort_array(F.expr(f"transform(hashes, hash -> levels[hash % {n_counters}] + hash)"))
-    parities = hashed.withColumns(
-        {
-            "both": F.expr("aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash >> 16)))"),
-            "odd": F.expr("aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(hash & 1L, int(hash >> 16)))"),
-        }
-    )
-    shape = F.struct(F.size("hashes").alias("size"), F.expr("both ^ odd AS even"), "odd")
-    prefix = F.slice(tokens, 1, jaccard.prefix_length(F.size("hashes")))
+    hashes = F.transform(F.array_distinct(_words(F.col("line"))), _word_hash)
+    tokens = F.sort_array(F.transform(hashes, lambda value: F.col("levels")[value % n_counters] + value))
+    # The counters get a projection of their own, which Catalyst inlines. Otherwise each row would carry a copy.
+    ranked = lines.withColumn("levels", _frequency_levels(lines, n_counters)).select(*lines.columns, tokens.alias("tokens"))
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token >> 24)))"
+    parities = ranked.withColumns({"both": F.expr(parity.format("1L")), "odd": F.expr(parity.format("token & 1L"))})
+    shape = F.struct(F.size("tokens").alias("size"), F.expr("both ^ odd AS even"), "odd")
+    prefix = F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens")))
     return parities.select(*lines.columns, shape.alias("shape"), prefix.alias("prefix"))
 
 
