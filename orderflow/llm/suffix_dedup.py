@@ -4,7 +4,7 @@ Shuffling every suffix with the bytes to compare would multiply the corpus a hun
 filed under an anchor: the token of least hash among its first bytes. Equal suffixes choose the same token at the
 same offset, and neighbouring suffixes mostly share theirs, so they travel together as one run led by that token.
 
-1. Sampled splitters range-partition the runs by leading token, then by place, which divides a hot token.
+1. Sampled splitters range-partition the runs by leading token, then by lot, which divides a hot token.
 2. Each bucket sorts the suffixes of its tokens by multikey quicksort. Of equal ones, all but the earliest repeat.
 3. A bucket's first and last token may go on in its neighbours, so their earliest suffixes are compared across.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +25,16 @@ from orderflow.operators.joins import union_all
 _TOKEN_BYTES = 24
 # Runs overlap, so together they are about so many times as long as the texts.
 _RUN_GROWTH = 4
-_BUCKETS_PER_PARTITION = 8
-# Spark samples a million keys at most to place its splitters. Beyond this, partitions hold more buckets.
-_MAX_PARTITIONS = 100_000
+_BUCKETS_PER_RANGE = 8
+# Beyond this many, ranges hold more buckets each.
+_MAX_RANGES = 50_000
+_KEYS_PER_RANGE = 40
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_BYTES = 4 << 20
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, n_passes: int = 3, bucket_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, n_passes: int = 2, bucket_bytes: int = 4 << 20) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts earlier in the corpus.
 
     Matches never cross documents, may overlap themselves, and are judged on the input. Adds the struct ``deduped``:
@@ -46,14 +50,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, n_passes: int = 3, buc
         raise ValueError(f"min_bytes must be at least {SYMBOL_BYTES}")
     sorter = SuffixSorter(min_bytes, max(SYMBOL_BYTES, min(_TOKEN_BYTES, min_bytes // 4)))
     texts = docs.select(*key_columns(), text_bytes().alias("bytes")).where(F.length("bytes") >= min_bytes)
-    pass_bytes = (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) * _RUN_GROWTH // n_passes
-    n_partitions = min(pass_bytes // (_BUCKETS_PER_PARTITION * bucket_bytes) + 1, _MAX_PARTITIONS)
+    splitters = _sample_splitters(texts, sorter, n_passes * _BUCKETS_PER_RANGE * bucket_bytes // _RUN_GROWTH)
 
     token = F.substring("bytes", F.col("anchor") + 1, sorter.token_bytes)
     passes = []
     for part in range(n_passes):
-        runs = texts.mapInArrow(partial(sorter.cut, part=part, n_parts=n_passes), RUN_FIELDS)
-        buckets = runs.repartitionByRange(n_partitions, token, *KEY, "start").sortWithinPartitions(token)
+        runs = texts.mapInArrow(partial(sorter.cut, splitters=splitters, part=part, n_parts=n_passes), RUN_FIELDS)
+        buckets = runs.repartitionById(len(splitters) + 1, "range_no").drop("range_no").sortWithinPartitions(token)
         repeats = buckets.mapInArrow(partial(sorter.find_repeats, bucket_bytes=bucket_bytes), REPEAT_FIELDS)
         passes.append(settle(repeats, "repeats"))
 
@@ -63,6 +66,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, n_passes: int = 3, buc
     return attach(docs, covers, {"deduped": cut(text_bytes(), F.col("found.covers.start"), F.col("found.covers.end"))})
 
 
+def _sample_splitters(texts: DataFrame, sorter: SuffixSorter, text_bytes_per_range: int) -> np.ndarray:
+    """Keys that divide all runs into even ranges. They decide only where a run is sorted, never the result."""
+    n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 1
+    n_ranges = min(n_bytes // text_bytes_per_range + 1, _MAX_RANGES)
+    n_keys, share = n_ranges * _KEYS_PER_RANGE, min(1.0, max(_SAMPLED_SHARE, _MIN_SAMPLED_BYTES / n_bytes))
+    keys = texts.sample(share, seed=0).mapInArrow(sorter.sort_keys, "key binary")
+    thinned = keys.sample(min(1.0, n_keys * sorter.depth / (share * n_bytes)), seed=0)
+    sample = np.sort(np.array([row.key for row in thinned.orderBy(F.xxhash64("key")).take(n_keys)], bytes))
+    return sample[np.arange(1, n_ranges) * len(sample) // n_ranges] if len(sample) else sample
+
+
 def _compare_across_boundaries(repeats: DataFrame) -> DataFrame:
     """All repeats. A string is unsettled at most once in each bucket, so no group here outgrows their number."""
     turn = F.rank().over(Window.partitionBy("unsettled").orderBy(*KEY, "start"))

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderflow.llm.arrays import bounds_of, owners_of, ranges, slices_within
+from orderflow.llm.arrays import bounds_of, owners_of, ranges, scramble, slices_within
 
 # Consecutive suffixes with one anchor: ``bytes`` begins at ``start`` of the text and has the anchor at ``anchor``.
-RUN_FIELDS = "doc_id long, text_key long, start int, anchor int, bytes binary"
+# Where ``bytes`` is null, the first ``anchor`` bytes from ``start`` on are already known to repeat.
+RUN_FIELDS = "doc_id long, text_key long, start int, anchor int, range_no int, bytes binary"
 # Bytes from ``start`` up to ``end`` that repeat. With ``unsettled``, they do so only if these bytes start earlier.
 REPEAT_FIELDS = "doc_id long, text_key long, start int, end int, unsettled binary"
 
 SYMBOL_BYTES = 8
-_CHUNK_BYTES = 1 << 16
+_STRETCH_BYTES = 1 << 21
+# Anchors are found in chunks whose arrays fit a processor's cache.
+_CHUNK_BYTES = 1 << 15
 _PLACE_BITS = 24
 _ROWS_PER_BATCH = 1 << 16
 
@@ -49,6 +53,16 @@ def multikey_quicksort(
     return ranks
 
 
+class _Runs(NamedTuple):
+    """Runs as places in the bytes of a batch of texts, with the hashes of their tokens."""
+
+    texts: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    anchors: np.ndarray
+    hashes: np.ndarray
+
+
 @dataclass(frozen=True)
 class SuffixSorter:
     """Compares suffixes on their first ``depth`` bytes, filed under a token of ``token_bytes`` among those."""
@@ -56,20 +70,56 @@ class SuffixSorter:
     depth: int
     token_bytes: int
 
-    def cut(self, batches: Iterator[pa.RecordBatch], part: int, n_parts: int) -> Iterator[pa.RecordBatch]:
-        """Turn batches of ``doc_id``, ``text_key`` and ``bytes`` into the runs whose tokens belong to one part."""
+    def cut(
+        self, batches: Iterator[pa.RecordBatch], splitters: np.ndarray, part: int, n_parts: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Turn batches of ``doc_id``, ``text_key`` and ``bytes`` into the runs whose tokens belong to one part.
+
+        A run that equals an earlier one nearby is settled here, so its bytes are never shuffled.
+        """
+        for batch, runs in self._all_runs(batches, part, n_parts):
+            data, bounds = _flatten(batch["bytes"])
+            starts, offsets = runs.firsts - bounds[runs.texts], runs.anchors - runs.firsts
+            range_nos = np.searchsorted(splitters, self._sort_keys(batch, runs))
+            alike = (runs.hashes * self.depth + offsets) * 2 * self.depth + runs.lengths
+            places = _text_numbers(batch)[runs.texts] << 32 | starts
+            repeats, leaders = _later_and_first(data, runs.firsts, runs.lengths, alike, places)
+            columns = {"start": starts[leaders], "anchor": offsets[leaders], "range_no": range_nos[leaders]}
+            contents = _gather(data, runs.firsts[leaders], runs.lengths[leaders])
+            yield _rows(batch, runs.texts[leaders], columns, bytes=contents)
+
+            opens, lengths = _joined(runs.texts[repeats], starts[repeats], runs.lengths[repeats])
+            columns = {"start": starts[repeats[opens]], "anchor": lengths, "range_no": range_nos[repeats[opens]]}
+            yield _rows(batch, runs.texts[repeats[opens]], columns, bytes=pa.nulls(len(opens), pa.binary()))
+
+    def sort_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``key`` by which each run of some texts finds its range."""
+        for batch, runs in self._all_runs(batches, 0, 1):
+            yield pa.record_batch({"key": pa.array(self._sort_keys(batch, runs).tolist(), pa.binary())})
+
+    def _sort_keys(self, batch: pa.RecordBatch, runs: _Runs) -> np.ndarray:
+        """The leading token, and then a hash of the run's place, by which splitters can divide a hot token."""
+        data, bounds = _flatten(batch["bytes"])
+        ids = scramble(batch["doc_id"].fill_null(0).to_numpy()).view(np.int64)
+        lots = scramble(ids[runs.texts] + runs.anchors - bounds[runs.texts]).view(np.uint8).reshape(-1, SYMBOL_BYTES)
+        keys = np.hstack([sliding_window_view(data, self.token_bytes)[runs.anchors], lots])
+        return keys.view(f"S{self.token_bytes + SYMBOL_BYTES}")[:, 0]
+
+    def _all_runs(
+        self, batches: Iterator[pa.RecordBatch], part: int, n_parts: int
+    ) -> Iterator[tuple[pa.RecordBatch, _Runs]]:
         for batch in batches:
             data, bounds = _flatten(batch["bytes"])
-            for origin in range(bounds[0], bounds[-1] - self.depth + 1, _CHUNK_BYTES):
-                firsts, stops, anchors, hashes = self._runs(data, origin, min(_CHUNK_BYTES, bounds[-1] - origin))
+            for begin in range(bounds[0], bounds[-1], _STRETCH_BYTES):
+                origins = range(begin, min(begin + _STRETCH_BYTES, bounds[-1]), _CHUNK_BYTES)
+                chunks = (self._runs(data, origin, min(_CHUNK_BYTES, bounds[-1] - origin)) for origin in origins)
+                firsts, stops, anchors, hashes = map(np.concatenate, zip(*chunks))
                 # A suffix that stays within one text has its anchor there too, which clips away all the others.
                 texts = np.minimum(np.searchsorted(bounds, anchors, "right") - 1, len(batch) - 1)
                 firsts = np.maximum(firsts, bounds[texts])
                 lengths = np.minimum(stops - 1 + self.depth, bounds[texts + 1]) - firsts
-                wanted = (lengths >= self.depth) & (hashes % n_parts == part)
-                firsts, lengths, anchors, texts = firsts[wanted], lengths[wanted], anchors[wanted], texts[wanted]
-                places = {"start": firsts - bounds[texts], "anchor": anchors - firsts}
-                yield _rows(batch, texts, places, bytes=_gather(data, firsts, lengths))
+                for some in _in_batches(np.flatnonzero((lengths >= self.depth) & (hashes % n_parts == part))):
+                    yield batch, _Runs(texts[some], firsts[some], lengths[some], anchors[some], hashes[some])
 
     def _runs(self, data: np.ndarray, origin: int, n_suffixes: int) -> tuple[np.ndarray, ...]:
         """Where runs of suffixes begin and stop, with their anchor: the leftmost token of least hash in each."""
@@ -89,13 +139,17 @@ class SuffixSorter:
             step = min(width, n_choices - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         edges = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [n_suffixes]))
-        hashes, anchors = np.divmod(least[edges[:-1]], 1 << _PLACE_BITS)
-        return origin + edges[:-1], origin + edges[1:], origin + anchors.astype(np.int64), hashes
+        hashes, anchors = least[edges[:-1]] >> _PLACE_BITS, least[edges[:-1]] & ((1 << _PLACE_BITS) - 1)
+        return origin + edges[:-1], origin + edges[1:], origin + anchors.view(np.int64), hashes.view(np.int64)
 
     def find_repeats(self, batches: Iterator[pa.RecordBatch], bucket_bytes: int) -> Iterator[pa.RecordBatch]:
         """Turn runs that arrive in the order of their tokens into repeats, one bounded bucket at a time."""
         bucket: list[pa.RecordBatch] = []
-        for batch in batches:
+        for arrived in batches:
+            settled, batch = arrived[: arrived["bytes"].null_count], arrived[arrived["bytes"].null_count :]
+            if len(settled):
+                starts, lengths = settled["start"].to_numpy(), settled["anchor"].to_numpy()
+                yield _repeats(settled, np.arange(len(settled)), starts, lengths)
             for rows in slices_within(pc.binary_length(batch["bytes"]).to_numpy(), bucket_bytes):
                 bucket.append(batch[rows])
                 if sum(held.nbytes for held in bucket) >= bucket_bytes:
@@ -124,12 +178,11 @@ class SuffixSorter:
         run, step = leaders[owners_of(n_suffixes)], ranges(0, n_suffixes)
         firsts, starts, lengths = firsts[run] + step, starts[run] + step, np.full(len(run), self.depth)
         repeats, leaders = _later_and_first(data, firsts, lengths, aligned[run] - step, places[run] + step)
-        opens = np.flatnonzero((np.diff(repeats, prepend=-2) > 1) | (step[repeats] == 0))
-        n_joined = np.diff(opens, append=len(repeats))
-        yield _repeats(runs, run[repeats[opens]], starts[repeats[opens]], self.depth + n_joined - 1)
+        opens, joined_lengths = _joined(run[repeats], starts[repeats], lengths[repeats])
+        yield _repeats(runs, run[repeats[opens]], starts[repeats[opens]], joined_lengths)
 
         unsettled = leaders[at_boundary[run[leaders]]]
-        for some in np.array_split(unsettled, len(unsettled) // _ROWS_PER_BATCH + 1):
+        for some in _in_batches(unsettled):
             yield _repeats(runs, run[some], starts[some], lengths[some], _gather(data, firsts[some], lengths[some]))
 
     def _token_numbers(self, runs: pa.RecordBatch) -> np.ndarray:
@@ -156,6 +209,17 @@ def _later_and_first(
     return np.flatnonzero(is_later), np.sort(leaders[leaders >= 0])
 
 
+def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[first : first + _ROWS_PER_BATCH] for first in range(0, len(rows), _ROWS_PER_BATCH)]
+
+
+def _joined(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ascending spans of each owner where they touch: the spans that open a joined one, and its length."""
+    opens, ends = np.ones(len(starts), bool), starts + lengths
+    opens[1:] = (owners[1:] != owners[:-1]) | (starts[1:] > ends[:-1])
+    return np.flatnonzero(opens), ends[np.roll(opens, -1)] - starts[opens]
+
+
 def _text_numbers(runs: pa.RecordBatch) -> np.ndarray:
     """Number the runs' documents in corpus order."""
     ids = runs["doc_id"]
@@ -183,11 +247,17 @@ def _flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gather(data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds_of(lengths).astype(np.int32)), pa.py_buffer(data[ranges(firsts, lengths)])]
+    """Copy stretches of the data, which may overlap, into a binary array."""
+    origin, width = firsts.min(), lengths.max()
+    rows = sliding_window_view(np.pad(data[origin : firsts.max() + width], (0, width)), width)[firsts - origin]
+    stretches = rows[np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]]
+    buffers = [None, pa.py_buffer(bounds_of(lengths).astype(np.int32)), pa.py_buffer(stretches)]
     return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
 
 
-def _rows(source: pa.RecordBatch, chosen: np.ndarray, places: dict[str, np.ndarray], **more: pa.Array) -> pa.RecordBatch:
+def _rows(
+    source: pa.RecordBatch, chosen: np.ndarray, places: dict[str, np.ndarray], **more: pa.Array
+) -> pa.RecordBatch:
     keys = {name: source[name].take(chosen) for name in ("doc_id", "text_key")}
     return pa.record_batch(keys | {name: values.astype(np.int32) for name, values in places.items()} | more)
 
