@@ -6,6 +6,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from orderflow.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 DECISION_SCORE = 0.3
+BENCHMARK_CONTAMINATION_SQL = files(__package__).joinpath("benchmark_contamination.sql").read_text()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
