@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from orderflow.llm.corpus import with_text_results
-from orderflow.llm.training import Calibration, sample_by_table
+from orderflow.llm.training import Calibration, IsotonicCalibration, sample_by_table
 
 # Texts are compressed in pieces, or a long one would soon be its own best dictionary.
 _PIECE_BYTES = 1024
@@ -22,7 +22,7 @@ _CALIBRATE_ON_EVERY = 3
 class CompressionModel:
     good_dictionary: bytes
     bad_dictionary: bytes
-    calibration: Calibration
+    calibration: Calibration | IsotonicCalibration
 
     def advantages(self, texts: Sequence[bytes]) -> np.ndarray:
         """The bytes that the good dictionary saves over the bad one, per byte of each text."""
@@ -50,7 +50,9 @@ def fit_quality_model(
     fitted, spared = sample.split(_CALIBRATE_ON_EVERY)
     good, bad = (_dictionary(fitted.texts[fitted.labels == value], dictionary_bytes) for value in (1, 0))
     model = CompressionModel(good, bad, Calibration(0.0, 0.0))
-    return replace(model, calibration=Calibration.fit(model.advantages(spared.texts), spared)) if len(spared) else model
+    if not len(spared):
+        return model
+    return replace(model, calibration=IsotonicCalibration.fit(model.advantages(spared.texts), spared))
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ _MAX_TEXT_SHARE = 0.25
 _NEWTON_STEPS = 200
 # The weight, in texts, of the belief that the curve is flat. It keeps a perfect split finite.
 _RIDGE_TEXTS = 0.01
+_LOGISTIC_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -108,3 +110,42 @@ class Calibration:
             step = np.linalg.solve(curvature, gradient)
             line -= step / max(1.0, np.abs(step).max())
         return cls(float(line[0] / spread), float(line[1] - line[0] * centre / spread))
+
+
+@dataclass(frozen=True)
+class IsotonicCalibration:
+    """The rising steps that fit a sample best (Zadrozny and Elkan, 2002), for values that come in clusters.
+
+    A little of the logistic curve is mixed in, so that the values on one step keep their order.
+    """
+
+    values: np.ndarray
+    chances: np.ndarray
+    logistic: Calibration
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        stepped = np.interp(values, self.values, self.chances)
+        return stepped + _LOGISTIC_SHARE * (self.logistic(values) - stepped)
+
+    @classmethod
+    def fit(cls, values: np.ndarray, sample: Sample) -> IsotonicCalibration:
+        """Pool neighbouring values for as long as the higher one has the lower share of positive labels."""
+        distinct, codes = np.unique(values, return_inverse=True)
+        totals = zip(distinct, np.bincount(codes, sample.weights * sample.labels), np.bincount(codes, sample.weights))
+        steps: list[_Step] = []
+        for value, positive, weight in totals:
+            step = _Step(value, value, positive, weight)
+            while steps and steps[-1].positive * step.weight >= step.positive * steps[-1].weight:
+                lower = steps.pop()
+                step = _Step(lower.first, value, lower.positive + step.positive, lower.weight + step.weight)
+            steps.append(step)
+        edges = np.ravel([(step.first, step.last) for step in steps])
+        chances = np.repeat([step.positive / step.weight for step in steps], 2)
+        return cls(edges, chances, Calibration.fit(values, sample))
+
+
+class _Step(NamedTuple):
+    first: float
+    last: float
+    positive: float
+    weight: float
