@@ -2,21 +2,24 @@
 
 The join orders each line's words from rare to common and uses the prefix, length and positional filters of
 Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and the parity bitmap of Sandes
-et al., "Bitmap Filter" (2017). No filter can lose a match, and every removal is verified on the words themselves.
+et al., "Bitmap Filter" (2017). The filters work on hashed words and cannot lose a match unless two words of one
+line share all 48 bits. Every removal is verified on the words themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.corpus import KEY, WORD, attach, key_columns, settle
+from orderflow.llm.corpus import KEY, attach, key_columns, settle
 from orderflow.operators.joins import lookup, union_all
 
-# A token is a word as one sortable number: its frequency level above 40 bits of its hash.
-_HASH_BITS = 40
+_SPACES = " \t\x0b\x0c\r"
+# A token is a word as one sortable number: its frequency level above 48 bits of its hash.
+_HASH_BITS = 48
 _LEVEL_BITS = 8
 _LEVELS_PER_DOUBLING = 4
 _COUNTERS_PER_LINE = 16
@@ -72,59 +75,85 @@ class _Jaccard:
         return lengths_fit & (flipped <= size + other_size - 2 * self.overlap(size, other_size))
 
     def matches(self, line: Column, other_line: Column) -> Column:
-        words, other_words = _words(line), _words(other_line)
-        shared = F.size(F.array_intersect(words, other_words))
-        return shared / F.size(F.array_union(words, other_words)) >= self.threshold
+        def is_close(both: Column) -> Column:
+            shared, either = F.array_intersect(both[0], both[1]), F.array_union(both[0], both[1])
+            return F.size(shared) / F.size(either) >= self.threshold
 
+        return _once(F.array(_words(line), _words(other_line)), is_close)
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once however often ``use`` refers to it, which Spark does not do around array functions."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_SPACES))
+
+
+def _words(trimmed_line: Column) -> Column:
+    return F.split(trimmed_line, f"[{_SPACES}]+")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each different ``line`` with a word, at its first ``place``. Later copies go without further ado."""
-    spaced = F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")
-    lines = docs.select(*key_columns(), "text").select(*KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
-    firsts = lines.where(F.ltrim("line") != "").groupBy("line").agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
+    keyed = docs.select(*key_columns(), "text")
+    lines = keyed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    worded = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+    firsts = worded.groupBy("line").agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
     return firsts.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+def _counter_of(word: Column, n_counters: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(n_counters))
 
 
 def _frequency_levels(lines: DataFrame, n_counters: int) -> Column:
     """One array with the logarithm of each counter, shifted to its place in a token."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    hits = words.select((_word_hash(F.col("word")) % n_counters).alias("id"))
-    counts = hits.union(lines.sparkSession.range(n_counters)).groupBy("id").count()
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    hits = lines.sparkSession.range(n_counters).union(words.select(_counter_of(F.col("word"), n_counters)))
+    counts = settle(hits.groupBy("id").count(), "word-counts")
     entries = F.shiftleft("id", _LEVEL_BITS) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list(entries))
-    return counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry % (1 << _LEVEL_BITS), _HASH_BITS))).scalar()
+    levels = F.transform(in_order, lambda entry: F.shiftleft(entry % (1 << _LEVEL_BITS), _HASH_BITS))
+    return counts.agg(levels).scalar()
 
 
 def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
-    """Add each line's rarest tokens as ``prefix``, and its ``shape``: its number of words and 128 parity bits."""
-    hashes = F.transform(F.array_distinct(_words(F.col("line"))), _word_hash)
-    tokens = F.sort_array(F.transform(hashes, lambda value: F.col("levels")[value % n_counters] + value))
+    """Add each line's ``shape``, which is its number of words and 128 parity bits, and its rarest tokens.
+
+    The ``prefix`` has 32 bits of each of those, and the ``pivot`` is the last of them whole.
+    """
+
+    def token(word: Column) -> Column:
+        level = F.col("levels")[_counter_of(word, n_counters)]
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+
+    tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token))).alias("tokens")
     # The counters get a projection of their own, which Catalyst inlines. Otherwise each row would carry a copy.
-    ranked = lines.withColumn("levels", _frequency_levels(lines, n_counters)).select(*lines.columns, tokens.alias("tokens"))
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token >> 24)))"
-    parities = ranked.withColumns({"both": F.expr(parity.format("1L")), "odd": F.expr(parity.format("token & 1L"))})
-    shape = F.struct(F.size("tokens").alias("size"), F.expr("both ^ odd AS even"), "odd")
-    prefix = F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens")))
-    return parities.select(*lines.columns, shape.alias("shape"), prefix.alias("prefix"))
+    ranked = lines.withColumn("levels", _frequency_levels(lines, n_counters)).select(*lines.columns, tokens)
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token >> 32)))"
+    parts = {
+        "both": F.expr(parity.format("1L")),
+        "odd": F.expr(parity.format("token & 1L")),
+        "rarest": F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens"))),
+    }
+    return ranked.withColumns(parts).selectExpr(
+        *lines.columns,
+        "struct(size(tokens) AS size, both ^ odd AS even, odd) AS shape",
+        "transform(rarest, token -> hash(token)) AS prefix",
+        "element_at(rarest, -1) AS pivot",
+    )
 
 
 def _match_neighbours(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Mark as ``matched`` the lines that match the previous line whose prefix ends in the same token.
+    """Mark as ``matched`` the lines that match the previous line with the same pivot.
 
     That settles nearly all of a crowd of near copies in linear time, so the join need not pair them with each
-    other. A token's frequency level says into how many cells its lines must be spread.
+    other. A pivot's frequency level says into how many cells its lines must be spread.
     """
-    pivot = F.element_at("prefix", -1)
-    n_cells = F.ceil(F.pow(2, F.shiftright(pivot, _HASH_BITS) / _LEVELS_PER_DOUBLING) / _CELL_LINES)
-    cell = Window.partitionBy(F.xxhash64(pivot, F.pmod(F.xxhash64("line"), n_cells))).orderBy("place")
+    n_cells = F.ceil(F.pow(2, F.shiftright("pivot", _HASH_BITS) / _LEVELS_PER_DOUBLING) / _CELL_LINES)
+    cell = Window.partitionBy(F.xxhash64("pivot", F.pmod(F.xxhash64("line"), n_cells))).orderBy("place")
     paired = sketches.withColumns({"last_shape": F.lag("shape").over(cell), "last_line": F.lag("line").over(cell)})
     is_likely = jaccard.may_match(F.col("shape"), F.col("last_shape"))
     matched = F.when(is_likely, jaccard.matches(F.col("line"), F.col("last_line"))).otherwise(False)
@@ -137,8 +166,11 @@ def _candidates(sketches: DataFrame, jaccard: _Jaccard, part: int, n_parts: int)
     Only open lines probe. They meet the open lines that are shorter, for which a shorter prefix will do, and
     the matched lines of any length that may be earlier. Adaptive execution splits the join at frequent tokens.
     """
-    entries = sketches.select("line_id", "place.doc_id", "shape.*", "matched", F.posexplode("prefix").alias("rank", "token"))
-    entries = entries.where(F.col("token") % n_parts == part).withColumn("rest", F.col("size") - F.col("rank"))
+    entries = (
+        sketches.select("line_id", "place.doc_id", "shape.*", "matched", F.posexplode("prefix").alias("rank", "token"))
+        .where(F.pmod("token", F.lit(n_parts)) == part)
+        .withColumn("rest", F.col("size") - F.col("rank"))
+    )
     probes = entries.where(~F.col("matched")).alias("probe")
     index = entries.where(F.col("matched") | (F.col("rest") >= jaccard.overlap(F.col("size"), F.col("size"))))
     probe, entry = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("probe", "entry"))
@@ -147,25 +179,36 @@ def _candidates(sketches: DataFrame, jaccard: _Jaccard, part: int, n_parts: int)
     may_be_earlier = F.coalesce(entry["doc_id"] <= probe["doc_id"], F.lit(True))
     is_shorter = F.expr("(entry.size, entry.line_id) < (probe.size, probe.line_id)")
     is_needed = F.when(entry["matched"], may_be_earlier).otherwise(is_shorter)
-    conditions = [F.col("probe.token") == F.col("entry.token"), positions_fit, jaccard.may_match(probe, entry), is_needed]
+    conditions = [F.expr("probe.token = entry.token"), positions_fit, jaccard.may_match(probe, entry), is_needed]
     pairs = probes.join(index.alias("entry"), conditions)
     return pairs.select(probe["line_id"].alias("one"), entry["line_id"].alias("other")).distinct()
 
 
 def _verified_later_lines(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The id of the later line of each pair that truly matches. Both ends are fetched by one join."""
-    ends = lookup(pairs.distinct().withColumn("line_id", F.explode(F.array("one", "other"))), lines, "line_id", "inner")
+    ends = pairs.distinct().withColumn("line_id", F.explode(F.array("one", "other")))
     end = F.struct("place", "line_id", "line")
-    both = ends.groupBy("one", "other").agg(F.min(end).alias("earlier"), F.max(end).alias("later"))
-    return both.where(jaccard.matches(F.col("earlier.line"), F.col("later.line"))).select("later.line_id").distinct()
+    return (
+        lookup(ends, lines, "line_id", "inner")
+        .groupBy("one", "other")
+        .agg(F.min(end).alias("earlier"), F.max(end).alias("later"))
+        .where(jaccard.matches(F.col("earlier.line"), F.col("later.line")))
+        .select("later.line_id")
+        .distinct()
+    )
 
 
 def _rewrite(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    lines = F.split("docs.text", "\n")
-    blanks = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~line.rlike(WORD), line_no)))
-    kept = F.sort_array(F.concat(F.coalesce("found.kept", F.array()), blanks))
-    # The one-element array binds the split text to a name, so that it is not split anew for every line.
-    picked = F.transform(F.array(lines), lambda whole: F.transform(kept, lambda line_no: whole[line_no]))[0]
-    n_lines = F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
-    n_removed = n_lines - F.coalesce(F.array_size(kept), F.lit(0))
-    return attach(docs, survivors, {"text": F.array_join(picked, "\n"), "n_lines": n_lines, "n_removed_lines": n_removed})
+    def kept_of(lines: Column) -> Column:
+        blanks = F.array_compact(F.transform(lines, lambda line, line_no: F.when(_trimmed(line) == "", line_no)))
+        line_nos = F.sort_array(F.concat(F.coalesce("found.kept", F.array()), blanks))
+        return F.struct(F.transform(line_nos, lambda line_no: lines[line_no]).alias("kept"), F.size(lines).alias("of"))
+
+    picked = F.when(F.isnotnull("docs.text"), _once(F.split("docs.text", "\n"), kept_of))
+    return attach(docs, survivors, {"text": picked}).withColumns(
+        {
+            "text": F.array_join("text.kept", "\n"),
+            "n_lines": F.expr("coalesce(text.of, 0L)"),
+            "n_removed_lines": F.expr("coalesce(text.of - array_size(text.kept), 0L)"),
+        }
+    )
