@@ -8,14 +8,13 @@ line share all 48 bits. Every removal is verified on the words themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.corpus import KEY, attach, key_columns, settle
-from orderflow.operators.joins import lookup, union_all
+from orderflow.operators.joins import union_all
 
 _SPACES = " \t\x0b\x0c\r"
 # A token is a word as one sortable number: its frequency level above 48 bits of its hash.
@@ -25,7 +24,8 @@ _LEVELS_PER_DOUBLING = 4
 _COUNTERS_PER_LINE = 16
 # Lines that share a token are compared with their neighbours in cells of about this many at most.
 _CELL_LINES = 4096
-# Filters give way by this much, so that rounding cannot lose a pair that lies exactly on the threshold.
+_NEIGHBOURS = 6
+# Comparisons give way by this much, so that rounding cannot lose a pair that lies exactly on the threshold.
 _SLACK = 1e-6
 
 
@@ -74,17 +74,9 @@ class _Jaccard:
         lengths_fit = F.least(size, other_size) >= F.greatest(size, other_size) * self.threshold - _SLACK
         return lengths_fit & (flipped <= size + other_size - 2 * self.overlap(size, other_size))
 
-    def matches(self, line: Column, other_line: Column) -> Column:
-        def is_close(both: Column) -> Column:
-            shared, either = F.array_intersect(both[0], both[1]), F.array_union(both[0], both[1])
-            return F.size(shared) / F.size(either) >= self.threshold
-
-        return _once(F.array(_words(line), _words(other_line)), is_close)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once however often ``use`` refers to it, which Spark does not do around array functions."""
-    return F.transform(F.array(value), use)[0]
+    def matches(self, words: Column, other_words: Column) -> Column:
+        shared = F.size(F.array_intersect(words, other_words))
+        return shared >= self.overlap(F.size(words), F.size(other_words))
 
 
 def _trimmed(line: Column) -> Column:
@@ -95,6 +87,10 @@ def _words(trimmed_line: Column) -> Column:
     return F.split(trimmed_line, f"[{_SPACES}]+")
 
 
+def _word_set(trimmed_line: str) -> Column:
+    return F.array_distinct(_words(F.col(trimmed_line)))
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each different ``line`` with a word, at its first ``place``. Later copies go without further ado."""
     keyed = docs.select(*key_columns(), "text")
@@ -122,7 +118,8 @@ def _frequency_levels(lines: DataFrame, n_counters: int) -> Column:
 def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
     """Add each line's ``shape``, which is its number of words and 128 parity bits, and its rarest tokens.
 
-    The ``prefix`` has 32 bits of each of those, and the ``pivot`` is the last of them whole.
+    The ``prefix`` has 32 bits of each of those. The ``pivot`` is the first of them on their highest level. Words that
+    a crowd of near copies shares are about equally frequent, so its lines agree on that whatever words they add.
     """
 
     def token(word: Column) -> Column:
@@ -142,26 +139,29 @@ def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
         *lines.columns,
         "struct(size(tokens) AS size, both ^ odd AS even, odd) AS shape",
         "transform(rarest, token -> hash(token)) AS prefix",
-        "element_at(rarest, -1) AS pivot",
+        f"filter(rarest, token -> (token ^ element_at(rarest, -1)) >> {_HASH_BITS} = 0)[0] AS pivot",
     )
 
 
 def _match_neighbours(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Mark as ``matched`` the lines that match the previous line with the same pivot.
+    """Mark as ``matched`` the lines that match one of the last few lines with the same pivot.
 
     That settles nearly all of a crowd of near copies in linear time, so the join need not pair them with each
     other. A pivot's frequency level says into how many cells its lines must be spread.
     """
     n_cells = F.ceil(F.pow(2, F.shiftright("pivot", _HASH_BITS) / _LEVELS_PER_DOUBLING) / _CELL_LINES)
     cell = Window.partitionBy(F.xxhash64("pivot", F.pmod(F.xxhash64("line"), n_cells))).orderBy("place")
-    paired = sketches.withColumns({"last_shape": F.lag("shape").over(cell), "last_line": F.lag("line").over(cell)})
-    is_likely = jaccard.may_match(F.col("shape"), F.col("last_shape"))
-    matched = F.when(is_likely, jaccard.matches(F.col("line"), F.col("last_line"))).otherwise(False)
+    steps = range(1, _NEIGHBOURS + 1)
+    earlier = {f"{name}_{step}": F.lag(name, step).over(cell) for step in steps for name in ("shape", "line")}
+    shape = F.col("shape")
+    likely = [F.when(jaccard.may_match(shape, F.col(f"shape_{step}")), F.col(f"line_{step}")) for step in steps]
+    paired = sketches.withColumns(earlier).withColumn("likely", F.coalesce(*likely))
+    matched = F.when(F.isnotnull("likely"), jaccard.matches(_word_set("line"), _word_set("likely"))).otherwise(False)
     return paired.select("line_id", "place", "shape", "prefix", matched.alias("matched"))
 
 
 def _candidates(sketches: DataFrame, jaccard: _Jaccard, part: int, n_parts: int) -> DataFrame:
-    """Pairs of line ids that share a prefix token of this part and pass all filters.
+    """Each pair of lines that passes all filters, with the least prefix ``token`` of this part that they share.
 
     Only open lines probe. They meet the open lines that are shorter, for which a shorter prefix will do, and
     the matched lines of any length that may be earlier. Adaptive execution splits the join at frequent tokens.
@@ -181,21 +181,22 @@ def _candidates(sketches: DataFrame, jaccard: _Jaccard, part: int, n_parts: int)
     is_needed = F.when(entry["matched"], may_be_earlier).otherwise(is_shorter)
     conditions = [F.expr("probe.token = entry.token"), positions_fit, jaccard.may_match(probe, entry), is_needed]
     pairs = probes.join(index.alias("entry"), conditions)
-    return pairs.select(probe["line_id"].alias("one"), entry["line_id"].alias("other")).distinct()
+    ends = F.array(*(side.dropFields("doc_id", "rank", "token", "rest") for side in (probe, entry)))
+    return pairs.groupBy(ends.alias("ends")).agg(F.min("probe.token").alias("token"))
 
 
 def _verified_later_lines(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The id of the later line of each pair that truly matches. Both ends are fetched by one join."""
-    ends = pairs.distinct().withColumn("line_id", F.explode(F.array("one", "other")))
-    end = F.struct("place", "line_id", "line")
-    return (
-        lookup(ends, lines, "line_id", "inner")
-        .groupBy("one", "other")
-        .agg(F.min(end).alias("earlier"), F.max(end).alias("later"))
-        .where(jaccard.matches(F.col("earlier.line"), F.col("later.line")))
-        .select("later.line_id")
-        .distinct()
-    )
+    """The ids of the open lines that truly match an earlier one.
+
+    Words are fetched once per line and token, not per pair, and a line's search ends at its first match.
+    """
+    members = pairs.groupBy("ends").agg(F.min("token").alias("token")).select("token", F.inline("ends")).distinct()
+    worded = settle(members.join(lines, "line_id"), "likely-lines").withColumn("line", _word_set("line"))
+    later, earlier = (F.struct(*(f"{side}.{name}" for name in worded.columns)) for side in ("later", "earlier"))
+    is_likely = (earlier["place"] < later["place"]) & jaccard.may_match(later, earlier)
+    conditions = [F.expr("later.token = earlier.token"), F.when(is_likely, jaccard.matches(later.line, earlier.line))]
+    unmatched = worded.where(~F.col("matched")).alias("later")
+    return unmatched.join(worded.alias("earlier"), conditions, "left_semi").select("line_id")
 
 
 def _rewrite(docs: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -204,7 +205,8 @@ def _rewrite(docs: DataFrame, survivors: DataFrame) -> DataFrame:
         line_nos = F.sort_array(F.concat(F.coalesce("found.kept", F.array()), blanks))
         return F.struct(F.transform(line_nos, lambda line_no: lines[line_no]).alias("kept"), F.size(lines).alias("of"))
 
-    picked = F.when(F.isnotnull("docs.text"), _once(F.split("docs.text", "\n"), kept_of))
+    # The one-element array gives the split text a name, so that it is not split anew for every line.
+    picked = F.when(F.isnotnull("docs.text"), F.transform(F.array(F.split("docs.text", "\n")), kept_of)[0])
     return attach(docs, survivors, {"text": picked}).withColumns(
         {
             "text": F.array_join("text.kept", "\n"),
