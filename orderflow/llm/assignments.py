@@ -81,16 +81,16 @@ def _terms(text: str, place: int) -> Iterator[re.Match]:
 def _read_value(text: str, place: int, name: str, latest: dict[str, int]) -> Binding:
     literals, uses, is_quoted = [], [], False
     for term in _terms(text, place):
-        reference = term["variable"] or term["bare"]
-        if reference in latest:
-            uses.append(latest[reference])
+        used_name = term["variable"] or term["bare"]
+        if used_name in latest:
+            uses.append(latest[used_name])
         elif term["bare"]:
             literals.append(term.span("bare"))
         elif term["quote"]:
             start, end = term.span("quoted")
             for inserted in _INTERPOLATION.finditer(text, start, end):
-                if (reference := inserted[1] or inserted[2]) in latest or inserted[1]:
-                    uses += [latest[reference]] if reference in latest else []
+                if (used_name := inserted[1] or inserted[2]) in latest or inserted[1]:
+                    uses += [latest[used_name]] if used_name in latest else []
                     literals.append((start, inserted.start()))
                     start = inserted.end()
             literals.append((start, end))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.corpus import KEY, WORD, attach, key_columns, settle, uniform
-from orderflow.operators.joins import join_groups
+from orderflow.operators.joins import join_groups, lookup
 from orderflow.operators.ordered import OrderedGroups, top_per_group
 
 _UNIT = (*KEY, "source")
@@ -56,7 +56,7 @@ def mix_sources(
 
     chance = uniform(*KEY, F.lit(seed))
     pareto = F.when(F.col("odds") > 0, chance / (1 - chance) / F.col("odds")).otherwise(float("inf"))
-    placed = settle(join_groups(units.withColumn("pareto", pareto), sources, ["source"]), "ranked")
+    placed = settle(_with_source_columns(units, sources).withColumn("pareto", pareto), "ranked")
     drawn = _draw(placed.where("words > 0 AND quota > 0").select(*_UNIT, "words", "pareto", "quota"))
     found = settle(join_groups(placed, drawn.withColumn("drawn", F.lit(1)), _UNIT, "left"), "mix")
     outputs = {name: F.col(f"found.{name}") for name in ("size", "source_size", "target")}
@@ -92,6 +92,13 @@ def _allocate(units: DataFrame, weights: DataFrame, share: float, max_copies: in
     return sources.withColumns({"target": target, "whole_copies": whole, "quota": target - whole * size}).drop("weight")
 
 
+def _with_source_columns(units: DataFrame, sources: DataFrame) -> DataFrame:
+    """A join that salts a hot source. The sources meet inside arrays, where null matches null."""
+    boxed = F.array("source")
+    joined = lookup(units.withColumn("boxed", boxed), sources.withColumn("boxed", boxed).drop("source"), "boxed")
+    return joined.drop("boxed")
+
+
 def _draw(ranked: DataFrame) -> DataFrame:
     """The documents of each source's sample. The running sum is sliced, so no task gets a whole source."""
     summed = OrderedGroups.of(ranked, ["source"], _RANKING).with_running_sum("so_far", F.col("words")).rows()

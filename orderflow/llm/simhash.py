@@ -31,6 +31,8 @@ _VOTES_AT_ONCE = 1 << 15
 _HEADROOM = 4
 _FINER_BITS = 8
 _BUCKETS_PER_PARTITION = 16
+# Beyond this many, partitions hold more buckets each.
+_MAX_PARTITIONS = 50_000
 
 
 def group_near_duplicates(
@@ -104,7 +106,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, max_bucket_variants:
         return _meet(bucket, max_distance)
 
     # A bundle is small to send and costly to spell out, so the partitions are sized by variants, not by bytes.
-    dealt = union_all([*ready, bundles]).drop("flips").repartition(n_buckets // _BUCKETS_PER_PARTITION + 1, "bucket")
+    n_partitions = min(n_buckets // _BUCKETS_PER_PARTITION + 1, _MAX_PARTITIONS)
+    dealt = union_all([*ready, bundles]).drop("flips").repartition(n_partitions, "bucket")
     return dealt.groupBy("bucket", "free").applyInArrow(meet, "src long, dst long")
 
 
