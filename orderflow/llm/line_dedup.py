@@ -8,6 +8,7 @@ line share all 48 bits. Every removal is verified on the words themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,9 +48,12 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, n_counters: int = 1 <<
     lines = settle(_distinct_lines(docs), "lines")
     n_counters = min(n_counters, _COUNTERS_PER_LINE * lines.count() + 1)
     sketches = settle(_match_neighbours(_sketch(lines, jaccard, n_counters), jaccard), "line-sketches")
-    passes = [settle(_candidates(sketches, jaccard, part, n_passes), "line-pairs") for part in range(n_passes)]
-    later = settle(_verified_later_lines(union_all(passes), lines, jaccard), "later-lines")
-    survivors = sketches.where(~F.col("matched")).join(later, "line_id", "left_anti").select("place.*")
+    entries = _prefix_entries(sketches)
+    parts = [entries.where(F.pmod("token", F.lit(n_passes)) == part) for part in range(n_passes)]
+    suspects = union_all([settle(_with_partner(_open(part), part, jaccard.may_meet), "suspects") for part in parts])
+    witnesses = _with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet)
+    later = settle(_verified_later_lines(suspects.union(witnesses), lines, jaccard), "later-lines")
+    survivors = _open(sketches).join(later, "line_id", "left_anti").select("place.*")
     return _rewrite(docs, settle(survivors.groupBy(*KEY).agg(F.collect_list("line_no").alias("kept")), "kept-lines"))
 
 
@@ -74,6 +78,11 @@ class _Jaccard:
         lengths_fit = F.least(size, other_size) >= F.greatest(size, other_size) * self.threshold - _SLACK
         return lengths_fit & (flipped <= size + other_size - 2 * self.overlap(size, other_size))
 
+    def may_meet(self, one: Column, other: Column) -> Column:
+        """All filters, for the entries of two lines at one token. Lines that share the token before met there."""
+        positions_fit = F.least(one["rest"], other["rest"]) >= self.overlap(one["size"], other["size"])
+        return positions_fit & self.may_match(one, other) & (one["before"] != other["before"])
+
     def matches(self, words: Column, other_words: Column) -> Column:
         shared = F.size(F.array_intersect(words, other_words))
         return shared >= self.overlap(F.size(words), F.size(other_words))
@@ -146,7 +155,7 @@ def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
 def _match_neighbours(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Mark as ``matched`` the lines that match one of the last few lines with the same pivot.
 
-    That settles nearly all of a crowd of near copies in linear time, so the join need not pair them with each
+    That settles nearly all of a crowd of near copies in linear time, so the join need not compare them with each
     other. A pivot's frequency level says into how many cells its lines must be spread.
     """
     n_cells = F.ceil(F.pow(2, F.shiftright("pivot", _HASH_BITS) / _LEVELS_PER_DOUBLING) / _CELL_LINES)
@@ -160,43 +169,39 @@ def _match_neighbours(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return paired.select("line_id", "place", "shape", "prefix", matched.alias("matched"))
 
 
-def _candidates(sketches: DataFrame, jaccard: _Jaccard, part: int, n_parts: int) -> DataFrame:
-    """Each pair of lines that passes all filters, with the least prefix ``token`` of this part that they share.
+def _prefix_entries(sketches: DataFrame) -> DataFrame:
+    """One row per prefix ``token``, with the ``rest`` of the line's size from there on and the token ``before``.
 
-    Only open lines probe. They meet the open lines that are shorter, for which a shorter prefix will do, and
-    the matched lines of any length that may be earlier. Adaptive execution splits the join at frequent tokens.
+    Before its first token a line has a number of its own, which lies above all tokens.
     """
-    entries = (
-        sketches.select("line_id", "place.doc_id", "shape.*", "matched", F.posexplode("prefix").alias("rank", "token"))
-        .where(F.pmod("token", F.lit(n_parts)) == part)
-        .withColumn("rest", F.col("size") - F.col("rank"))
-    )
-    probes = entries.where(~F.col("matched")).alias("probe")
-    index = entries.where(F.col("matched") | (F.col("rest") >= jaccard.overlap(F.col("size"), F.col("size"))))
-    probe, entry = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("probe", "entry"))
+    entries = sketches.select("line_id", "shape.*", "matched", "prefix", F.posexplode("prefix").alias("rank", "token"))
+    before = F.coalesce(F.get("prefix", F.col("rank") - 1), F.col("line_id") + (1 << 32))
+    return entries.withColumns({"rest": F.col("size") - F.col("rank"), "before": before}).drop("prefix", "rank")
 
-    positions_fit = F.least(probe["rest"], entry["rest"]) >= jaccard.overlap(probe["size"], entry["size"])
-    may_be_earlier = F.coalesce(entry["doc_id"] <= probe["doc_id"], F.lit(True))
-    is_shorter = F.expr("(entry.size, entry.line_id) < (probe.size, probe.line_id)")
-    is_needed = F.when(entry["matched"], may_be_earlier).otherwise(is_shorter)
-    conditions = [F.expr("probe.token = entry.token"), positions_fit, jaccard.may_match(probe, entry), is_needed]
-    pairs = probes.join(index.alias("entry"), conditions)
-    ends = F.array(*(side.dropFields("doc_id", "rank", "token", "rest") for side in (probe, entry)))
-    return pairs.groupBy(ends.alias("ends")).agg(F.min("probe.token").alias("token"))
 
+def _open(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("matched"))
 
-def _verified_later_lines(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The ids of the open lines that truly match an earlier one.
 
-    Words are fetched once per line and token, not per pair, and a line's search ends at its first match.
+def _with_partner(entries: DataFrame, others: DataFrame, fits: Callable[[Column, Column], Column]) -> DataFrame:
+    """The entries for which one of the others has the same token and fits.
+
+    A search ends at its first partner and no pair is ever written. Adaptive execution splits frequent tokens.
     """
-    members = pairs.groupBy("ends").agg(F.min("token").alias("token")).select("token", F.inline("ends")).distinct()
-    worded = settle(members.join(lines, "line_id"), "likely-lines").withColumn("line", _word_set("line"))
-    later, earlier = (F.struct(*(f"{side}.{name}" for name in worded.columns)) for side in ("later", "earlier"))
-    is_likely = (earlier["place"] < later["place"]) & jaccard.may_match(later, earlier)
-    conditions = [F.expr("later.token = earlier.token"), F.when(is_likely, jaccard.matches(later.line, earlier.line))]
-    unmatched = worded.where(~F.col("matched")).alias("later")
-    return unmatched.join(worded.alias("earlier"), conditions, "left_semi").select("line_id")
+    one, other = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("one", "other"))
+    conditions = [F.col("one.token") == F.col("other.token"), fits(one, other)]
+    return entries.alias("one").join(others.alias("other"), conditions, "left_semi")
+
+
+def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Repeat the join among the few entries that passed the filters, now with their words and in order."""
+
+    def repeats(one: Column, other: Column) -> Column:
+        is_likely = jaccard.may_meet(one, other) & (other["place"] < one["place"])
+        return F.when(is_likely, jaccard.matches(one["line"], other["line"]))
+
+    worded = settle(likely.join(lines, "line_id"), "likely-lines").withColumn("line", _word_set("line"))
+    return _with_partner(_open(worded), worded, repeats).select("line_id")
 
 
 def _rewrite(docs: DataFrame, survivors: DataFrame) -> DataFrame:

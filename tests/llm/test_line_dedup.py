@@ -50,7 +50,7 @@ def test_boundary_cases_worked_by_hand(spark):
     ]
 
 
-def test_a_crowd_of_near_copies_is_not_paired_and_no_step_runs_python(spark, monkeypatch, capsys):
+def test_a_crowd_of_near_copies_is_settled_before_the_join_and_no_step_runs_python(spark, monkeypatch, capsys):
     steps, settle = {}, line_dedup.settle
 
     def watched(rows, label):
@@ -65,7 +65,7 @@ def test_a_crowd_of_near_copies_is_not_paired_and_no_step_runs_python(spark, mon
     result = dedupe_lines(corpus(spark, [line, *(writer.edited(line, 2) for _ in range(3000))]))
     result.explain()
     assert sum(column(result, "n_removed_lines")) == 3000
-    assert steps["line-pairs"] < 3 * 3000
+    assert steps["suspects"] < 3000
     plans = capsys.readouterr().out
     assert not any(mark in plans for mark in ("Python", "Arrow", "Pandas"))
     assert "AS levels" not in plans, "the counters would be copied into every row"
