@@ -100,7 +100,7 @@ class ToxicityModel:
             run = Pass(self.parameters, vectors.take(encoded.read(texts[some], starts[some]), axis=0).swapaxes(1, 2))
             logits[some] = run.logits
             focuses[some] += run.attention.argmax(axis=0)
-        return _peaks(len(encoded.n_words), texts, logits, focuses)
+        return _peaks(len(encoded.n_words), texts, logits, np.minimum(focuses, encoded.n_words[texts] - 1))
 
     def scores(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         encoded = _Encoded.of(texts)
