@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.corpus import KEY, attach, key_columns, settle
-from orderflow.operators.joins import union_all
+from orderflow.operators.joins import shuffle_partitions, union_all
 
 _SPACES = " \t\x0b\x0c\r"
 # A token is a word as one sortable number: its frequency level above 48 bits of its hash.
@@ -26,6 +26,9 @@ _COUNTERS_PER_LINE = 16
 # Lines that share a token are compared with their neighbours in cells of about this many at most.
 _CELL_LINES = 4096
 _NEIGHBOURS = 6
+# In a prefix, a token is cut down to one of this many values.
+_N_TOKENS = 1 << 32
+_SAMPLED_SHARE = 0.01
 # Comparisons give way by this much, so that rounding cannot lose a pair that lies exactly on the threshold.
 _SLACK = 1e-6
 
@@ -49,10 +52,11 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, n_counters: int = 1 <<
     n_counters = min(n_counters, _COUNTERS_PER_LINE * lines.count() + 1)
     sketches = settle(_match_neighbours(_sketch(lines, jaccard, n_counters), jaccard), "line-sketches")
     entries = _prefix_entries(sketches)
-    parts = [entries.where(F.pmod("token", F.lit(n_passes)) == part) for part in range(n_passes)]
-    suspects = union_all([settle(_with_partner(_open(part), part, jaccard.may_meet), "suspects") for part in parts])
-    witnesses = _with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet)
-    later = settle(_verified_later_lines(suspects.union(witnesses), lines, jaccard), "later-lines")
+    join = _TokenJoin.fitted_to(entries)
+    parts = [entries.where(F.col("token") % n_passes == part) for part in range(n_passes)]
+    suspects = union_all([settle(join.with_partner(_open(part), part, jaccard.may_meet), "suspects") for part in parts])
+    witnesses = join.with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet)
+    later = settle(_verified_later_lines(suspects.union(witnesses), lines, jaccard, join), "later-lines")
     survivors = _open(sketches).join(later, "line_id", "left_anti").select("place.*")
     return _rewrite(docs, settle(survivors.groupBy(*KEY).agg(F.collect_list("line_no").alias("kept")), "kept-lines"))
 
@@ -175,25 +179,48 @@ def _prefix_entries(sketches: DataFrame) -> DataFrame:
     Before its first token a line has a number of its own, which lies above all tokens.
     """
     entries = sketches.select("line_id", "shape.*", "matched", "prefix", F.posexplode("prefix").alias("rank", "token"))
-    before = F.coalesce(F.get("prefix", F.col("rank") - 1), F.col("line_id") + (1 << 32))
-    return entries.withColumns({"rest": F.col("size") - F.col("rank"), "before": before}).drop("prefix", "rank")
+    before = F.coalesce(F.get("prefix", F.col("rank") - 1), F.col("line_id") + _N_TOKENS)
+    added = {"token": F.pmod("token", F.lit(_N_TOKENS)), "rest": F.col("size") - F.col("rank"), "before": before}
+    return entries.withColumns(added).drop("prefix", "rank")
 
 
 def _open(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("matched"))
 
 
-def _with_partner(entries: DataFrame, others: DataFrame, fits: Callable[[Column, Column], Column]) -> DataFrame:
-    """The entries for which one of the others has the same token and fits.
-
-    A search ends at its first partner and no pair is ever written. Adaptive execution splits frequent tokens.
-    """
-    one, other = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("one", "other"))
-    conditions = [F.col("one.token") == F.col("other.token"), fits(one, other)]
-    return entries.alias("one").join(others.alias("other"), conditions, "left_semi")
-
-
-def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+@dataclass(frozen=True)
+class _TokenJoin:
+    """Semi-joins of prefix entries. The partners at a hot token are spread over ``n_salts`` tasks."""
+
+    n_salts: Column
+
+    @classmethod
+    def fitted_to(cls, entries: DataFrame) -> _TokenJoin:
+        """Give a token one salt for each shuffle partition that it would fill. Fewer tokens than those are hot."""
+        counts = settle(entries.select("token").sample(_SAMPLED_SHARE, seed=0).groupBy("token").count(), "token-sample")
+        even_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(entries)
+        n_shares = F.ceil(F.col("count") / F.greatest(even_share, F.lit(_CELL_LINES * _SAMPLED_SHARE)))
+        hot = dict(counts.select("token", n_shares.alias("n")).where("n > 1").collect())
+        salts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<long>"))
+        return cls(F.when(F.col("token").isin(list(hot)), salts[F.col("token")]).otherwise(1))
+
+    def with_partner(
+        self, entries: DataFrame, others: DataFrame, fits: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """The entries for which one of the others has the same token and fits.
+
+        A search ends at its first partner, and no pair is ever written.
+        """
+        token = F.col("token")
+        every_salt = F.sequence(token, token + (self.n_salts - 1) * _N_TOKENS, F.lit(_N_TOKENS))
+        copied = entries.withColumn("token", F.explode(every_salt)).alias("one")
+        salted = others.withColumn("token", token + F.pmod(F.hash("line_id"), self.n_salts) * _N_TOKENS).alias("other")
+        one, other = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("one", "other"))
+        found = copied.join(salted, [F.col("one.token") == F.col("other.token"), fits(one, other)], "left_semi")
+        return found.withColumn("token", token % _N_TOKENS).distinct()
+
+
+def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard, join: _TokenJoin) -> DataFrame:
     """Repeat the join among the few entries that passed the filters, now with their words and in order."""
 
     def repeats(one: Column, other: Column) -> Column:
@@ -201,7 +228,7 @@ def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard
         return F.when(is_likely, jaccard.matches(one["line"], other["line"]))
 
     worded = settle(likely.join(lines, "line_id"), "likely-lines").withColumn("line", _word_set("line"))
-    return _with_partner(_open(worded), worded, repeats).select("line_id")
+    return join.with_partner(_open(worded), worded, repeats).select("line_id")
 
 
 def _rewrite(docs: DataFrame, survivors: DataFrame) -> DataFrame:

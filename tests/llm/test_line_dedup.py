@@ -33,6 +33,15 @@ def test_equals_comparing_every_line_with_all_earlier_ones(spark, as_if_large, t
     assert column(dedupe_lines(corpus(spark, texts), threshold, n_counters), "text") == brute_force(texts, threshold)
 
 
+def test_salting_hot_tokens_loses_no_match(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    monkeypatch.setattr(line_dedup, "_CELL_LINES", 20)
+    monkeypatch.setattr(line_dedup, "_SAMPLED_SHARE", 1.0)
+    draw = random.Random(4)
+    texts = [" ".join(draw.sample("abcdefghijklmn", draw.randint(3, 9))) for _ in range(500)]
+    assert column(dedupe_lines(corpus(spark, texts)), "text") == brute_force(texts)
+
+
 def test_boundary_cases_worked_by_hand(spark):
     rows = [(1, "a b c d\n\n \t"), (2, "a b c d e\n\nA b c d\nd\tc  b a a\r"), (3, "a b c d e f"), (4, None), (5, "")]
     rows += [(6, "twice\ntwice"), (6, "twice\ntwice"), (None, "first of all"), (0, "first of all\nown")]
