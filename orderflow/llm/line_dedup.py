@@ -118,13 +118,13 @@ def _counter_of(word: Column, n_counters: int) -> Column:
 
 
 def _frequency_levels(lines: DataFrame, n_counters: int) -> Column:
-    """One array with the logarithm of each counter, shifted to its place in a token."""
+    """One array with the logarithm of each counter, in two bytes so that it stays in a processor's cache."""
     words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
     hits = lines.sparkSession.range(n_counters).union(words.select(_counter_of(F.col("word"), n_counters)))
     counts = settle(hits.groupBy("id").count(), "word-counts")
     entries = F.shiftleft("id", _LEVEL_BITS) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list(entries))
-    levels = F.transform(in_order, lambda entry: F.shiftleft(entry % (1 << _LEVEL_BITS), _HASH_BITS))
+    levels = F.transform(in_order, lambda entry: (entry % (1 << _LEVEL_BITS)).cast("short"))
     return counts.agg(levels).scalar()
 
 
@@ -136,8 +136,9 @@ def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
     """
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[_counter_of(word, n_counters)]
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+        # No level is null, and once Spark knows that, it sorts the tokens as primitive numbers.
+        level = F.coalesce(F.col("levels")[_counter_of(word, n_counters)], F.lit(0).cast("long"))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
     tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token))).alias("tokens")
     # The counters get a projection of their own, which Catalyst inlines. Otherwise each row would carry a copy.
