@@ -188,6 +188,13 @@ def test_planted_faults_get_high_scores_with_their_reason(spark, medium_shop, cu
     assert found.score.min() > scored.score.quantile(0.9)
 
 
+def test_orders_that_staff_found_faulty_score_higher(spark, medium_shop):
+    reviews = table(spark.read.parquet(f"{medium_shop}/order_reviews.parquet")).sort_values("review_no")
+    last = reviews.drop_duplicates("order_id", keep="last").query("verdict in ('ok', 'fraud', 'entry_error')")
+    scored = table(predictions.unusual_order_scores(spark, medium_shop)).merge(last)
+    assert area_under_curve(scored.verdict != "ok", scored.score) > 0.6
+
+
 def test_every_odd_order_gets_a_finite_score(spark, odd_shop):
     scored = table(predictions.unusual_order_scores(spark, odd_shop))
     assert sorted(scored.order_id) == sorted(table(ShopData(spark, odd_shop).orders).order_id)
