@@ -3,26 +3,34 @@
 The join orders each line's words from rare to common and uses the prefix, length and positional filters of
 Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and the parity bitmap of Sandes
 et al., "Bitmap Filter" (2017). The filters work on hashed words and cannot lose a match unless two words of one
-line share all 48 bits. Every removal is verified on the words themselves.
+line share all 48 bits.
+
+Lines travel as small sketches. Exact copies are known by their SHA-256, and a first join finds the lines that may
+have a partner at all. Only their words are fetched, and every near match is verified on those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.corpus import KEY, attach, key_columns, settle
-from orderflow.operators.joins import shuffle_partitions, union_all
+from orderflow.operators.joins import estimated_bytes, shuffle_partitions, union_all
 
 _SPACES = " \t\x0b\x0c\r"
 # A token is a word as one sortable number: its frequency level above 48 bits of its hash.
 _HASH_BITS = 48
 _LEVEL_BITS = 8
 _LEVELS_PER_DOUBLING = 4
-_COUNTERS_PER_LINE = 16
+_COUNTERS_PER_DOCUMENT = 256
+# Each counting task sends on all its counters, so it gets at least this much input if the cores allow it.
+_BYTES_PER_COUNTING_TASK = 256 << 20
+_MAX_COUNTING_TASKS = 1 << 20
 # Lines that share a token are compared with their neighbours in cells of about this many at most.
 _CELL_LINES = 4096
 _NEIGHBOURS = 6
@@ -42,23 +50,17 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, n_counters: int = 1 <<
     lines becomes empty. Repeated rows are one document and do not remove each other's lines; for null ids, ties,
     extra columns and empty tables see the package.
 
-    Two settings affect only the cost. Word frequencies over the whole corpus are kept in ``n_counters`` hashed
-    counters, which every task holds. The join runs in ``n_passes`` parts, which divides its need for disk.
+    Two settings affect only the cost. Word frequencies over the whole corpus are kept in up to ``n_counters`` hashed
+    counters, which every task holds. The joins run in ``n_passes`` parts, which divides their need for disk.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     jaccard = _Jaccard(threshold)
-    lines = settle(_distinct_lines(docs), "lines")
-    n_counters = min(n_counters, _COUNTERS_PER_LINE * lines.count() + 1)
-    sketches = settle(_match_neighbours(_sketch(lines, jaccard, n_counters), jaccard), "line-sketches")
-    entries = _prefix_entries(sketches)
-    join = _TokenJoin.fitted_to(entries)
-    parts = [entries.where(F.col("token") % n_passes == part) for part in range(n_passes)]
-    suspects = union_all([settle(join.with_partner(_open(part), part, jaccard.may_meet), "suspects") for part in parts])
-    witnesses = join.with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet)
-    later = settle(_verified_later_lines(suspects.union(witnesses), lines, jaccard, join), "later-lines")
-    survivors = _open(sketches).join(later, "line_id", "left_anti").select("place.*")
-    return _rewrite(docs, settle(survivors.groupBy(*KEY).agg(F.collect_list("line_no").alias("kept")), "kept-lines"))
+    texts = docs.select(*key_columns(), "text")
+    firsts = settle(_first_copies(_sketch(_lines(texts), _counters(texts, n_counters), jaccard)), "line-sketches")
+    candidates = settle(_with_lines(_screened(firsts, jaccard, n_passes), texts), "candidate-lines")
+    repeats = _near_repeats(candidates, jaccard, n_passes)
+    return _rewrite(docs, settle(_kept_line_nos(firsts, repeats), "kept-lines"))
 
 
 @dataclass(frozen=True)
@@ -92,57 +94,62 @@ class _Jaccard:
         return shared >= self.overlap(F.size(words), F.size(other_words))
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_SPACES))
+def _spaced(text: Column) -> Column:
+    """The text with plain spaces between its words. Splitting at one character is far cheaper than at a pattern."""
+    others = _SPACES.replace(" ", "")
+    has_others = reduce(or_, (text.contains(mark) for mark in others))
+    return F.when(has_others, F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
 
 
-def _words(trimmed_line: Column) -> Column:
-    return F.split(trimmed_line, f"[{_SPACES}]+")
+def _word_set(spaced_line: str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(spaced_line, " ")), "")
 
 
-def _word_set(trimmed_line: str) -> Column:
-    return F.array_distinct(_words(F.col(trimmed_line)))
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each spaced ``line`` with a word, and its ``place``."""
+    lines = texts.select(*KEY, F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
+    return lines.select(F.struct(*KEY, "line_no").alias("place"), "line").where("ltrim(line) != ''")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different ``line`` with a word, at its first ``place``. Later copies go without further ado."""
-    keyed = docs.select(*key_columns(), "text")
-    lines = keyed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
-    firsts = worded.groupBy("line").agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
-    return firsts.withColumn("line_id", F.monotonically_increasing_id())
-
+@dataclass(frozen=True)
+class _Counters:
+    """The logarithms of hashed word counters, as one array of two-byte ``levels`` that fits a processor's cache."""
 
-def _counter_of(word: Column, n_counters: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(n_counters))
+    levels: Column
+    mask: int
 
 
-def _frequency_levels(lines: DataFrame, n_counters: int) -> Column:
-    """One array with the logarithm of each counter, in two bytes so that it stays in a processor's cache."""
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    hits = lines.sparkSession.range(n_counters).union(words.select(_counter_of(F.col("word"), n_counters)))
-    counts = settle(hits.groupBy("id").count(), "word-counts")
+def _counters(texts: DataFrame, n_counters: int) -> _Counters:
+    """Count all words, in a number of counters that is a power of two."""
+    spark = texts.sparkSession
+    mask = (1 << (min(n_counters, _COUNTERS_PER_DOCUMENT * texts.count() + 1).bit_length() - 1)) - 1
+    n_tasks = min(estimated_bytes(texts) // _BYTES_PER_COUNTING_TASK, _MAX_COUNTING_TASKS)
+    lines = _lines(texts).coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+    hits = lines.select(F.explode(F.split("line", " ")).alias("word")).select(F.xxhash64("word").bitwiseAND(mask))
+    counts = settle(spark.range(mask + 1).union(hits).groupBy("id").count(), "word-counts")
     entries = F.shiftleft("id", _LEVEL_BITS) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list(entries))
     levels = F.transform(in_order, lambda entry: (entry % (1 << _LEVEL_BITS)).cast("short"))
-    return counts.agg(levels).scalar()
+    return _Counters(counts.agg(levels).scalar(), mask)
 
 
-def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
-    """Add each line's ``shape``, which is its number of words and 128 parity bits, and its rarest tokens.
+def _sketch(lines: DataFrame, counters: _Counters, jaccard: _Jaccard) -> DataFrame:
+    """Each line's ``digest``, its ``shape``, which is its number of words and 128 parity bits, and its rarest tokens.
 
     The ``prefix`` has 32 bits of each of those. The ``pivot`` is the first of them on their highest level. Words that
     a crowd of near copies shares are about equally frequent, so its lines agree on that whatever words they add.
     """
 
-    def token(word: Column) -> Column:
+    def token(hashed: Column) -> Column:
         # No level is null, and once Spark knows that, it sorts the tokens as primitive numbers.
-        level = F.coalesce(F.col("levels")[_counter_of(word, n_counters)], F.lit(0).cast("long"))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+        level = F.coalesce(F.col("levels")[hashed.bitwiseAND(counters.mask)], F.lit(0).cast("long"))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token))).alias("tokens")
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token)).alias("tokens")
+    digest = F.unhex(F.sha2(F.trim("line"), 256)).alias("digest")
     # The counters get a projection of their own, which Catalyst inlines. Otherwise each row would carry a copy.
-    ranked = lines.withColumn("levels", _frequency_levels(lines, n_counters)).select(*lines.columns, tokens)
+    ranked = lines.withColumn("levels", counters.levels).select("place", digest, tokens)
     parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token >> 32)))"
     parts = {
         "both": F.expr(parity.format("1L")),
@@ -150,13 +157,77 @@ def _sketch(lines: DataFrame, jaccard: _Jaccard, n_counters: int) -> DataFrame:
         "rarest": F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens"))),
     }
     return ranked.withColumns(parts).selectExpr(
-        *lines.columns,
+        "digest",
+        "place",
         "struct(size(tokens) AS size, both ^ odd AS even, odd) AS shape",
         "transform(rarest, token -> hash(token)) AS prefix",
         f"filter(rarest, token -> (token ^ element_at(rarest, -1)) >> {_HASH_BITS} = 0)[0] AS pivot",
     )
 
 
+def _first_copies(sketches: DataFrame) -> DataFrame:
+    """Each different line at its first place, with a ``line_id``. Later copies go without further ado."""
+    firsts = sketches.groupBy("digest").agg(F.min(F.struct("place", "shape", "prefix", "pivot")).alias("first"))
+    return firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+
+
+def _screened(sketches: DataFrame, jaccard: _Jaccard, n_passes: int) -> DataFrame:
+    """The lines that share a prefix token with another line of a fitting shape, and all those with a hot token.
+
+    Both sides of the join read the same shuffle. Positions are left to the later joins, because without them the
+    search of a line in a crowd of near copies ends at once.
+    """
+    entries = _prefix_entries(sketches)
+    is_hot = _TokenJoin.fitted_to(entries).n_salts > 1
+
+    def with_partner(part: DataFrame) -> DataFrame:
+        one, other = _sides(part)
+        fits = [one["token"] == other["token"], jaccard.may_match(one, other), one["line_id"] != other["line_id"]]
+        return part.alias("one").join(part.alias("other"), fits, "left_semi").select("line_id")
+
+    found = _in_passes(entries.where(~is_hot), with_partner, n_passes, "screened-lines")
+    return sketches.join(found.union(entries.where(is_hot).select("line_id")).distinct(), "line_id", "left_semi")
+
+
+def _with_lines(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add to each sketch its spaced ``line``. A text is split once, however many of its lines are wanted."""
+    by_document = sketches.groupBy(*(F.col(f"place.{name}").alias(name) for name in KEY))
+    wanted = by_document.agg(F.collect_list(F.struct(*sketches.columns)).alias("sketches"))
+    same_document = [F.col(f"texts.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in KEY]
+    joined = texts.alias("texts").join(wanted.alias("wanted"), same_document)
+
+    def with_line(sketch: Column) -> Column:
+        return sketch.withField("line", _spaced(F.col("lines")[sketch["place"]["line_no"]]))
+
+    split = joined.select("sketches", F.split("text", "\n").alias("lines"))
+    return split.select(F.inline(F.transform("sketches", with_line))).distinct()
+
+
+def _near_repeats(lines: DataFrame, jaccard: _Jaccard, n_passes: int) -> DataFrame:
+    """The ``place`` of every line that matches an earlier one."""
+    sketches = settle(_match_neighbours(lines, jaccard), "neighbours")
+    entries = _prefix_entries(sketches, "matched")
+    join = _TokenJoin.fitted_to(entries)
+
+    def with_partner(part: DataFrame) -> DataFrame:
+        return join.with_partner(_open(part), part, jaccard.may_meet)
+
+    suspects = _in_passes(entries, with_partner, n_passes, "suspects")
+    witnesses = join.with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet)
+    later = _verified_later_lines(suspects.union(witnesses), lines.select("line_id", "place", "line"), jaccard, join)
+    return sketches.where(F.col("matched")).select("place").union(later)
+
+
+def _in_passes(entries: DataFrame, search: Callable[[DataFrame], DataFrame], n_passes: int, label: str) -> DataFrame:
+    parts = (entries.where(F.col("token") % n_passes == part) for part in range(n_passes))
+    return union_all([settle(search(part), label) for part in parts])
+
+
+def _sides(entries: DataFrame) -> list[Column]:
+    """The entries of a join's sides ``one`` and ``other``, as structs."""
+    return [F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("one", "other")]
+
+
 def _match_neighbours(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Mark as ``matched`` the lines that match one of the last few lines with the same pivot.
 
@@ -174,12 +245,12 @@ def _match_neighbours(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return paired.select("line_id", "place", "shape", "prefix", matched.alias("matched"))
 
 
-def _prefix_entries(sketches: DataFrame) -> DataFrame:
+def _prefix_entries(sketches: DataFrame, *carried: str) -> DataFrame:
     """One row per prefix ``token``, with the ``rest`` of the line's size from there on and the token ``before``.
 
     Before its first token a line has a number of its own, which lies above all tokens.
     """
-    entries = sketches.select("line_id", "shape.*", "matched", "prefix", F.posexplode("prefix").alias("rank", "token"))
+    entries = sketches.select("line_id", "shape.*", *carried, "prefix", F.posexplode("prefix").alias("rank", "token"))
     before = F.coalesce(F.get("prefix", F.col("rank") - 1), F.col("line_id") + _N_TOKENS)
     added = {"token": F.pmod("token", F.lit(_N_TOKENS)), "rest": F.col("size") - F.col("rank"), "before": before}
     return entries.withColumns(added).drop("prefix", "rank")
@@ -216,7 +287,7 @@ class _TokenJoin:
         every_salt = F.sequence(token, token + (self.n_salts - 1) * _N_TOKENS, F.lit(_N_TOKENS))
         copied = entries.withColumn("token", F.explode(every_salt)).alias("one")
         salted = others.withColumn("token", token + F.pmod(F.hash("line_id"), self.n_salts) * _N_TOKENS).alias("other")
-        one, other = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("one", "other"))
+        one, other = _sides(entries)
         found = copied.join(salted, [F.col("one.token") == F.col("other.token"), fits(one, other)], "left_semi")
         return found.withColumn("token", token % _N_TOKENS).distinct()
 
@@ -229,12 +300,22 @@ def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard
         return F.when(is_likely, jaccard.matches(one["line"], other["line"]))
 
     worded = settle(likely.join(lines, "line_id"), "likely-lines").withColumn("line", _word_set("line"))
-    return join.with_partner(_open(worded), worded, repeats).select("line_id")
+    return join.with_partner(_open(worded), worded, repeats).select("place")
+
+
+def _kept_line_nos(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """For each document, the numbers of its lines that are first copies and repeat no earlier line."""
+    places = union_all([firsts.select("place.*"), repeats.select("place.*").withColumnRenamed("line_no", "repeat_no")])
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("repeat_no"))
+    return places.groupBy(*KEY).agg(kept.alias("kept"))
 
 
 def _rewrite(docs: DataFrame, survivors: DataFrame) -> DataFrame:
+    def number_if_blank(line: Column, line_no: Column) -> Column:
+        return F.when(F.ltrim(line, F.lit(_SPACES)) == "", line_no)
+
     def kept_of(lines: Column) -> Column:
-        blanks = F.array_compact(F.transform(lines, lambda line, line_no: F.when(_trimmed(line) == "", line_no)))
+        blanks = F.array_compact(F.transform(lines, number_if_blank))
         line_nos = F.sort_array(F.concat(F.coalesce("found.kept", F.array()), blanks))
         return F.struct(F.transform(line_nos, lambda line_no: lines[line_no]).alias("kept"), F.size(lines).alias("of"))
 
