@@ -59,7 +59,9 @@ def test_boundary_cases_worked_by_hand(spark):
     ]
 
 
-def test_a_crowd_of_near_copies_is_settled_before_the_join_and_no_step_runs_python(spark, monkeypatch, capsys):
+@pytest.fixture
+def steps(monkeypatch):
+    """The number of rows that each step of the operator wrote. Their plans are printed."""
     steps, settle = {}, line_dedup.settle
 
     def watched(rows, label):
@@ -69,6 +71,20 @@ def test_a_crowd_of_near_copies_is_settled_before_the_join_and_no_step_runs_pyth
         return written
 
     monkeypatch.setattr(line_dedup, "settle", watched)
+    return steps
+
+
+def test_only_lines_that_may_have_a_partner_are_fetched(spark, as_if_large, steps):
+    writer = Writer(5)
+    lines = [writer.text(30) for _ in range(300)]
+    respaced = [line.replace(" ", 2 * mark) for line, mark in zip(lines, " \t\x0b\x0c\r")]
+    texts = ["\n".join(lines), "\n".join(lines[100:]), "\n".join([*respaced, "\x0b\x0c\r"])]
+    assert column(dedupe_lines(corpus(spark, texts)), "text") == [texts[0], "", "\x0b\x0c\r"]
+    assert steps["line-sketches"] == len(lines) + len(respaced)
+    assert steps["candidate-lines"] == 2 * len(respaced)
+
+
+def test_a_crowd_of_near_copies_is_settled_before_the_join_and_no_step_runs_python(spark, steps, capsys):
     writer = Writer(3)
     line = writer.text(60)
     result = dedupe_lines(corpus(spark, [line, *(writer.edited(line, 2) for _ in range(3000))]))
