@@ -126,11 +126,11 @@ def _counters(texts: DataFrame, n_counters: int) -> _Counters:
     n_tasks = min(estimated_bytes(texts) // _BYTES_PER_COUNTING_TASK, _MAX_COUNTING_TASKS)
     lines = _lines(texts).coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
     hits = lines.select(F.explode(F.split("line", " ")).alias("word")).select(F.xxhash64("word").bitwiseAND(mask))
-    counts = settle(spark.range(mask + 1).union(hits).groupBy("id").count(), "word-counts")
+    counts = spark.range(mask + 1).union(hits).groupBy("id").count()
     entries = F.shiftleft("id", _LEVEL_BITS) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list(entries))
     levels = F.transform(in_order, lambda entry: (entry % (1 << _LEVEL_BITS)).cast("short"))
-    return _Counters(counts.agg(levels).scalar(), mask)
+    return _Counters(settle(counts.agg(levels.alias("counters")), "word-counters").scalar(), mask)
 
 
 def _sketch(lines: DataFrame, counters: _Counters, jaccard: _Jaccard) -> DataFrame:
@@ -204,16 +204,16 @@ def _with_lines(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, jaccard: _Jaccard, n_passes: int) -> DataFrame:
-    """The ``place`` of every line that matches an earlier one."""
+    """The ``place`` of every line that matches an earlier one, perhaps several times."""
     sketches = settle(_match_neighbours(lines, jaccard), "neighbours")
     entries = _prefix_entries(sketches, "matched")
     join = _TokenJoin.fitted_to(entries)
 
     def with_partner(part: DataFrame) -> DataFrame:
-        return join.with_partner(_open(part), part, jaccard.may_meet)
+        return join.with_partner(_open(part), part, jaccard.may_meet).distinct()
 
     suspects = _in_passes(entries, with_partner, n_passes, "suspects")
-    witnesses = join.with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet)
+    witnesses = join.with_partner(entries.where(F.col("matched")), suspects, jaccard.may_meet).distinct()
     later = _verified_later_lines(suspects.union(witnesses), lines.select("line_id", "place", "line"), jaccard, join)
     return sketches.where(F.col("matched")).select("place").union(later)
 
@@ -269,7 +269,7 @@ class _TokenJoin:
     @classmethod
     def fitted_to(cls, entries: DataFrame) -> _TokenJoin:
         """Give a token one salt for each shuffle partition that it would fill. Fewer tokens than those are hot."""
-        counts = settle(entries.select("token").sample(_SAMPLED_SHARE, seed=0).groupBy("token").count(), "token-sample")
+        counts = entries.select("token").sample(_SAMPLED_SHARE, seed=0).groupBy("token").count()
         even_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(entries)
         n_shares = F.ceil(F.col("count") / F.greatest(even_share, F.lit(_CELL_LINES * _SAMPLED_SHARE)))
         hot = dict(counts.select("token", n_shares.alias("n")).where("n > 1").collect())
@@ -279,7 +279,7 @@ class _TokenJoin:
     def with_partner(
         self, entries: DataFrame, others: DataFrame, fits: Callable[[Column, Column], Column]
     ) -> DataFrame:
-        """The entries for which one of the others has the same token and fits.
+        """The entries for which one of the others has the same token and fits, once for each salt that holds one.
 
         A search ends at its first partner, and no pair is ever written.
         """
@@ -289,7 +289,7 @@ class _TokenJoin:
         salted = others.withColumn("token", token + F.pmod(F.hash("line_id"), self.n_salts) * _N_TOKENS).alias("other")
         one, other = _sides(entries)
         found = copied.join(salted, [F.col("one.token") == F.col("other.token"), fits(one, other)], "left_semi")
-        return found.withColumn("token", token % _N_TOKENS).distinct()
+        return found.withColumn("token", token % _N_TOKENS)
 
 
 def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard, join: _TokenJoin) -> DataFrame:
@@ -306,7 +306,7 @@ def _verified_later_lines(likely: DataFrame, lines: DataFrame, jaccard: _Jaccard
 def _kept_line_nos(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that are first copies and repeat no earlier line."""
     places = union_all([firsts.select("place.*"), repeats.select("place.*").withColumnRenamed("line_no", "repeat_no")])
-    kept = F.array_except(F.collect_list("line_no"), F.collect_list("repeat_no"))
+    kept = F.array_except(F.collect_list("line_no"), F.collect_set("repeat_no"))
     return places.groupBy(*KEY).agg(kept.alias("kept"))
 
 
