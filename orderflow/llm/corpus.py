@@ -72,6 +72,22 @@ def attach(docs: DataFrame, found: DataFrame, outputs: Mapping[str, Column], als
     pairs = [("doc_id", "doc_id"), (text_key, "text_key"), *zip(also_on, also_on)]
     matches = [F.col(f"docs.{ours}").eqNullSafe(F.col(f"found.{theirs}")) for ours, theirs in pairs]
     joined = docs.withColumn(text_key, F.xxhash64("text")).alias("docs").join(found.alias("found"), matches, "left")
+    return _with_outputs(joined, docs, outputs)
+
+
+def pick(docs: DataFrame, found: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
+    """Like ``attach``, but with only one row of each document that ``found`` has.
+
+    Repeated rows are merged before they are sent, and the join uses that same shuffle, so each text travels once.
+    """
+    # Inside a struct, null matches null. Unless both have the very same type, the join casts one and shuffles anew.
+    key, key_type = "key" + "_" * max(map(len, docs.columns)), "struct<doc_id: long, text_key: long>"
+    once = docs.withColumn(key, F.struct(*key_columns()).cast(key_type)).dropDuplicates([key])
+    joined = once.alias("docs").join(found.withColumn(key, F.struct(*KEY).cast(key_type)).alias("found"), key)
+    return _with_outputs(joined, docs, outputs)
+
+
+def _with_outputs(joined: DataFrame, docs: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
     columns = {name.lower(): F.col(f"docs.{quoted(name)}") for name in docs.columns}
     return joined.select(*(columns | {name: column.alias(name) for name, column in outputs.items()}).values())
 

@@ -17,10 +17,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.corpus import KEY, attach, key_columns, settle, with_text_results
+from orderflow.llm.corpus import KEY, attach, key_columns, pick, settle, with_text_results
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import lookup, union_all
 
@@ -30,13 +30,14 @@ _VOTES_AT_ONCE = 1 << 15
 # Buckets start this many times below their bound, so that only crowded ones have to be cut finer.
 _HEADROOM = 4
 _FINER_BITS = 8
+_BUCKET_VARIANTS = 1 << 22
 _BUCKETS_PER_PARTITION = 16
 # Beyond this many, partitions hold more buckets each.
 _MAX_PARTITIONS = 50_000
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_bucket_variants: int = 1 << 22
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_bucket_variants: int = _BUCKET_VARIANTS
 ) -> DataFrame:
     """Add each document's 64-bit ``fingerprint``, ``component_id``, ``component_rows`` and ``is_representative``.
 
@@ -48,6 +49,19 @@ def group_near_duplicates(
 
     ``max_bucket_variants`` bounds a task's memory and does not change the result.
     """
+    return attach(docs, _memberships(docs, shingle_words, max_distance, max_bucket_variants), _outputs())
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_bucket_variants: int = _BUCKET_VARIANTS
+) -> DataFrame:
+    """One row of each component of ``group_near_duplicates``, with its columns: one of its representative's rows."""
+    members = _memberships(docs, shingle_words, max_distance, max_bucket_variants)
+    return pick(docs, members.where("is_representative"), _outputs())
+
+
+def _memberships(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket_variants: int) -> DataFrame:
+    """Each document's fingerprint as ``node``, with the ``leader`` and the ``n_rows`` of its component."""
     compute = partial(_fingerprints, shingle_words=shingle_words)
     prints = settle(with_text_results(docs.select(*key_columns(), "text"), compute, "node long").drop("text"), "prints")
     first = F.min(F.struct(F.isnull("doc_id"), *KEY)).alias("first")
@@ -59,20 +73,16 @@ def group_near_duplicates(
     leaders = nodes.groupBy("component").agg(F.min("first").alias("leader"), F.sum("n").alias("n_rows"))
     led = settle(lookup(nodes.select("node", "component"), leaders, "component").drop("component"), "leaders")
     found = lookup(prints.distinct(), led, "node", keys_like=prints)
-    outputs = {
+    return found.withColumn("is_representative", F.expr("leader.doc_id <=> doc_id AND leader.text_key = text_key"))
+
+
+def _outputs() -> dict[str, Column]:
+    return {
         "fingerprint": F.col("found.node"),
         "component_id": F.col("found.leader.doc_id"),
         "component_rows": F.col("found.n_rows"),
-        "is_representative": F.expr("found.leader.doc_id <=> found.doc_id AND found.leader.text_key = found.text_key"),
+        "is_representative": F.col("found.is_representative"),
     }
-    return attach(docs, found, outputs)
-
-
-def drop_near_duplicates(docs: DataFrame, **grouping) -> DataFrame:
-    """One row of each component of ``group_near_duplicates``, with its columns: one of its representative's rows."""
-    grouped = group_near_duplicates(docs, **grouping)
-    leading = grouped.where("component_rows > 1 AND is_representative").dropDuplicates(["fingerprint"])
-    return grouped.where("component_rows = 1").union(leading)
 
 
 def _fingerprints(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]:
