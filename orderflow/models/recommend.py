@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from orderflow.analytics.customers import dated_orders
 from orderflow.functions.utc import midnight
+from orderflow.models.factors import Factorization
 from orderflow.operators.joins import lookup, union_all
 from orderflow.operators.ordered import OrderedGroups, top_per_group
 from orderflow.sources.scratch import materialize, materialize_with
 
 _PURCHASES_PER_BLOCK = 100_000
 _MAX_BLOCKS = 2000
+# The products' factors are broadcast up to this many numbers, which take 64 MB.
+_MAX_BROADCAST_FACTORS = 1 << 23
 # Customers get their candidates in classes, each of which may own this many times more than the one before.
 _CLASS_RATIO = 8
 
@@ -28,6 +31,9 @@ def product_recommendations(
     All earlier purchases are factorized by alternating least squares for implicit feedback (Hu,
     Koren and Volinsky, 2008), and every product is scored for every customer. A customer's repeated
     purchases of a product count once, so a guest account has one row per product at most.
+
+    While the products' factors can be broadcast, customers are solved and scored where their baskets
+    lie. A larger catalog gets the same model from Spark's blockwise solver, which shuffles far more.
     """
     earlier = dated_orders(orders).where(F.col("created_at") < midnight(cutoff))
     pairs = order_items.join(earlier, "order_id").select("customer_id", "product_id").distinct()
@@ -40,7 +46,24 @@ def product_recommendations(
 
     n_blocks = min(seen["n"] // _PURCHASES_PER_BLOCK + 1, _MAX_BLOCKS)
     als = ALS(rank=n_factors, implicitPrefs=True, alpha=15.0, regParam=3.0, maxIter=8, seed=0).setNumBlocks(n_blocks)
-    new = _candidates(als.fit(owned), customers, size).join(owned, ["user", "item"], "left_anti")
+    n_products = products.count()
+    if n_products * n_factors > _MAX_BROADCAST_FACTORS:
+        return _best_by_blocks(als.fit(owned), owned, customers, products, size)
+
+    # Without iterations, the solver only draws the factors that the customers start from.
+    start = als.fit(owned, {als.maxIter: 0}).userFactors.withColumnRenamed("id", "user")
+    lists = owned.groupBy("user").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    joined = lists.join(customers, "user").join(start, "user")
+    baskets = materialize(joined.select("customer_id", "items", "features"), "baskets")
+    model = Factorization(n_products, n_factors, als.getAlpha(), als.getRegParam())
+    best = model.best_new_items(baskets, model.fit(baskets, seen["n"], als.getMaxIter()), size)
+    return lookup(best, products, "item", keys_like=owned).select("customer_id", "place", "product_id", "score")
+
+
+def _best_by_blocks(
+    model: ALSModel, owned: DataFrame, customers: DataFrame, products: DataFrame, size: int
+) -> DataFrame:
+    new = _candidates(model, customers, size).join(owned, ["user", "item"], "left_anti")
     scored = new.join(products, "item").select("user", "product_id", F.round(F.col("rating").cast("double"), 6))
     best = top_per_group(scored.toDF("user", "product_id", "score"), ["user"], [F.desc("score"), "product_id"], size)
     return best.join(customers, "user").select("customer_id", "place", "product_id", "score")

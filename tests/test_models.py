@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.functions.utc import midnight
+from orderflow.models import factors, recommend
 from orderflow.models.chances import cancellation_risk, predict_chance, repeat_purchase_chance
 from orderflow.models.clusters import customer_clusters
 from orderflow.models.forecast import hourly_order_forecast
@@ -142,6 +143,21 @@ def test_recommendations_ignore_later_purchases(spark, odd_shop):
     assert_same_rows(seeing, blind)
 
 
+def test_customers_are_scored_in_place_as_by_the_blockwise_solver(spark, small_shop, configure, monkeypatch, capsys):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(factors, "_PURCHASES_PER_SUMMARY", 700)
+    in_place = predictions.product_recommendations(spark, small_shop)
+    in_place.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    ours = table(in_place)
+    monkeypatch.setattr(recommend, "_MAX_BROADCAST_FACTORS", 0)
+    blockwise = table(predictions.product_recommendations(spark, small_shop))
+    both = ours.merge(blockwise, on=["customer_id", "place"])
+    assert len(both) == len(ours) == len(blockwise) > 0
+    assert (both.score_x - both.score_y).abs().max() < 2e-6
+    assert (both.product_id_x == both.product_id_y).all()
+
+
 def test_the_forecast_beats_last_week_without_seeing_its_own(spark, medium_shop):
     orders = ShopData(spark, medium_shop).orders
     seeing = predictions.hourly_order_forecast(spark, medium_shop)
