@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderflow.session import build_session
+from orderflow.sources.store import TableStore
 from tests.builders import write_odd_shop, write_shop
 
 
@@ -47,6 +48,31 @@ def as_if_large(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def explain(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def plan_of(rows) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return plan_of
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plans of all that any store writes during the test."""
+    plans, write_segment = [], TableStore.write_segment
+
+    def noted(store, table, rows, commit_no):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_segment(store, table, rows, commit_no)
+
+    monkeypatch.setattr(TableStore, "write_segment", noted)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -18,18 +18,6 @@ from orderflow.streaming.sessions import CustomerSessions
 from tests.builders import frame, message, order
 
 
-@pytest.fixture
-def explain(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def plan_of(rows) -> str:
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 def test_a_message_is_parsed_once_and_without_python(spark, small_shop, explain):
     plan = explain(changes_from_documents(accepted_orders(ShopData(spark, small_shop).messages))[ORDER_ITEMS])
     assert plan.count("from_json(StructField(order_id") == 1
@@ -65,19 +53,6 @@ def test_a_large_table_with_few_changes_is_read_without_shuffling_its_other_rows
     assert "LeftAnti, BuildRight" in above_stored_rows and "Exchange" not in above_stored_rows
 
 
-@pytest.fixture
-def write_plans(monkeypatch) -> list[str]:
-    """The plans of all that any store writes during the test."""
-    plans, write_segment = [], TableStore.write_segment
-
-    def noted(store, table, rows, commit_no):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return write_segment(store, table, rows, commit_no)
-
-    monkeypatch.setattr(TableStore, "write_segment", noted)
-    return plans
-
-
 @pytest.mark.parametrize("table", SHOP_TABLES, ids=lambda table: table.name)
 def test_an_upsert_scans_the_stored_table_once_without_a_broadcast(spark, small_shop, as_if_large, explain, table):
     shop = ShopData(spark, small_shop)
