@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import is_cancelled, or_zero
 from orderflow.functions.money import cents, ratio, sum_cents, to_amount
 from orderflow.functions.utc import HOUR, period_number, utc_day, utc_month
-from orderflow.operators.joins import lookup
+from orderflow.operators.joins import lookup, sized_join
 from orderflow.operators.ordered import top_per_group
 from orderflow.sources.scratch import materialize_with
 
@@ -134,13 +134,15 @@ def sales_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def net_category_revenue_by_month(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Revenue per UTC month and category, before and after cancellations, with its share of the month's net."""
+    """Revenue per UTC month and category, before and after cancellations, with its share of the month's net.
+
+    Counting distinct orders takes memory for each order in a task, so the number of tasks follows the rows.
+    """
     dated = orders.where(F.col("created_at").isNotNull()).select(
         "order_id", utc_month("created_at").alias("month"), is_cancelled().alias("is_cancelled")
     )
     totals = (
-        _valued_lines(order_items, "category")
-        .join(dated, "order_id")
+        sized_join(_valued_lines(order_items, "category"), dated, ["order_id"], order_items.count() + orders.count())
         .groupBy("month", "category")
         .agg(
             F.count_distinct("order_id").alias("n_orders"),
