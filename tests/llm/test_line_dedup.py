@@ -96,6 +96,12 @@ def test_a_crowd_of_near_copies_is_settled_before_the_join_and_no_step_runs_pyth
     assert "AS levels" not in plans, "the counters would be copied into every row"
 
 
+def test_words_are_counted_in_the_step_that_splits_them(spark, steps, capsys):
+    line_dedup._counters(corpus(spark, ["a b a", "b\nc"]).select(*line_dedup.key_columns(), "text"), 64)
+    between = capsys.readouterr().out.partition("Union")[2].partition("Generate explode")[0]
+    assert "partial_count" in between and steps == {"word-counters": 1}
+
+
 def test_the_query_equals_brute_force(spark, small_corpus):
     texts = column(queries.read_table(spark, small_corpus, "documents"), "text")
     assert column(queries.deduplicated_lines(spark, small_corpus), "text") == brute_force(texts)
