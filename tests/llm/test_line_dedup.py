@@ -102,6 +102,29 @@ def test_words_are_counted_in_the_step_that_splits_them(spark, steps, capsys):
     assert "partial_count" in between and steps == {"word-counters": 1}
 
 
+def test_texts_without_a_candidate_are_filtered_ahead_of_their_shuffle(spark, as_if_large, steps, capsys):
+    writer = Writer(6)
+    texts = [writer.text(100) for _ in range(1500)]
+    docs = line_dedup.settle(corpus(spark, [*texts, writer.edited(texts[7], 2)]), "docs")
+    settings = spark.conf.getAll
+    assert column(dedupe_lines(docs), "text") == [*texts, ""]
+    assert any("might_contain" in step and "text#" in step for step in capsys.readouterr().out.splitlines())
+    assert spark.conf.getAll == settings
+
+
+def test_parity_bits_cover_every_token_of_short_and_long_lines(spark):
+    draw = random.Random(7)
+    rows, expected = [], []
+    for size in (1, 15, 16, 17, 63, 64, 65, 300):
+        tokens, bits = [draw.getrandbits(55) for _ in range(size)], 0
+        for token in tokens:
+            bits ^= (token & 1) << (token >> 32) % 64
+        rows.append((tokens,))
+        expected.append(bits)
+    found = frame(spark, rows, "tokens array<long>").select(line_dedup._parity("{token} & 1L")).collect()
+    assert sorted(bits % (1 << 64) for (bits,) in found) == sorted(expected)
+
+
 def test_the_query_equals_brute_force(spark, small_corpus):
     texts = column(queries.read_table(spark, small_corpus, "documents"), "text")
     assert column(queries.deduplicated_lines(spark, small_corpus), "text") == brute_force(texts)
