@@ -1,6 +1,10 @@
+import math
 import random
+from collections import Counter
+from fractions import Fraction
 
 import pytest
+import xxhash
 
 from orderflow.llm import line_dedup, queries
 from orderflow.llm.line_dedup import dedupe_lines
@@ -125,6 +129,38 @@ def test_parity_bits_cover_every_token_of_short_and_long_lines(spark):
     assert sorted(bits % (1 << 64) for (bits,) in found) == sorted(expected)
 
 
+def test_exact_copies_go_before_they_are_split_into_words(spark, steps, capsys):
+    assert column(dedupe_lines(corpus(spark, ["a b\nc", " a b\t\nc\nd"])), "text") == ["a b\nc", "d"]
+    plan = next(plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "copy_no" in plan)
+    afterwards, _, beforehand = plan.partition("copy_no")
+    assert "array_distinct" in afterwards and "lambdafunction" not in beforehand
+    assert steps["line-sketches"] == 3
+
+
+def test_a_line_whose_partners_are_all_later_and_matched_is_not_verified_again(spark, steps):
+    writer = Writer(8)
+    lines = [writer.text(30) for _ in range(20)]
+    backwards = [" ".join(reversed(line.split())) for line in lines]
+    assert column(dedupe_lines(corpus(spark, lines + backwards)), "text") == lines + [""] * len(lines)
+    assert steps["likely-lines"] == 0
+
+
+@pytest.mark.parametrize("threshold", ["1/10", "1/2", "2/3", "3/4", "4/5", "8/9", "99/100", "1"])
+def test_the_quick_filter_allows_the_greatest_difference_of_a_match(spark, threshold):
+    exact = Fraction(threshold)
+    rows = frame(spark, [(size, size // exact - size) for size in range(1, 400)], "size int, n_added int")
+    assert rows.where(~line_dedup._Jaccard(float(exact)).may_differ_by(rows["n_added"], rows["size"])).isEmpty()
+
+
+@pytest.mark.parametrize("n_counters", [1, 4, 256])
+def test_every_counter_has_its_level_whether_it_was_hit_or_not(spark, n_counters):
+    words = Writer(9).text(200).split()
+    hits = Counter(xxhash.xxh64_intdigest(word.encode(), 42) % n_counters for word in words)
+    texts = corpus(spark, [" ".join(words)]).select(*line_dedup.key_columns(), "text")
+    (levels,) = spark.range(1).select(line_dedup._counters(texts, n_counters).levels).first()
+    assert levels == [math.floor(4 * math.log2(hits[no] + 1)) for no in range(n_counters)]
+
+
 def test_the_query_equals_brute_force(spark, small_corpus):
     texts = column(queries.read_table(spark, small_corpus, "documents"), "text")
     assert column(queries.deduplicated_lines(spark, small_corpus), "text") == brute_force(texts)
